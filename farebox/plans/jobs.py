@@ -11,11 +11,16 @@ back, so every result comes from the stored data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farebox.plans import reports
+from farebox.operators import imputation, schemas
+from farebox.operators import profiling as profiling_ops
+from farebox.plans import profiles, reports
 from farebox.plans import staging as stg
 from farebox.plans import clean_layer as cl
 from farebox.plans.clean_layer import CleanLayer, build_clean_layer, write_staging
+from farebox.plans.trip_schema import RAW_COLUMNS, SOURCE_COLUMNS
+from farebox.sources import trip_files
 from farebox.sources.tables import Warehouse
 from farebox.sources.trip_files import read_table
 from farebox.workspace import fresh_dir
@@ -178,3 +183,169 @@ def dimension_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member counts of the four stored dimensions."""
     return cl.dimension_counts(clean_layer_from_trips(spark, tables_dir))
 
+
+
+
+# Profiles of the monthly files ---------------------------------------------------------
+
+
+def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, TRIPS)
+
+
+def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per source column of each monthly file."""
+    return profiles.null_counts(_trips(spark, tables_dir))
+
+
+def null_percentages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of missing values per source column of each monthly file."""
+    return profiles.null_percentages(_trips(spark, tables_dir))
+
+
+def columns_with_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source columns with missing values, per monthly file."""
+    return profiles.columns_with_nulls(_trips(spark, tables_dir))
+
+
+def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-record copies beyond the first within each monthly file."""
+    return profiles.duplicate_count(_trips(spark, tables_dir))
+
+
+def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The surplus whole-record copies within each monthly file."""
+    return profiles.duplicate_rows(_trips(spark, tables_dir))
+
+
+def bad_time_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose dropoff is not after their pickup."""
+    return profiles.bad_time_order(_trips(spark, tables_dir))
+
+
+def negative_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records with a negative fare, total, tip or toll."""
+    return profiles.negative_amounts(_trips(spark, tables_dir))
+
+
+def non_positive_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose passenger count is zero or negative."""
+    return profiles.non_positive_passengers(_trips(spark, tables_dir))
+
+
+def missing_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records lacking a pickup or dropoff zone."""
+    return profiles.missing_locations(_trips(spark, tables_dir))
+
+
+def erroneous_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records failing any of the nine impossible-value tests."""
+    return profiles.erroneous_rows(_trips(spark, tables_dir))
+
+
+def error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and percentage of erroneous records per monthly file."""
+    return profiles.error_rate(_trips(spark, tables_dir))
+
+
+def profile_raw_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole data-quality profile of each monthly file in one row."""
+    return profiles.profile_raw_months(_trips(spark, tables_dir))
+
+
+# Copies, late records and files ----------------------------------------------------------
+
+
+def off_period_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records filed under a month other than their pickup month, per file and pickup month."""
+    t = _trips(spark, tables_dir).where(F.col("tpep_pickup_datetime").isNotNull())
+    py = F.year("tpep_pickup_datetime")
+    pm = F.month("tpep_pickup_datetime")
+    return (t.where((py != trip_files.file_year("source_file"))
+                    | (pm != trip_files.file_month("source_file")))
+            .groupBy("source_file", py.cast("int").alias("pickup_year"),
+                     pm.cast("int").alias("pickup_month"))
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
+def cross_file_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw tuples held by two or more records, with their copy and file counts."""
+    return profiles.cross_file_duplicates(_trips(spark, tables_dir))
+
+
+def approx_distinct_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct raw tuples per monthly file and overall."""
+    t = _trips(spark, tables_dir)
+    return profiling_ops.approx_distinct(t, "source_file", profiles.tuple_hash64(t))
+
+
+def median_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact upper-median fill values of passenger count, distance and fare."""
+    return imputation.upper_medians(_trips(spark, tables_dir), GAPPY_MEASURES)
+
+
+def approx_median_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate upper-median fill values, for very large inputs."""
+    return imputation.approx_upper_medians(_trips(spark, tables_dir), GAPPY_MEASURES)
+
+
+def impute_trip_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record with gaps in passenger count, distance and fare filled by upper medians."""
+    t = _trips(spark, tables_dir).select("source_file", *GAPPY_MEASURES)
+    fills = imputation.fill_values(imputation.upper_medians(t, GAPPY_MEASURES))
+    return imputation.impute(t, fills)
+
+
+GAPPY_MEASURES = ["passenger_count", "trip_distance", "fare_amount"]
+
+
+# Files, names and schemas ----------------------------------------------------------------
+
+TRIPS_2024 = "yellow_trips_2024"
+
+
+def scan_monthly_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the yellow files of January to April 2025."""
+    return trip_files.scan_monthly_parquet(_trips(spark, tables_dir), "yellow", YEAR, [1, 2, 3, 4])
+
+
+def normalize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source column -> snake-case name, per trip table."""
+    rows = []
+    for name in (TRIPS, TRIPS_2024):
+        rows += schemas.name_mapping_rows(name, read_table(spark, tables_dir, name),
+                                          exclude=["source_file"])
+    return spark.createDataFrame(
+        rows, "table_name string, source_column string, normalized_column string")
+
+
+def compare_file_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type of each normalized column in the 2024 and 2025 files, and whether it drifts."""
+    types = {
+        "2024": schemas.column_types(read_table(spark, tables_dir, TRIPS_2024), ["source_file"]),
+        "2025": schemas.column_types(read_table(spark, tables_dir, TRIPS), ["source_file"]),
+    }
+    return spark.createDataFrame(
+        schemas.drift_report(types, "2024", "2025"),
+        "column_name string, type_2024 string, type_2025 string, drift boolean")
+
+
+def _with_period(df: DataFrame) -> DataFrame:
+    return (stg.normalize_source_names(df)
+            .withColumn("source_year", trip_files.file_year("source_file"))
+            .withColumn("source_month", trip_files.file_month("source_file"))
+            .drop("source_file"))
+
+
+def union_drifted_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """2024 and 2025 records unioned by normalized name, types widened."""
+    frames = [_with_period(read_table(spark, tables_dir, TRIPS_2024)),
+              _with_period(_trips(spark, tables_dir))]
+    return schemas.union_by_name(frames, [*RAW_COLUMNS, "source_year", "source_month"])
+
+
+def missing_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months of each loaded (dataset, year) with no record filed under them."""
+    files = (_trips(spark, tables_dir).select("source_file")
+             .unionByName(read_table(spark, tables_dir, TRIPS_2024).select("source_file")))
+    return profiles.missing_periods(files)
