@@ -10,17 +10,31 @@ back, so every result comes from the stored data.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import imputation, schemas
 from farebox.operators import profiling as profiling_ops
-from farebox.plans import profiles, reports
+from farebox.plans import audits, profiles, reports, requests
+from farebox.plans import warehouse as wh
+from farebox.plans.raw_load import (
+    LoadInterrupted,
+    PublishedFiles,
+    load_files,
+    replay_raw_load,
+    with_lineage,
+)
 from farebox.plans import staging as stg
 from farebox.plans import clean_layer as cl
-from farebox.plans.clean_layer import CleanLayer, build_clean_layer, write_staging
-from farebox.plans.trip_schema import RAW_COLUMNS, SOURCE_COLUMNS
+from farebox.plans.clean_layer import CleanLayer, write_staging
+from farebox.plans.trip_schema import FACT_COLUMNS, RAW_COLUMNS, SOURCE_COLUMNS
 from farebox.sources import trip_files
+from farebox.sources.catalog import write_table
+from farebox.sources.landing import LandingArea
+from farebox.sources.raw_layer import RawLayer
 from farebox.sources.tables import Warehouse
 from farebox.sources.trip_files import read_table
 from farebox.workspace import fresh_dir
@@ -45,7 +59,7 @@ def raw_trips(spark: SparkSession, tables_dir: str, keep_source_file: bool = Fal
 def clean_layer_from_trips(spark: SparkSession, tables_dir: str, year: int = YEAR,
                            label: str = "clean") -> CleanLayer:
     """Build and store the clean layer of ``year`` from every record of the trip table."""
-    return build_clean_layer(raw_trips(spark, tables_dir), new_warehouse(spark, label), year)
+    return cl.build_clean_layer(raw_trips(spark, tables_dir), new_warehouse(spark, label), year)
 
 
 # Staging and its parts ---------------------------------------------------------------
@@ -349,3 +363,220 @@ def missing_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = (_trips(spark, tables_dir).select("source_file")
              .unionByName(read_table(spark, tables_dir, TRIPS_2024).select("source_file")))
     return profiles.missing_periods(files)
+
+
+# Requests, landing and the raw layer --------------------------------------------------------
+
+REQUESTS = "ingest_requests"
+CATALOGUE = "trip_files"
+
+
+def run_timestamp() -> str:
+    """One naive-UTC ingestion time for a whole run."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+
+
+def published_files(spark: SparkSession, tables_dir: str) -> PublishedFiles:
+    """The monthly files of 2024 and 2025 as published, with their catalogue."""
+    return PublishedFiles({YEAR: read_table(spark, tables_dir, TRIPS),
+                           2024: read_table(spark, tables_dir, TRIPS_2024)},
+                          read_table(spark, tables_dir, CATALOGUE))
+
+
+def _request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, REQUESTS)
+
+
+def validate_ingest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged request with defaults filled in, checked before any file is read."""
+    return requests.validate_ingest_requests(_request_log(spark, tables_dir))
+
+
+def land_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Download-or-reuse decision per requested period; downloads land in a fresh landing area."""
+    published = published_files(spark, tables_dir)
+    decisions = requests.period_decisions(_request_log(spark, tables_dir), published.catalogue)
+    landing = LandingArea(spark, fresh_dir(spark, "landing"))
+    wanted = (decisions.where(F.col("action") == "download")
+              .select("year", "file_name").distinct().collect())
+    for year in sorted({r["year"] for r in wanted}):
+        files = [r["file_name"] for r in wanted if r["year"] == year]
+        records = published.records(year, files)
+        if records is not None:
+            landing.land(records, files)
+    return decisions.select("request_id", "seq", "file_name", "action")
+
+
+def _replayed_raw(spark: SparkSession, tables_dir: str, after_request=None) -> RawLayer:
+    root = fresh_dir(spark, "raw")
+    raw = RawLayer(spark, f"{root}/yellow")
+    replay_raw_load(spark, _request_log(spark, tables_dir), published_files(spark, tables_dir),
+                    raw, LandingArea(spark, f"{root}/landing"), run_timestamp(),
+                    after_request=after_request)
+    return raw
+
+
+def load_raw_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table after replaying every logged request in order."""
+    return _replayed_raw(spark, tables_dir).read()
+
+
+def resume_raw_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table after a load stopped mid-way (stray files in a period) and rerun."""
+    root = fresh_dir(spark, "raw")
+    raw = RawLayer(spark, f"{root}/yellow")
+    landing = LandingArea(spark, f"{root}/landing")
+    log = _request_log(spark, tables_dir)
+    published = published_files(spark, tables_dir)
+    try:
+        replay_raw_load(spark, log, published, raw, landing, run_timestamp(), stop_after=3)
+    except LoadInterrupted:
+        pass
+    replay_raw_load(spark, log, published, raw, landing, run_timestamp())
+    return raw.read()
+
+
+def load_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows loaded per period by the replayed raw load."""
+    return _replayed_raw(spark, tables_dir).row_counts()
+
+
+def trigger_clean_after_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which raw-load runs start the clean build; each trigger runs it during the replay."""
+    log = _request_log(spark, tables_dir)
+    catalogue = read_table(spark, tables_dir, CATALOGUE)
+    decisions = requests.trigger_clean_after_raw(log, catalogue)
+    triggers = {r["request_id"]: (r["clean_year"], r["clean_dataset"]) for r in
+                decisions.where(F.col("triggers_clean")).collect()}
+    holder: dict[str, RawLayer] = {}
+
+    def after_request(request_id: int) -> None:
+        if request_id in triggers:
+            year, _dataset = triggers[request_id]
+            wh.build_clean_layer_from_raw(holder["raw"], new_warehouse(spark, "clean"), year)
+
+    root = fresh_dir(spark, "raw")
+    holder["raw"] = RawLayer(spark, f"{root}/yellow")
+    replay_raw_load(spark, log, published_files(spark, tables_dir), holder["raw"],
+                    LandingArea(spark, f"{root}/landing"), run_timestamp(),
+                    after_request=after_request)
+    return decisions.select("request_id", "completed", "triggers_clean", "clean_year",
+                            "clean_dataset")
+
+
+def load_raw_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """March 2025 loaded twice into a raw table: its rows once, other periods untouched."""
+    raw = RawLayer(spark, fresh_dir(spark, "raw"))
+    published = published_files(spark, tables_dir)
+    ts = run_timestamp()
+    load_files(raw, published, YEAR, [trip_files.file_name("yellow", YEAR, 2)], ts)
+    march = [trip_files.file_name("yellow", YEAR, 3)]
+    load_files(raw, published, YEAR, march, ts)
+    load_files(raw, published, YEAR, march, ts)
+    return raw.read([YEAR]).where(F.col("source_month") == 3)
+
+
+def add_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """May 2025 records under snake-case names with the four lineage columns."""
+    published = published_files(spark, tables_dir)
+    records = published.records(YEAR, [trip_files.file_name("yellow", YEAR, 5)])
+    return with_lineage(records, published.catalogue, run_timestamp())
+
+
+def _raw_year(spark: SparkSession, tables_dir: str, year: int = YEAR) -> RawLayer:
+    raw = RawLayer(spark, fresh_dir(spark, "raw"))
+    files = [trip_files.file_name("yellow", year, m) for m in range(1, 13)]
+    load_files(raw, published_files(spark, tables_dir), year, files, run_timestamp())
+    return raw
+
+
+def union_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All twelve 2025 periods of a raw layer, unioned by name; fails if one is absent."""
+    return wh.union_months(_raw_year(spark, tables_dir), YEAR)
+
+
+def build_clean_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the 2025 clean layer from a raw layer of every 2025 file; rows per table."""
+    layer = wh.build_clean_layer_from_raw(_raw_year(spark, tables_dir),
+                                          new_warehouse(spark, "clean"), YEAR)
+    return wh.clean_table_counts(layer)
+
+
+def layer_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw periods and clean tables with row counts, after the replayed load and a clean build."""
+    raw = _replayed_raw(spark, tables_dir)
+    layer = wh.build_clean_layer_from_raw(raw, new_warehouse(spark, "clean"), YEAR)
+    return wh.layer_inventory(raw, layer)
+
+
+def _build_warehouse(spark: SparkSession, tables_dir: str, raw: RawLayer | None = None,
+                     dataset: str = "yellow", year: int = YEAR,
+                     months: list[int] | None = None) -> tuple[RawLayer, CleanLayer]:
+    months = wh.validate_build_request(dataset, year, months or list(range(1, 13)))
+    root = fresh_dir(spark, "warehouse")
+    raw = raw or RawLayer(spark, f"{root}/raw/{dataset}")
+    request = spark.createDataFrame(
+        [(0, dt.datetime(2000, 1, 1), dataset, year, months, False, None)],
+        "request_id bigint, requested_at timestamp_ntz, dataset string, year int, "
+        "months array<int>, force_download boolean, batch_size int")
+    replay_raw_load(spark, request, published_files(spark, tables_dir), raw,
+                    LandingArea(spark, f"{root}/landing"), run_timestamp(), resume=False)
+    layer = wh.build_clean_layer_from_raw(raw, Warehouse(spark, root), year)
+    wh.publish_by_date(layer, f"warehouse_{uuid.uuid4().hex[:8]}")
+    wh.audit_or_fail(layer)
+    return raw, layer
+
+
+def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole 2025 build; returns the stored fact table."""
+    return _build_warehouse(spark, tables_dir)[1].fact()
+
+
+def acceptance_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The guide's acceptance checks after the replayed raw load and a full 2025 build."""
+    raw = _replayed_raw(spark, tables_dir)
+    raw, layer = _build_warehouse(spark, tables_dir, raw=raw)
+    return wh.acceptance_checks(raw, layer, YEAR)
+
+
+# Audits, publication and sinks ------------------------------------------------------------
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated keys in the built 2025 clean layer (empty on a sound build)."""
+    return audits.check_unique(clean_layer_from_trips(spark, tables_dir))
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of required clean-layer columns (all zero on a sound build)."""
+    return audits.check_not_null(clean_layer_from_trips(spark, tables_dir))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orphaned fact keys per dimension (all zero on a sound build)."""
+    return audits.check_foreign_keys(clean_layer_from_trips(spark, tables_dir))
+
+
+def publish_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table registered for date-range reads, with statistics, read back."""
+    layer = clean_layer_from_trips(spark, tables_dir)
+    table = wh.publish_by_date(layer, f"warehouse_{uuid.uuid4().hex[:8]}")
+    return table.select(*FACT_COLUMNS, F.col("trip_month").cast("int"))
+
+
+def load_fact_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and key range per month of the fact table stored by ``trip_month``."""
+    return wh.fact_month_ranges(clean_layer_from_trips(spark, tables_dir))
+
+
+def sink_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging written to a named table with replace, replace, then append, read back."""
+    staging = stage_trips(spark, tables_dir)
+    database = f"sink_{uuid.uuid4().hex[:8]}"
+    location = fresh_dir(spark, database)
+    name = f"{database}.stg_trip_{YEAR}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    write_table(staging, name, "replace")
+    write_table(staging, name, "replace")
+    write_table(staging, name, "append")
+    return spark.table(name)
