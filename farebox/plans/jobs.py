@@ -33,6 +33,8 @@ from farebox.plans.clean_layer import CleanLayer, write_staging
 from farebox.plans.trip_schema import FACT_COLUMNS, RAW_COLUMNS, SOURCE_COLUMNS
 from farebox.sources import trip_files
 from farebox.sources.catalog import write_table
+from farebox.streaming.raw_ingest import read_streamed_raw, run_raw_ingest
+from farebox.streaming.staging_stream import read_daily_counts, read_streamed_staging, run_stage_stream
 from farebox.sources.landing import LandingArea
 from farebox.sources.raw_layer import RawLayer
 from farebox.sources.tables import Warehouse
@@ -580,3 +582,52 @@ def sink_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_table(staging, name, "replace")
     write_table(staging, name, "append")
     return spark.table(name)
+
+
+# Streams ----------------------------------------------------------------------------------
+
+
+def _land_in_order(landing: LandingArea, published: PublishedFiles, months: list[int]) -> None:
+    """Land 2025 files one month at a time, so the stream sees them in file order."""
+    for m in months:
+        name = trip_files.file_name("yellow", YEAR, m)
+        landing.land(published.records(YEAR, [name]), [name])
+
+
+def _record_schema(spark: SparkSession, tables_dir: str):
+    return _trips(spark, tables_dir).drop("source_file").schema
+
+
+def stream_raw_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw table fed by a stream of arriving files; restarted half-way, each file once."""
+    root = fresh_dir(spark, "stream-raw")
+    landing = LandingArea(spark, f"{root}/landing")
+    published = published_files(spark, tables_dir)
+    schema = _record_schema(spark, tables_dir)
+    for wave in (list(range(1, 7)), list(range(7, 13))):
+        _land_in_order(landing, published, wave)
+        run_raw_ingest(spark, landing.root, schema, published.catalogue, f"{root}/raw",
+                       f"{root}/checkpoint", max_files_per_trigger=4)
+    return read_streamed_raw(spark, f"{root}/raw")
+
+
+def _staged_stream(spark: SparkSession, tables_dir: str) -> str:
+    root = fresh_dir(spark, "stream-stage")
+    landing = LandingArea(spark, f"{root}/landing")
+    published = published_files(spark, tables_dir)
+    schema = _record_schema(spark, tables_dir)
+    for wave in (list(range(1, 7)), list(range(7, 13))):
+        _land_in_order(landing, published, wave)
+        run_stage_stream(spark, landing.root, schema, f"{root}/staging", f"{root}/daily",
+                         f"{root}/checkpoint", max_files_per_trigger=4)
+    return root
+
+
+def stream_stage_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging maintained by a stream of arriving records, each fingerprint once."""
+    return read_streamed_staging(spark, f"{_staged_stream(spark, tables_dir)}/staging")
+
+
+def stream_daily_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count of staged trips per pickup date, kept while records stream in."""
+    return read_daily_counts(spark, f"{_staged_stream(spark, tables_dir)}/daily")

@@ -231,3 +231,6 @@ DIMENSION_COUNTS_SQL = (
     " UNION ALL SELECT 'dim_pickup_location', CAST(count(*) AS BIGINT) FROM dim_pickup_location"
     " UNION ALL SELECT 'dim_dropoff_location', CAST(count(*) AS BIGINT)"
     " FROM dim_dropoff_location")
+
+STREAM_DAILY_TRIP_COUNTS_SQL = (f"WITH {STAGING_CTE} SELECT trip_date, CAST(count(*) AS BIGINT)"
+                                " AS trips FROM stg GROUP BY trip_date")
