@@ -42,30 +42,32 @@ def sequential_keys(df: DataFrame, key_col: str, group_col: str, tiebreak_col: s
     """Add ``key_col`` = 1..N, dense, with earlier groups below later groups.
 
     ``tiebreak_col`` must be unique; it orders rows inside a block so the
-    numbering is deterministic. The numbering step range-partitions rows by
-    ``(group, block)``, so each task holds a contiguous run of groups: the
-    output is ready for a write partitioned by a coarser time column. ``df``
-    is evaluated more than once (light aggregates over the group and
-    tie-break columns, then the numbering); pass a frame that reads stored
-    data.
+    numbering is deterministic. The two small tables (rows per group, start
+    offset per block) are checkpointed once; their sizes are bounded by the
+    number of groups and by ``N / rows_per_block`` plus the number of groups.
+    Blocks are then assigned to output partitions by their offsets, so each
+    task numbers a contiguous run of groups (no sampling pass) and the output
+    is ready for a write partitioned by a coarser time column. ``df`` is read
+    three times; pass a frame that reads stored data.
     """
-    block = "__block"
-    counted = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("__rows"))
-    groups = counted.select(
-        group_col,
-        F.greatest(F.lit(1), F.ceil(F.col("__rows") / F.lit(rows_per_block))).cast("long")
-        .alias("__blocks"))
-    total = counted.agg(F.sum("__rows")).first()[0] or 0
-    with_block = (df.join(broadcast_if_small(groups), group_col)
+    block, part = "__block", "__part"
+    groups = (df.groupBy(group_col).agg(F.count(F.lit(1)).alias("__rows"))
+              .withColumn("__blocks", F.greatest(F.lit(1), F.ceil(
+                  F.col("__rows") / F.lit(rows_per_block))).cast("long"))
+              .checkpoint())
+    total = groups.agg(F.sum("__rows")).first()[0] or 0
+    with_block = (df.join(broadcast_if_small(groups.select(group_col, "__blocks")), group_col)
                   .withColumn(block, F.pmod(F.xxhash64(tiebreak_col), F.col("__blocks")))
                   .drop("__blocks"))
-    blocks = with_block.groupBy(group_col, block).agg(F.count(F.lit(1)).alias("__rows"))
     order = Window.orderBy(group_col, block).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(group_col, block,
-                            F.coalesce(F.sum("__rows").over(order), F.lit(0)).alias("__offset"))
+    offsets = (with_block.groupBy(group_col, block).agg(F.count(F.lit(1)).alias("__rows"))
+               .withColumn("__offset", F.coalesce(F.sum("__rows").over(order), F.lit(0)))
+               .withColumn(part, F.floor(F.col("__offset") / F.lit(rows_per_block)))
+               .select(group_col, block, "__offset", part)
+               .checkpoint())
     parts = max(1, -(-total // rows_per_block))
-    within = Window.partitionBy(group_col, block).orderBy(tiebreak_col)
+    within = Window.partitionBy(part, group_col, block).orderBy(tiebreak_col)
     return (with_block.join(broadcast_if_small(offsets), [group_col, block])
-            .repartitionByRange(parts, group_col, block)
+            .repartition(parts, part)
             .withColumn(key_col, (F.col("__offset") + F.row_number().over(within)).cast("long"))
-            .drop(block, "__offset"))
+            .drop(block, "__offset", part))

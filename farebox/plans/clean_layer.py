@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.plans.dimensions import DIMENSION_BUILDERS
+from farebox.plans.dimensions import DIMENSION_BUILDERS, DIMENSION_ID_COLUMNS, all_members
 from farebox.plans.facts import fact_trip, with_trip_month
 from farebox.plans.staging import stage_trips
 from farebox.plans.trip_schema import DIMENSION_TABLES, FACT_COLUMNS, FACT_TABLE, STAGING_COLUMNS, STAGING_TABLE
@@ -67,10 +67,16 @@ def write_staging(staging: DataFrame, warehouse: Warehouse, year: int) -> None:
 
 
 def write_dimensions(layer: CleanLayer) -> None:
-    """Rebuild the four dimensions from stored staging; each is a small member set."""
-    staging = layer.staging()
+    """Rebuild the four dimensions from stored staging; each is a small member set.
+
+    The member ids of all four come from one pass over staging, checkpointed,
+    and each dimension is built from its slice of that small table.
+    """
+    members = all_members(layer.staging()).checkpoint()
     for name, build in DIMENSION_BUILDERS.items():
-        layer.warehouse.write(build(staging).coalesce(1), CLEAN, name)
+        ids = members.where(F.col("dimension") == name).select(
+            F.col("id").alias(DIMENSION_ID_COLUMNS[name]))
+        layer.warehouse.write(build(ids).coalesce(1), CLEAN, name)
 
 
 def write_fact(layer: CleanLayer) -> None:

@@ -57,6 +57,26 @@ def dim_dropoff_location(staging: DataFrame) -> DataFrame:
                       lambda c: prefixed_label(c, "dropoff_location_"))
 
 
+def all_members(staging: DataFrame) -> DataFrame:
+    """``dimension, id``: distinct non-NULL ids of all four dimension columns in one pass.
+
+    One scan of staging and one small shuffle serve all four dimensions;
+    each task pre-aggregates, so the exchange holds at most one row per id
+    per task.
+    """
+    pairs = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(col).alias("id"))
+                      for name, col in DIMENSION_ID_COLUMNS.items()])
+    return (staging.select(F.inline(pairs)).where(F.col("id").isNotNull()).distinct())
+
+
+DIMENSION_ID_COLUMNS = {
+    "dim_vendor": "vendor_id",
+    "dim_payment_type": "payment_type_id",
+    "dim_pickup_location": "pickup_location_id",
+    "dim_dropoff_location": "dropoff_location_id",
+}
+
+
 DIMENSION_BUILDERS = {
     "dim_vendor": dim_vendor,
     "dim_payment_type": dim_payment_type,

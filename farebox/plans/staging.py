@@ -19,9 +19,11 @@ after pickup, both zones and the distance are present, and fare and total are
 
 Every cleaned value is a function of the raw tuple, so records sharing a
 fingerprint clean to identical rows. Staging therefore filters first (the
-filter reaches the scan) and then runs ``distinct()``, which Spark plans as a
-partial hash aggregate before the shuffle: copies collapse map-side, so even a
-tuple copied a billion times costs one row per task in the exchange.
+filter reaches the scan) and then groups by ``trip_hash`` alone, carrying the
+cleaned row as ``max(struct(...))``. Spark plans this as a partial aggregate
+before the shuffle: copies collapse map-side, so even a tuple copied a
+billion times costs one row per task in the exchange, and the exchange is
+keyed on one 32-character column instead of all 23.
 """
 
 from __future__ import annotations
@@ -146,19 +148,24 @@ def filter_valid_trips(raw: DataFrame, keep: list[str] | None = None) -> DataFra
     return clean_trip_values(raw, keep).where(is_valid_trip())
 
 
+def one_row_per_hash(cleaned: DataFrame, with_copies: bool = False) -> DataFrame:
+    """Collapse cleaned rows sharing ``trip_hash`` into one (their values are equal)."""
+    aggs = [F.max(F.struct(*CLEANED_COLUMNS)).alias("__row")]
+    if with_copies:
+        aggs.append(F.count(F.lit(1)).alias("copies"))
+    out = cleaned.groupBy("trip_hash").agg(*aggs)
+    return out.select("trip_hash", *[F.col(f"__row.{c}").alias(c) for c in CLEANED_COLUMNS],
+                      *(["copies"] if with_copies else []))
+
+
 def stage_trips(raw: DataFrame) -> DataFrame:
     """The 23-column staging table: one row per distinct valid raw tuple."""
-    return (with_trip_hash(raw)
-            .where(is_valid_trip())
-            .distinct()
-            .select(*STAGING_COLUMNS))
+    return one_row_per_hash(with_trip_hash(raw).where(is_valid_trip()))
 
 
 def dedupe_by_fingerprint(raw: DataFrame) -> DataFrame:
     """One row per distinct raw tuple, with no filter, and ``copies`` per tuple."""
-    return (with_trip_hash(raw)
-            .groupBy(*STAGING_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("copies")))
+    return one_row_per_hash(with_trip_hash(raw), with_copies=True)
 
 
 def staging_rejects(raw: DataFrame) -> DataFrame:
