@@ -234,3 +234,70 @@ DIMENSION_COUNTS_SQL = (
 
 STREAM_DAILY_TRIP_COUNTS_SQL = (f"WITH {STAGING_CTE} SELECT trip_date, CAST(count(*) AS BIGINT)"
                                 " AS trips FROM stg GROUP BY trip_date")
+
+# Audits of a sound build: no repeated keys, no NULLs, no orphans.
+CHECK_UNIQUE_SQL = (
+    f"WITH {FACT_CTE}, u AS ("
+    " SELECT 'stg_trip_2025' AS table_name, 'trip_hash' AS column_name, trip_hash AS key_value,"
+    " count(*) AS copies FROM stg GROUP BY trip_hash HAVING count(*) > 1"
+    + "".join(
+        f" UNION ALL SELECT '{t}', '{c}', CAST({c} AS VARCHAR), count(*) FROM {t}"
+        f" GROUP BY {c} HAVING count(*) > 1"
+        for t, n in [("dim_vendor", "vendor"), ("dim_payment_type", "payment_type"),
+                     ("dim_pickup_location", "pickup_location"),
+                     ("dim_dropoff_location", "dropoff_location")]
+        for c in (f"{n}_id", f"{n}_key"))
+    + " UNION ALL SELECT 'fact_trip', 'trip_key', CAST(trip_key AS VARCHAR), count(*) FROM fact"
+    " GROUP BY trip_key HAVING count(*) > 1)"
+    " SELECT table_name, column_name, key_value, CAST(copies AS BIGINT) AS copies FROM u")
+
+_NOT_NULL = [("stg", "stg_trip_2025", ["trip_hash", "pickup_datetime", "dropoff_datetime",
+                                       "payment_type_id"]),
+             ("fact", "fact_trip", ["trip_key", "trip_date", "pickup_datetime",
+                                    "dropoff_datetime", "vendor_key", "payment_type_key",
+                                    "pickup_location_key", "dropoff_location_key",
+                                    "trip_count"])] + [
+    (t, t, [f"{n}_key", f"{n}_id", f"{n}_name"])
+    for t, n in [("dim_vendor", "vendor"), ("dim_payment_type", "payment_type"),
+                 ("dim_pickup_location", "pickup_location"),
+                 ("dim_dropoff_location", "dropoff_location")]]
+
+CHECK_NOT_NULL_SQL = f"WITH {FACT_CTE} " + " UNION ALL ".join(
+    f"SELECT '{label}' AS table_name, '{c}' AS column_name,"
+    f" CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM {cte}"
+    for cte, label, cols in _NOT_NULL for c in cols)
+
+CHECK_FOREIGN_KEYS_SQL = f"WITH {FACT_CTE} " + " UNION ALL ".join(
+    f"SELECT '{n}_key' AS column_name, '{t}' AS dimension_table,"
+    f" CAST(count(*) AS BIGINT) AS orphan_count FROM fact f"
+    f" WHERE f.{n}_key IS NULL OR f.{n}_key NOT IN (SELECT {n}_key FROM {t})"
+    for t, n in [("dim_vendor", "vendor"), ("dim_payment_type", "payment_type"),
+                 ("dim_pickup_location", "pickup_location"),
+                 ("dim_dropoff_location", "dropoff_location")])
+
+LOAD_FACT_BY_MONTH_SQL = (
+    f"WITH {FACT_CTE} SELECT CAST(month(trip_date) AS INTEGER) AS trip_month,"
+    " CAST(count(*) AS BIGINT) AS row_count, min(trip_key) AS first_trip_key,"
+    " max(trip_key) AS last_trip_key FROM fact GROUP BY 1")
+
+PUBLISH_BY_DATE_SQL = (f"WITH {FACT_CTE} SELECT *, CAST(month(trip_date) AS INTEGER)"
+                       " AS trip_month FROM fact")
+
+FACT_SAMPLE_ROWS_SQL = (
+    f"WITH {FACT_CTE} SELECT trip_key, trip_date, pickup_datetime, dropoff_datetime, vendor_key,"
+    " payment_type_key, pickup_location_key, dropoff_location_key, trip_count, trip_distance,"
+    " total_amount FROM fact WHERE trip_key <= 20")
+
+_CLEAN_COUNTS = (
+    "SELECT 'stg_trip_2025' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM stg"
+    " UNION ALL SELECT 'dim_vendor', count(*) FROM dim_vendor"
+    " UNION ALL SELECT 'dim_payment_type', count(*) FROM dim_payment_type"
+    " UNION ALL SELECT 'dim_pickup_location', count(*) FROM dim_pickup_location"
+    " UNION ALL SELECT 'dim_dropoff_location', count(*) FROM dim_dropoff_location"
+    " UNION ALL SELECT 'fact_trip', count(*) FROM fact")
+
+BUILD_CLEAN_LAYER_SQL = f"WITH {FACT_CTE} {_CLEAN_COUNTS}"
+
+BUILD_WAREHOUSE_SQL = FACT_TRIP_SQL
+
+SINK_TABLE_SQL = f"WITH {STAGING_CTE} SELECT * FROM stg UNION ALL SELECT * FROM stg"
