@@ -8,6 +8,7 @@ the raw records runs once per build.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -49,6 +50,22 @@ class CleanLayer:
     def fact_with_month(self) -> DataFrame:
         return self.warehouse.read(CLEAN, FACT_TABLE)
 
+    def fact_between(self, start: str, end: str) -> DataFrame:
+        """Fact rows with ``start <= trip_date < end`` (ISO dates within the layer's year).
+
+        The date bounds also become bounds on the ``trip_month`` partition
+        column, so only the month folders of the range are listed and read;
+        inside them Parquet min/max statistics skip row groups by date.
+        """
+        lo, hi = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+        fact = self.fact_with_month()
+        d = F.col("trip_date")
+        rows = fact.where((d >= F.lit(start).cast("date")) & (d < F.lit(end).cast("date")))
+        if lo.year == self.year == (hi - dt.timedelta(days=1)).year:
+            last = (hi - dt.timedelta(days=1)).month
+            rows = rows.where(F.col("trip_month").between(lo.month, last))
+        return rows.select(*FACT_COLUMNS)
+
     def table(self, name: str) -> DataFrame:
         if name == self.staging_table:
             return self.staging()

@@ -607,7 +607,7 @@ def stream_raw_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     for wave in (list(range(1, 7)), list(range(7, 13))):
         _land_in_order(landing, published, wave)
         run_raw_ingest(spark, landing.root, schema, published.catalogue, f"{root}/raw",
-                       f"{root}/checkpoint", max_files_per_trigger=4)
+                       f"{root}/checkpoint")
     return read_streamed_raw(spark, f"{root}/raw")
 
 
@@ -619,7 +619,7 @@ def _staged_stream(spark: SparkSession, tables_dir: str) -> str:
     for wave in (list(range(1, 7)), list(range(7, 13))):
         _land_in_order(landing, published, wave)
         run_stage_stream(spark, landing.root, schema, f"{root}/staging", f"{root}/daily",
-                         f"{root}/checkpoint", max_files_per_trigger=4)
+                         f"{root}/checkpoint")
     return root
 
 

@@ -96,24 +96,32 @@ def replay_raw_load(spark: SparkSession, requests: DataFrame, published: Publish
                     after_request: Callable[[int], None] | None = None) -> list[int]:
     """Replay the request log into ``raw``; returns the request ids run by this call.
 
+    Without per-request hooks the replay is planned as a whole: a later load
+    of a period replaces an earlier one with the same file contents, so each
+    pending file is landed and loaded once, in one job per year, and the
+    markers of all pending requests are written after those jobs commit. With
+    ``after_request`` (run after each request, e.g. to start a clean build)
+    or ``stop_after`` the requests run one by one.
+
     ``stop_after`` (drills only) raises ``LoadInterrupted`` after that many
-    requests have loaded, leaving the next request's first period half
-    written, as a crash during a commit would.
+    requests have loaded, leaving stray files in the next request's first
+    period, as a crash during a commit would.
     """
+    plan = plan_replay(requests, published.catalogue)
+    pending = [steps for steps in plan
+               if not (resume and path_exists(spark, _marker(raw, steps[0].request_id)))]
+    if after_request is None and stop_after is None:
+        _run_steps(raw, landing, published, [s for steps in pending for s in steps], ingested_at)
+        for steps in pending:
+            write_marker(spark, _marker(raw, steps[0].request_id), ingested_at)
+        return [steps[0].request_id for steps in pending]
     ran = []
-    for steps in plan_replay(requests, published.catalogue):
+    for steps in pending:
         request_id = steps[0].request_id
-        if resume and path_exists(spark, _marker(raw, request_id)):
-            continue
         if stop_after is not None and len(ran) >= stop_after:
             _half_write(raw, published, steps, ingested_at)
             raise LoadInterrupted(f"stopped before request {request_id} finished")
-        found = [s for s in steps if s.action != "not_found"]
-        downloads = [s.file_name for s in found if s.action == "download"]
-        if downloads:
-            landing.land(published.records(steps[0].year, downloads), downloads)
-        if found:
-            load_files(raw, published, steps[0].year, [s.file_name for s in found], ingested_at)
+        _run_steps(raw, landing, published, steps, ingested_at)
         write_marker(spark, _marker(raw, request_id), ingested_at)
         ran.append(request_id)
         if after_request is not None:
@@ -121,6 +129,19 @@ def replay_raw_load(spark: SparkSession, requests: DataFrame, published: Publish
     return ran
 
 
+def _run_steps(raw: RawLayer, landing: LandingArea, published: PublishedFiles,
+               steps: Sequence[PeriodLoad], ingested_at: str) -> None:
+    """Land the downloads and load every found file of ``steps``, one job per year each."""
+    found = [s for s in steps if s.action != "not_found"]
+    for year in sorted({s.year for s in found}):
+        downloads = sorted({s.file_name for s in found if s.year == year
+                            and s.action == "download"})
+        if downloads:
+            landing.land(published.records(year, downloads), downloads)
+        files = sorted({s.file_name for s in found if s.year == year})
+        load_files(raw, published, year, files, ingested_at)
+
+
 def _half_write(raw: RawLayer, published: PublishedFiles, steps: list[PeriodLoad],
                 ingested_at: str) -> None:
     """Leave stray files in the first period of a request, as a crash mid-commit would.
