@@ -18,6 +18,7 @@ from farebox.plans.dimensions import DIMENSION_BUILDERS, DIMENSION_ID_COLUMNS, a
 from farebox.plans.facts import fact_trip, with_trip_month
 from farebox.plans.staging import stage_trips
 from farebox.plans.trip_schema import DIMENSION_TABLES, FACT_COLUMNS, FACT_TABLE, STAGING_COLUMNS, STAGING_TABLE
+from farebox.sources.catalog import register_tables
 from farebox.sources.tables import Warehouse
 
 CLEAN = "clean"
@@ -76,6 +77,17 @@ class CleanLayer:
     def table_names(self) -> list[str]:
         return [self.staging_table, *DIMENSION_TABLES, FACT_TABLE]
 
+    def register(self, database: str) -> list[str]:
+        """Register the six stored tables in a catalog database (``CREATE DATABASE IF NOT EXISTS``).
+
+        The fact table's ``trip_month`` partitions are recovered so SQL reads
+        prune them.
+        """
+        paths = {n: self.warehouse.path(CLEAN, n) for n in self.table_names()}
+        names = register_tables(self.warehouse.spark, database, paths)
+        self.warehouse.spark.sql(f"ALTER TABLE {database}.{FACT_TABLE} RECOVER PARTITIONS")
+        return names
+
 
 def write_staging(staging: DataFrame, warehouse: Warehouse, year: int) -> None:
     """Store staging with rows sorted by pickup date inside each file, for row-group skipping."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farebox.plans.audits import audit_findings
 from farebox.plans.clean_layer import CLEAN, CleanLayer, build_clean_layer
 from farebox.plans.trip_schema import FACT_TABLE, RAW_COLUMNS
+from farebox.sources.jdbc import export_tables
 from farebox.sources.raw_layer import RawLayer
 from farebox.sources.tables import Warehouse
 from farebox.sources.trip_files import check_months
@@ -141,3 +142,19 @@ def validate_build_request(dataset: str, year: int, months: Sequence[int]) -> li
         raise ValueError(f"year must be an int, got {year!r}")
     return check_months(months)
 
+
+
+def export_clean_layer(layer: CleanLayer, url: str, properties: dict[str, str],
+                       schema: str = "clean") -> None:
+    """Publish the six clean tables to an external database, replacing earlier copies.
+
+    Keys declared: the staging fingerprint, each dimension's surrogate key and
+    the fact key. See ``farebox.sources.jdbc`` for the swap that keeps the
+    earlier copies when a write fails.
+    """
+    names = layer.table_names()
+    keys = {layer.staging_table: ["trip_hash"], FACT_TABLE: ["trip_key"]}
+    for name in names:
+        if name.startswith("dim_"):
+            keys[name] = [name.removeprefix("dim_") + "_key"]
+    export_tables({n: layer.table(n) for n in names}, url, schema, properties, keys)

@@ -37,3 +37,29 @@ def write_table(df: DataFrame, name: str, mode: str = "replace") -> None:
     df.write.mode("errorifexists").parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
+
+
+def register_tables(spark: SparkSession, database: str, paths: dict[str, str],
+                    location: str | None = None) -> list[str]:
+    """Create ``database`` if needed and point one catalog table at each stored folder.
+
+    Earlier registrations of the same names are replaced; the stored data is
+    not touched. Returns the qualified table names.
+    """
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+    names = []
+    for table, path in paths.items():
+        name = f"{database}.{table}"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source="parquet")
+        names.append(name)
+    return names
+
+
+def scan_table(spark: SparkSession, name_or_query: str) -> DataFrame:
+    """A stored table by name, or the result of a SQL query over registered tables."""
+    text = name_or_query.strip()
+    if " " in text or text.lower().startswith(("select", "with")):
+        return spark.sql(text)
+    return spark.table(text)
