@@ -631,3 +631,16 @@ def stream_stage_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_daily_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of staged trips per pickup date, kept while records stream in."""
     return read_daily_counts(spark, f"{_staged_stream(spark, tables_dir)}/daily")
+
+
+# Further reads of the warehouse ---------------------------------------------------------------
+
+
+def fact_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows picked up from 1 March to 14 April 2025, read from those month folders only."""
+    return clean_layer_from_trips(spark, tables_dir).fact_between("2025-03-01", "2025-04-15")
+
+
+def pickup_zone_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and share of each pickup zone per monthly file, to size the hot zone."""
+    return profiles.pickup_zone_share(_trips(spark, tables_dir))

@@ -196,3 +196,18 @@ def missing_periods(files: DataFrame) -> DataFrame:
             .select("dataset", "year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")))
     return grid.join(periods, ["dataset", "year", "month"], "left_anti").select(
         "dataset", F.col("year").cast("int"), F.col("month").cast("int"))
+
+
+def pickup_zone_share(trips: DataFrame) -> DataFrame:
+    """``source_file, pickup_zone, records, share_pct`` for every zone of every file.
+
+    Shows how concentrated pickups are (one zone holds about a tenth of the
+    trips) before anyone keys a shuffle on the zone. Both aggregates are
+    partial, so the hot zone itself costs one row per task.
+    """
+    per_zone = trips.groupBy(SOURCE_FILE, F.col("PULocationID").alias("pickup_zone")).agg(
+        F.count(F.lit(1)).alias("records"))
+    per_file = trips.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("__rows"))
+    return (per_zone.join(F.broadcast(per_file), SOURCE_FILE)
+            .select(SOURCE_FILE, "pickup_zone", "records",
+                    (F.lit(100.0) * F.col("records") / F.col("__rows")).alias("share_pct")))

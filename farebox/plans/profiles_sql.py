@@ -148,3 +148,8 @@ UNION_DRIFTED_YEARS_SQL = (
     " tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge,"
     " Airport_fee, cbd_congestion_fee, CAST(substr(source_file, 17, 4) AS INTEGER),"
     " CAST(substr(source_file, 22, 2) AS INTEGER) FROM yellow_trips")
+
+PICKUP_ZONE_SHARE_SQL = (
+    "SELECT source_file, PULocationID AS pickup_zone, CAST(count(*) AS BIGINT) AS records,"
+    " 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY source_file) AS share_pct"
+    " FROM yellow_trips GROUP BY source_file, PULocationID")

@@ -301,3 +301,6 @@ BUILD_CLEAN_LAYER_SQL = f"WITH {FACT_CTE} {_CLEAN_COUNTS}"
 BUILD_WAREHOUSE_SQL = FACT_TRIP_SQL
 
 SINK_TABLE_SQL = f"WITH {STAGING_CTE} SELECT * FROM stg UNION ALL SELECT * FROM stg"
+
+FACT_DATE_RANGE_SQL = (f"WITH {FACT_CTE} SELECT * FROM fact WHERE trip_date >= DATE '2025-03-01'"
+                       " AND trip_date < DATE '2025-04-15'")
