@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators.keys import sequential_keys
 from farebox.plans.clean_layer import CLEAN, CleanLayer, write_dimensions, write_fact, write_staging
-from farebox.plans.dimensions import DIMENSION_BUILDERS
+from farebox.plans.dimensions import DIMENSION_BUILDERS, DIMENSION_ID_COLUMNS, all_members
 from farebox.plans.facts import fact_rows, with_trip_month
 from farebox.plans.raw_load import with_lineage
 from farebox.plans.staging import stage_trips, with_trip_hash
@@ -36,7 +36,19 @@ def _hashes(raw_rows: DataFrame) -> DataFrame:
 
 
 def _members(df: DataFrame) -> list[tuple]:
-    return sorted(tuple(r) for r in df.collect())
+    """Sorted ``(dimension, id)`` pairs of a small member table."""
+    return sorted(tuple(r) for r in df.select("dimension", "id").collect())
+
+
+def _stored_members(layer: CleanLayer) -> DataFrame:
+    """``dimension, id`` of the four stored dimensions."""
+    parts = [layer.dimension(name).select(F.lit(name).alias("dimension"),
+                                          F.col(DIMENSION_ID_COLUMNS[name]).alias("id"))
+             for name in DIMENSION_BUILDERS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def refresh_period(raw: RawLayer, layer: CleanLayer, month: int, republished: DataFrame,
@@ -58,28 +70,28 @@ def refresh_period(raw: RawLayer, layer: CleanLayer, month: int, republished: Da
     removed = candidates.join(elsewhere, "trip_hash", "left_anti").checkpoint()
 
     staging = layer.staging()
-    added = stage_trips(new_period).join(staging.select("trip_hash"), "trip_hash", "left_anti")
-    kept = staging.join(removed, "trip_hash", "left_anti")
+    added = (stage_trips(new_period).join(staging.select("trip_hash"), "trip_hash", "left_anti")
+             .checkpoint())
     changed_dates = (staging.join(removed, "trip_hash", "left_semi").select("trip_date")
                      .unionByName(added.select("trip_date")).distinct()).checkpoint()
-    new_staging = kept.unionByName(added).checkpoint()
-    n_removed = staging.count() - kept.count()
-    n_added = added.count()
+    new_staging = staging.join(removed, "trip_hash", "left_anti").unionByName(added).checkpoint()
+    before, after, n_added = staging.count(), new_staging.count(), added.count()
     write_staging(new_staging, layer.warehouse, year)
 
-    old_dims = {name: _members(layer.dimension(name)) for name in DIMENSION_BUILDERS}
-    new_dims = {name: build(layer.staging()) for name, build in DIMENSION_BUILDERS.items()}
-    if any(_members(new_dims[n]) != old_dims[n] for n in DIMENSION_BUILDERS):
+    old_members = _members(_stored_members(layer))
+    new_members = _members(all_members(layer.staging()))
+    summary = {"removed": before - (after - n_added), "added": n_added}
+    if new_members != old_members:
         write_dimensions(layer)
         write_fact(layer)
-        return {"removed": n_removed, "added": n_added, "fact_months": list(range(1, 13))}
+        return {**summary, "fact_months": list(range(1, 13))}
 
     in_year = changed_dates.where(F.year("trip_date") == year)
     first = in_year.agg(F.min(F.month("trip_date"))).first()[0]
     if first is None:
-        return {"removed": n_removed, "added": n_added, "fact_months": []}
+        return {**summary, "fact_months": []}
     _renumber_fact_from(layer, first)
-    return {"removed": n_removed, "added": n_added, "fact_months": list(range(first, 13))}
+    return {**summary, "fact_months": list(range(first, 13))}
 
 
 def _renumber_fact_from(layer: CleanLayer, first_month: int) -> None:
