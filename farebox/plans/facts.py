@@ -25,11 +25,16 @@ def year_bounds(year: int):
     return (F.lit(f"{year:04d}-01-01").cast("date"), F.lit(f"{year + 1:04d}-01-01").cast("date"))
 
 
-def fact_rows(staging: DataFrame, dims: Mapping[str, DataFrame], year: int) -> DataFrame:
-    """Staging rows of ``year`` with a vendor, ids replaced by keys, before numbering."""
+def year_rows(staging: DataFrame, year: int) -> DataFrame:
+    """Staging rows of ``year`` that have a vendor: the rows the fact table holds."""
     start, end = year_bounds(year)
-    rows = staging.where(F.col("vendor_id").isNotNull()
+    return staging.where(F.col("vendor_id").isNotNull()
                          & (F.col("trip_date") >= start) & (F.col("trip_date") < end))
+
+
+def with_dimension_keys(rows: DataFrame, dims: Mapping[str, DataFrame],
+                        how: str = "inner") -> DataFrame:
+    """Swap the four natural ids for dimension keys (broadcast joins after a size check)."""
     lookups = [
         ("dim_vendor", "vendor"),
         ("dim_payment_type", "payment_type"),
@@ -38,8 +43,19 @@ def fact_rows(staging: DataFrame, dims: Mapping[str, DataFrame], year: int) -> D
     ]
     for table, name in lookups:
         dim = dims[table].select(F.col(f"{name}_id"), F.col(f"{name}_key"))
-        rows = join_lookup(rows, dim, f"{name}_id", "inner")
+        rows = join_lookup(rows, dim, f"{name}_id", how)
+    return rows
+
+
+def fact_rows(staging: DataFrame, dims: Mapping[str, DataFrame], year: int) -> DataFrame:
+    """Staging rows of ``year`` with a vendor, ids replaced by keys, before numbering."""
+    return _project(with_dimension_keys(year_rows(staging, year), dims))
+
+
+def _project(rows: DataFrame) -> DataFrame:
+    key = ["trip_key"] if "trip_key" in rows.columns else []
     return rows.select(
+        *key,
         "trip_hash",
         "trip_date",
         "pickup_datetime",
@@ -55,10 +71,24 @@ def fact_rows(staging: DataFrame, dims: Mapping[str, DataFrame], year: int) -> D
 
 def fact_trip(staging: DataFrame, dims: Mapping[str, DataFrame], year: int,
               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """The 15-column fact table of ``year``; a measure that overflows fails the job."""
-    rows = fact_rows(staging, dims, year)
+    """The 15-column fact table of ``year``; a measure that overflows fails the job.
+
+    Rows are numbered first, so the counting passes of the numbering read only
+    ``trip_date``, ``trip_hash`` and ``vendor_id`` from staging. Dimension keys
+    are attached afterwards with left joins: dimensions hold every id of
+    staging, and a member that went missing would show as a NULL key (which
+    the audits report) rather than as a silent gap in ``trip_key``.
+    """
+    return keyed_fact(year_rows(staging, year), dims, rows_per_block)
+
+
+def keyed_fact(rows: DataFrame, dims: Mapping[str, DataFrame],
+               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, first_key: int = 1) -> DataFrame:
+    """Number ``rows`` from ``first_key`` by pickup date, then attach dimension keys."""
     keyed = sequential_keys(rows, "trip_key", "trip_date", "trip_hash", rows_per_block)
-    return keyed.select(*FACT_COLUMNS)
+    if first_key != 1:
+        keyed = keyed.withColumn("trip_key", F.col("trip_key") + F.lit(first_key - 1))
+    return _project(with_dimension_keys(keyed, dims, "left")).select(*FACT_COLUMNS)
 
 
 def with_trip_month(fact: DataFrame) -> DataFrame:

@@ -21,13 +21,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.keys import sequential_keys
 from farebox.plans.clean_layer import CLEAN, CleanLayer, write_dimensions, write_fact, write_staging
 from farebox.plans.dimensions import DIMENSION_BUILDERS, DIMENSION_ID_COLUMNS, all_members
-from farebox.plans.facts import fact_rows, with_trip_month
+from farebox.plans.facts import keyed_fact, with_trip_month, year_rows
 from farebox.plans.raw_load import with_lineage
 from farebox.plans.staging import stage_trips, with_trip_hash
-from farebox.plans.trip_schema import FACT_COLUMNS, FACT_TABLE, RAW_COLUMNS
+from farebox.plans.trip_schema import FACT_TABLE, RAW_COLUMNS
 from farebox.sources.raw_layer import RawLayer
 
 
@@ -102,10 +101,8 @@ def _renumber_fact_from(layer: CleanLayer, first_month: int) -> None:
     old_months = {r[0] for r in stored.where(F.col("trip_month") >= first_month)
                   .select("trip_month").distinct().collect()}
     start = F.lit(f"{year:04d}-{first_month:02d}-01").cast("date")
-    rows = fact_rows(layer.staging().where(F.col("trip_date") >= start), layer.dimensions(), year)
-    keyed = sequential_keys(rows, "trip_key", "trip_date", "trip_hash")
-    fact = with_trip_month(keyed.withColumn("trip_key", F.col("trip_key") + F.lit(offset))
-                           .select(*FACT_COLUMNS)).checkpoint()
+    rows = year_rows(layer.staging().where(F.col("trip_date") >= start), year)
+    fact = with_trip_month(keyed_fact(rows, layer.dimensions(), first_key=offset + 1)).checkpoint()
     new_months = {r[0] for r in fact.select("trip_month").distinct().collect()}
     if old_months - new_months:
         # A month lost all its rows; dynamic overwrite cannot empty it, so rebuild in full.
