@@ -535,7 +535,7 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def acceptance_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The guide's acceptance checks after the replayed raw load and a full 2025 build."""
+    """Acceptance checks of a full build, after the replayed raw load and a 2025 build."""
     raw = _replayed_raw(spark, tables_dir)
     raw, layer = _build_warehouse(spark, tables_dir, raw=raw)
     return wh.acceptance_checks(raw, layer, YEAR)

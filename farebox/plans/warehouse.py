@@ -99,7 +99,7 @@ def layer_inventory(raw: RawLayer, layer: CleanLayer, dataset: str = "yellow") -
 
 
 def acceptance_checks(raw: RawLayer, layer: CleanLayer, year: int) -> DataFrame:
-    """The guide's acceptance checks with measured value, expectation and verdict."""
+    """Acceptance checks of a full build: measured value, expectation and verdict."""
     spark = layer.warehouse.spark
     stg = layer.staging()
     fact = layer.fact()

@@ -6,7 +6,7 @@ swapped in, one short DDL transaction per table on the driver. A failed write
 therefore leaves the earlier copies in place. Unique keys are checked with the
 audits before anything is written and declared as primary keys afterwards.
 
-The swap statements follow PostgreSQL syntax by default; pass ``rename_sql``
+The swap uses ``ALTER TABLE ... RENAME TO`` by default; pass ``rename_sql``
 for databases that spell a rename differently. No database ships with this
 library, so this module needs a reachable server to run against.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.audits import check_unique
 
-POSTGRES_RENAME = "ALTER TABLE {schema}.{old} RENAME TO {new}"
+ALTER_RENAME = "ALTER TABLE {schema}.{old} RENAME TO {new}"
 
 
 def _connection(spark: SparkSession, url: str, properties: Mapping[str, str]):
@@ -32,7 +32,7 @@ def _connection(spark: SparkSession, url: str, properties: Mapping[str, str]):
 
 def export_tables(tables: Mapping[str, DataFrame], url: str, schema: str,
                   properties: Mapping[str, str], keys: Mapping[str, Sequence[str]],
-                  partitions: int = 8, rename_sql: str = POSTGRES_RENAME) -> None:
+                  partitions: int = 8, rename_sql: str = ALTER_RENAME) -> None:
     """Replace ``schema.{name}`` with each frame; fail before writing on a repeated key."""
     for name, df in tables.items():
         cols = list(keys.get(name, []))
