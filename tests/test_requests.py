@@ -21,6 +21,7 @@ def _t(day):
 
 
 def _catalogue(spark, landed=()):
+    # A file catalogue made up for the test.
     rows = [(f"yellow_tripdata_2025-{m:02d}.parquet", "yellow", 2025, m,
              f"https://files.example/{m}", _t(1), _t(1) if m in landed else None)
             for m in range(1, 13)]
@@ -28,6 +29,7 @@ def _catalogue(spark, landed=()):
 
 
 def test_defaults_duplicates_and_errors(spark):
+    # Request logs in these tests are made up for the test.
     log = spark.createDataFrame([
         (1, _t(1), "yellow", 2025, [1, 2], False, 10),
         (1, _t(1), "yellow", 2025, [1, 2], False, 10),   # logged twice

@@ -26,6 +26,7 @@ RAW_SCHEMA = ("vendor_id int, tpep_pickup_datetime timestamp_ntz, "
               "improvement_surcharge double, total_amount double, congestion_surcharge double, "
               "airport_fee double, cbd_congestion_fee double, case_name string")
 
+# A valid trip made up for the test; each case below changes only what it names.
 BASE = dict(vendor_id=2, tpep_pickup_datetime=dt.datetime(2025, 5, 1, 10, 0),
             tpep_dropoff_datetime=dt.datetime(2025, 5, 1, 10, 15), passenger_count=1.0,
             trip_distance=2.5, ratecode_id=1, store_and_fwd_flag="N", pu_location_id=161,
