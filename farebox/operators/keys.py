@@ -45,9 +45,10 @@ def sequential_keys(df: DataFrame, key_col: str, group_col: str, tiebreak_col: s
     numbering is deterministic. The two small tables (rows per group, start
     offset per block) are checkpointed once; their sizes are bounded by the
     number of groups and by ``N / rows_per_block`` plus the number of groups.
-    Blocks are then assigned to output partitions by their offsets, so each
-    task numbers a contiguous run of groups (no sampling pass) and the output
-    is ready for a write partitioned by a coarser time column. ``df`` is read
+    Blocks are then assigned to output partitions by their offsets (at least
+    ``spark.sql.shuffle.partitions`` of them, more when the data needs them),
+    so each task numbers a contiguous run of groups (no sampling pass) and the
+    output is ready for a write partitioned by a coarser time column. ``df`` is read
     three times; pass a frame that reads stored data.
     """
     block, part = "__block", "__part"
@@ -59,13 +60,15 @@ def sequential_keys(df: DataFrame, key_col: str, group_col: str, tiebreak_col: s
     with_block = (df.join(broadcast_if_small(groups.select(group_col, "__blocks")), group_col)
                   .withColumn(block, F.pmod(F.xxhash64(tiebreak_col), F.col("__blocks")))
                   .drop("__blocks"))
+    min_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "1"))
+    parts = max(1, -(-total // rows_per_block), min(min_parts, total))
+    rows_per_part = max(1, -(-total // parts))
     order = Window.orderBy(group_col, block).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (with_block.groupBy(group_col, block).agg(F.count(F.lit(1)).alias("__rows"))
                .withColumn("__offset", F.coalesce(F.sum("__rows").over(order), F.lit(0)))
-               .withColumn(part, F.floor(F.col("__offset") / F.lit(rows_per_block)))
+               .withColumn(part, F.floor(F.col("__offset") / F.lit(rows_per_part)))
                .select(group_col, block, "__offset", part)
                .checkpoint())
-    parts = max(1, -(-total // rows_per_block))
     within = Window.partitionBy(part, group_col, block).orderBy(tiebreak_col)
     return (with_block.join(broadcast_if_small(offsets), [group_col, block])
             .repartition(parts, part)
