@@ -30,7 +30,7 @@ from farebox.plans.raw_load import (
 from farebox.plans import staging as stg
 from farebox.plans import clean_layer as cl
 from farebox.plans.clean_layer import CleanLayer, write_staging
-from farebox.plans.trip_schema import FACT_COLUMNS, RAW_COLUMNS, SOURCE_COLUMNS
+from farebox.plans.trip_schema import FACT_COLUMNS, RAW_COLUMNS
 from farebox.sources import trip_files
 from farebox.sources.catalog import write_table
 from farebox.streaming.raw_ingest import read_streamed_raw, run_raw_ingest

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from farebox.plans.warehouse_sql import _DOUBLES, _SOURCE, _HASH
+from farebox.plans.warehouse_sql import _DOUBLES, _SOURCE
 
 _ALL = ", ".join(_SOURCE) + ", source_file"
 
