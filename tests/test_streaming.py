@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from farebox.plans import jobs
@@ -12,7 +14,6 @@ from farebox.sources.raw_layer import RawLayer
 from farebox.sources.trip_files import file_name
 from farebox.streaming.raw_ingest import read_streamed_raw, run_raw_ingest
 from farebox.streaming.staging_stream import (
-    _stage_batch,
     read_daily_counts,
     read_streamed_staging,
     run_stage_stream,
@@ -61,15 +62,30 @@ def test_stage_stream_equals_batch_staging(spark, tables_dir):
 
 def test_replayed_batch_adds_nothing(spark, tables_dir):
     root = fresh_dir(spark, "stream-test")
-    trips = jobs._trips(spark, tables_dir).drop("source_file").withColumn(
-        "landed_copy", F.lit("yellow_tripdata_2025_01"))
-    handle = _stage_batch(spark, f"{root}/staging", f"{root}/daily")
-    first, second = trips.limit(500), trips
-    handle(first, 0)
-    handle(second, 1)
+    landing = LandingArea(spark, f"{root}/landing")
+    published = jobs.published_files(spark, tables_dir)
+    schema = jobs._record_schema(spark, tables_dir)
+    jobs._land_in_order(landing, published, [1, 2, 3, 4])
+
+    def run():
+        run_stage_stream(spark, landing.root, schema, f"{root}/staging", f"{root}/daily",
+                         f"{root}/ck", max_files_per_trigger=2)
+
+    run()
     before = read_streamed_staging(spark, f"{root}/staging").count()
-    handle(second, 1)  # the same batch again, as after a failure before the commit
-    assert read_streamed_staging(spark, f"{root}/staging").count() == before
+    # A crash after the last batch wrote its rows but before it was committed:
+    # the restart runs that batch again from the state it started from.
+    commits = f"{root}/ck/commits".removeprefix("file:")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    run()
+    assert last in {int(n) for n in os.listdir(commits) if n.isdigit()}
     staged = read_streamed_staging(spark, f"{root}/staging")
+    assert staged.count() == before
     assert staged.count() == staged.select("trip_hash").distinct().count()
     assert read_daily_counts(spark, f"{root}/daily").agg(F.sum("trips")).first()[0] == before
+    months = jobs.raw_trips(spark, tables_dir, keep_source_file=True).where(
+        F.col("source_file").isin([file_name("yellow", 2025, m) for m in range(1, 5)]))
+    assert _same(staged, stg.stage_trips(months))
