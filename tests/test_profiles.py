@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from farebox.operators.profiling import surplus_copies
 from farebox.plans import jobs
 from farebox.plans import profiles
 from farebox.plans import profiles_sql as P
@@ -62,3 +65,20 @@ def test_missing_periods_finds_the_empty_file(spark, tables_dir):
     got = {tuple(r) for r in jobs.missing_periods(spark, tables_dir).collect()}
     assert ("yellow", 2024, 7) in got
     assert not {m for d, y, m in got if y == 2025}
+
+
+@pytest.mark.parametrize("chunk", [1, 3, 4096])
+def test_surplus_copies_chunked_equals_brute_force(spark, chunk):
+    nan = float("nan")
+    # Made-up rows: copy counts around the chunk sizes, NULL and NaN copies, one hot tuple.
+    base = [("f1", 1, 1.5), ("f1", 2, None), ("f1", 3, nan), ("f2", 1, 1.5), ("f2", None, 2.0)]
+    rows = []
+    for copies, row in zip([1, 2, 4, 7, 300], base, strict=True):
+        rows += [row] * copies
+    rows += [("f2", 9, 0.0), ("f1", 1, 1.5)]
+    df = spark.createDataFrame(rows, "f string, a int, x double")
+    got = Counter((r.f, r.a, "NaN" if r.x is not None and r.x != r.x else r.x)
+                  for r in surplus_copies(df, "f", ["a", "x"], chunk=chunk).collect())
+    seen = Counter((f, a, "NaN" if x is not None and x != x else x) for f, a, x in rows)
+    want = Counter({k: n - 1 for k, n in seen.items() if n > 1})
+    assert got == want
