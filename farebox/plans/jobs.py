@@ -173,6 +173,13 @@ def pickup_location_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.pickup_location_summary(layer.fact(), layer.dimension("dim_pickup_location"))
 
 
+def zone_pair_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, mean distance and mean total per (pickup zone, dropoff zone) pair."""
+    layer = clean_layer_from_trips(spark, tables_dir)
+    return reports.zone_pair_summary(layer.fact(), layer.dimension("dim_pickup_location"),
+                                     layer.dimension("dim_dropoff_location"))
+
+
 def daily_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, total takings and mean duration per pickup date."""
     return reports.daily_trip_summary(clean_layer_from_trips(spark, tables_dir).fact())

@@ -82,6 +82,35 @@ def pickup_location_summary(fact: DataFrame, dim_pickup_location: DataFrame) ->
                  mean_rounded("total_amount").alias("avg_total")))
 
 
+def zone_pair_summary(fact: DataFrame, dim_pickup_location: DataFrame,
+                      dim_dropoff_location: DataFrame) -> DataFrame:
+    """Trips, mean distance and mean total per (pickup zone, dropoff zone) pair, busiest first.
+
+    The fact rows are aggregated on the two integer zone keys first (partial
+    aggregation before the shuffle, so a hot pair costs one row per task);
+    only the aggregated pairs, at most one per zone pair, meet the zone names.
+    A key with no zone member drops out, as in the pickup-zone summary.
+    """
+    pairs = (fact.groupBy("pickup_location_key", "dropoff_location_key")
+             .agg(F.count(F.lit(1)).alias("trips"),
+                  F.sum("trip_distance").alias("__distance_sum"),
+                  F.count("trip_distance").alias("__distance_n"),
+                  F.sum("total_amount").alias("__total_sum"),
+                  F.count("total_amount").alias("__total_n")))
+    pickups = dim_pickup_location.select("pickup_location_key", "pickup_location_name")
+    dropoffs = dim_dropoff_location.select("dropoff_location_key", "dropoff_location_name")
+    named = join_lookup(join_lookup(pairs, pickups, "pickup_location_key", "inner"),
+                        dropoffs, "dropoff_location_key", "inner")
+
+    def mean(total: str, n: str):
+        return F.round(F.col(total) / F.col(n), 2).cast("decimal(12,2)")
+
+    return (named.select("pickup_location_name", "dropoff_location_name", "trips",
+                         mean("__distance_sum", "__distance_n").alias("avg_distance"),
+                         mean("__total_sum", "__total_n").alias("avg_total"))
+            .orderBy(F.desc("trips"), "pickup_location_name", "dropoff_location_name"))
+
+
 def daily_trip_summary(fact: DataFrame) -> DataFrame:
     """Trips, exact total takings and mean duration per pickup date."""
     return (fact.groupBy("trip_date")

@@ -208,6 +208,14 @@ PICKUP_LOCATION_SUMMARY_SQL = (
     " FROM fact f JOIN dim_pickup_location d ON f.pickup_location_key = d.pickup_location_key"
     " GROUP BY d.pickup_location_name")
 
+ZONE_PAIR_SUMMARY_SQL = (
+    f"WITH {FACT_CTE} SELECT pu.pickup_location_name, dr.dropoff_location_name,"
+    f" CAST(count(*) AS BIGINT) AS trips, {_mean2('f.trip_distance')} AS avg_distance,"
+    f" {_mean2('f.total_amount')} AS avg_total FROM fact f"
+    " JOIN dim_pickup_location pu ON f.pickup_location_key = pu.pickup_location_key"
+    " JOIN dim_dropoff_location dr ON f.dropoff_location_key = dr.dropoff_location_key"
+    " GROUP BY pu.pickup_location_name, dr.dropoff_location_name")
+
 DAILY_TRIP_SUMMARY_SQL = (
     f"WITH {FACT_CTE} SELECT trip_date, CAST(count(*) AS BIGINT) AS trips,"
     " CAST(sum(total_amount) AS DECIMAL(18,2)) AS total_amount_sum,"

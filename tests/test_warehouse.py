@@ -56,6 +56,10 @@ def test_reports_match_oracle(spark, layer, tables_dir):
     assert_matches_sql(reports.overall_summary(layer.fact()), tables_dir, W.OVERALL_SUMMARY_SQL)
     assert_matches_sql(reports.daily_trip_summary(layer.fact()), tables_dir,
                        W.DAILY_TRIP_SUMMARY_SQL)
+    assert_matches_sql(reports.zone_pair_summary(layer.fact(),
+                                                 layer.dimension("dim_pickup_location"),
+                                                 layer.dimension("dim_dropoff_location")),
+                       tables_dir, W.ZONE_PAIR_SUMMARY_SQL)
     rows = reports.vendor_summary(layer.fact(), layer.dimension("dim_vendor")).collect()
     assert [r["total_viajes"] for r in rows] == sorted((r["total_viajes"] for r in rows),
                                                        reverse=True)
