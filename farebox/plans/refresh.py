@@ -7,7 +7,10 @@ the fingerprints of the changed period:
    reloaded in the raw layer (only its partition is replaced);
 2. a fingerprint leaves staging when it was in the old period, is not in the
    new one and occurs in no other period of the year; new valid tuples of the
-   period not yet staged are added;
+   period not yet staged are added. Copies share every raw value, so the
+   "other period" test fingerprints only the year's rows whose pickup time
+   equals a leaving candidate's (a size-checked semi-join on one column), not
+   every row of the year;
 3. dimensions are rebuilt from the new staging (small); if their members are
    unchanged, only fact months from the earliest changed month on are
    renumbered and replaced (keys of earlier months cannot move), otherwise the
@@ -21,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.operators.joins import broadcast_if_small
 from farebox.plans.clean_layer import CLEAN, CleanLayer, write_dimensions, write_fact, write_staging
 from farebox.plans.dimensions import DIMENSION_BUILDERS, DIMENSION_ID_COLUMNS, all_members
 from farebox.plans.facts import keyed_fact, with_trip_month, year_rows
@@ -30,10 +34,25 @@ from farebox.plans.trip_schema import FACT_TABLE, RAW_COLUMNS
 from farebox.sources.raw_layer import RawLayer
 
 
+PICKUP = "tpep_pickup_datetime"
+
+
 def _hashes(raw_rows: DataFrame) -> DataFrame:
     return with_trip_hash(raw_rows.select(*RAW_COLUMNS)).select("trip_hash").distinct()
 
 
+def _hashes_with_pickup(raw_rows: DataFrame) -> DataFrame:
+    """Distinct ``trip_hash, tpep_pickup_datetime`` of raw rows."""
+    return (with_trip_hash(raw_rows.select(*RAW_COLUMNS), keep=[PICKUP])
+            .select("trip_hash", PICKUP).distinct())
+
+
+def _sharing_pickup(rows: DataFrame, times: DataFrame) -> DataFrame:
+    """Rows whose pickup time (NULL included) is one of ``times``."""
+    times = broadcast_if_small(times.select(F.col(PICKUP).alias("__pickup")))
+    return rows.join(times, rows[PICKUP].eqNullSafe(times["__pickup"]), "left_semi")
+
+
 def _members(df: DataFrame) -> list[tuple]:
     """Sorted ``(dimension, id)`` pairs of a small member table."""
     return sorted(tuple(r) for r in df.select("dimension", "id").collect())
@@ -59,14 +78,16 @@ def refresh_period(raw: RawLayer, layer: CleanLayer, month: int, republished: Da
     """
     year = layer.year
     in_period = (F.col("source_year") == year) & (F.col("source_month") == month)
-    old_hashes = _hashes(raw.read([year]).where(in_period)).checkpoint()
+    old_hashes = _hashes_with_pickup(raw.read([year]).where(in_period)).checkpoint()
     raw.write_periods(with_lineage(republished, catalogue, ingested_at))
 
     year_rows = raw.read([year])
     new_period = year_rows.where(in_period).select(*RAW_COLUMNS)
-    candidates = old_hashes.join(_hashes(new_period), "trip_hash", "left_anti")
-    elsewhere = _hashes(year_rows.where(~in_period)).join(candidates, "trip_hash", "left_semi")
-    removed = candidates.join(elsewhere, "trip_hash", "left_anti").checkpoint()
+    candidates = old_hashes.join(_hashes(new_period), "trip_hash", "left_anti").checkpoint()
+    others = _sharing_pickup(year_rows.where(~in_period), candidates.select(PICKUP).distinct())
+    elsewhere = _hashes(others).join(candidates.select("trip_hash"), "trip_hash", "left_semi")
+    removed = (candidates.select("trip_hash").join(elsewhere, "trip_hash", "left_anti")
+               .checkpoint())
 
     staging = layer.staging()
     added = (stage_trips(new_period).join(staging.select("trip_hash"), "trip_hash", "left_anti")

@@ -107,3 +107,30 @@ def test_refresh_equals_rebuild(spark, tables_dir):
     rebuilt = build_clean_layer_from_raw(raw, jobs.new_warehouse(spark, "rebuilt"), 2025)
     a, b = layer.fact(), rebuilt.fact()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_refresh_keeps_tuples_still_copied_in_another_month(spark, tables_dir):
+    from farebox.plans.raw_load import load_files, with_lineage
+    published = jobs.published_files(spark, tables_dir)
+    raw = RawLayer(spark, fresh_dir(spark, "raw-refresh"))
+    load_files(raw, published, 2025, [file_name("yellow", 2025, m) for m in range(1, 13)],
+               "2026-01-01 00:00:00")
+    march, april = file_name("yellow", 2025, 3), file_name("yellow", 2025, 4)
+    trips = published.stacked[2025]
+    in_161 = F.coalesce(F.col("PULocationID") == 161, F.lit(False))
+    # Made-up copies: March's zone-161 records filed once more in April.
+    copies = trips.where((F.col("source_file") == march) & in_161)
+    assert copies.count() > 0
+    april_rows = trips.where(F.col("source_file") == april).unionByName(
+        copies.withColumn("source_file", F.lit(april)))
+    raw.write_periods(with_lineage(april_rows, published.catalogue, "2026-01-01 00:00:00"))
+    layer = build_clean_layer_from_raw(raw, jobs.new_warehouse(spark, "clean"), 2025)
+    republished = trips.where((F.col("source_file") == march) & ~in_161)
+    refresh_period(raw, layer, 3, republished, published.catalogue, "2026-02-01 00:00:00")
+
+    rebuilt = build_clean_layer_from_raw(raw, jobs.new_warehouse(spark, "rebuilt"), 2025)
+    for a, b in ((layer.staging(), rebuilt.staging()), (layer.fact(), rebuilt.fact())):
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    kept = stage_trips(jobs.stg.normalize_source_names(copies.drop("source_file")))
+    assert kept.count() > 0
+    assert kept.join(layer.staging(), "trip_hash", "left_anti").count() == 0
