@@ -1,8 +1,10 @@
 """Where jobs keep the tables they write.
 
 Stored tables, landing copies and stream checkpoints live under the shared
-folder the cluster names in ``spark.checkpoint.dir``. Every job takes a fresh
-sub-folder of it, so concurrent or repeated runs never touch each other's files.
+folder the cluster names in ``spark.checkpoint.dir``. A session that names
+none keeps them beside its catalog tables, under ``spark.sql.warehouse.dir``.
+Every job takes a fresh sub-folder, so concurrent or repeated runs never touch
+each other's files.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -20,10 +23,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set: jobs need a shared folder for the "
-            "tables they write"
-        )
+        root = f"{spark.conf.get(WAREHOUSE_CONF).rstrip('/')}/farebox-work"
     root = root.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
