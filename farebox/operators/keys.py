@@ -1,7 +1,8 @@
 """Surrogate keys.
 
-``number_members`` numbers a small member set 1..n by a natural order (a
-dimension's distinct ids). ``sequential_keys`` numbers a large frame 1..N
+``number_members`` numbers a member set 1..n by a natural order (a
+dimension's distinct ids): in one window when the set is small, as it is for
+codes and zones, else with ``sequential_keys``. ``sequential_keys`` numbers a large frame 1..N
 without gaps such that every key of an earlier group is below every key of a
 later group, without ever sending the whole frame, or a whole group, through
 one task:
@@ -23,18 +24,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.joins import broadcast_if_small
+from farebox.workspace import shared_root
 
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
 
 
-def number_members(members: DataFrame, order_col: str, key_col: str) -> DataFrame:
-    """Add ``key_col`` = 1..n by ascending ``order_col`` over a small member set.
+def number_members(members: DataFrame, order_col: str, key_col: str,
+                   max_rows: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Add ``key_col`` = 1..n by ascending ``order_col`` over distinct non-NULL members.
 
-    Meant for dimension members (distinct codes or zones); the window has no
-    partition, so the member set must be small.
+    A set of at most ``max_rows`` members (codes, zones) is numbered in one
+    window. A larger set, which only unexpected ids would make, is numbered
+    by ``sequential_keys`` with one group per member, which gives the same
+    keys without sending the set through one task.
     """
-    w = Window.orderBy(F.col(order_col).asc_nulls_last())
-    return members.withColumn(key_col, F.row_number().over(w).cast("int"))
+    if members.limit(max_rows + 1).count() <= max_rows:
+        w = Window.orderBy(F.col(order_col).asc_nulls_last())
+        return members.withColumn(key_col, F.row_number().over(w).cast("int"))
+    shared_root(members.sparkSession)  # the small offset tables are checkpointed there
+    keyed = sequential_keys(members, key_col, order_col, order_col, rows_per_block=max_rows)
+    return keyed.withColumn(key_col, F.col(key_col).cast("int"))
 
 
 def sequential_keys(df: DataFrame, key_col: str, group_col: str, tiebreak_col: str,

@@ -50,3 +50,13 @@ def test_number_members(spark):
     df = spark.createDataFrame([(7,), (1,), (265,), (3,)], "id int")
     got = [(r["id"], r["key"]) for r in number_members(df, "id", "key").orderBy("id").collect()]
     assert got == [(1, 1), (3, 2), (7, 3), (265, 4)]
+
+
+def test_large_member_sets_get_the_same_keys_without_one_window(spark):
+    # Made-up ids: 500 scattered values, numbered in and beyond the one-window bound.
+    ids = spark.createDataFrame([((i * 7919) % 100_003,) for i in range(500)], "id int")
+    small = {r["id"]: r["key"] for r in number_members(ids, "id", "key").collect()}
+    large = {r["id"]: r["key"] for r in number_members(ids, "id", "key", max_rows=37).collect()}
+    assert sorted(small) == sorted(large)
+    assert small == large
+    assert [small[i] for i in sorted(small)] == list(range(1, len(small) + 1))
