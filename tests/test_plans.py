@@ -67,3 +67,23 @@ def test_profiles_stay_in_the_jvm(spark, tables_dir):
     for df in (profiles.profile_raw_months(trips), profiles.cross_file_duplicates(trips),
                profiles.erroneous_rows(trips)):
         _no_python(_plan(df))
+
+
+def test_zone_pair_report_aggregates_before_naming(layer):
+    df = reports.zone_pair_summary(layer.fact(), layer.dimension("dim_pickup_location"),
+                                   layer.dimension("dim_dropoff_location"))
+    plan = _plan(df)
+    # Plan text cuts long schemas; columns follow table order, so this prefix shows the
+    # scan reads the two zone keys and the two measures and nothing in between.
+    assert ("ReadSchema: struct<pickup_location_key:int,dropoff_location_key:int,"
+            "trip_distance:decimal(12,2),total_amount") in plan
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    _no_python(plan)
+
+
+def test_refresh_pickup_semi_join_is_a_hash_join(spark, tables_dir):
+    from farebox.plans.refresh import PICKUP, _sharing_pickup
+    rows = jobs._trips(spark, tables_dir)
+    plan = _plan(_sharing_pickup(rows, rows.limit(5).select(PICKUP)))
+    assert "LeftSemi" in plan and "HashJoin" in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
