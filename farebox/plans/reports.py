@@ -1,9 +1,11 @@
 """Reports over the fact table and its dimensions.
 
-Dimensions are joined after a size check (broadcast when small), then Spark
-aggregates partially in each task before the shuffle, so the exchange carries
-one row per group per task whatever the fact size. Means are exact decimal
-means rounded half away from zero to 2 places (``mean_rounded``).
+Summaries by a dimension name first aggregate the fact on the integer key
+(partially in each task before the shuffle, so the exchange carries one row
+per key per task whatever the fact size), then join the few aggregated rows
+to the dimension (broadcast after a size check) and combine them per name,
+since several keys can share a name. Means are exact decimal means rounded
+half away from zero to 2 places, the same as ``mean_rounded`` on the rows.
 """
 
 from __future__ import annotations
@@ -27,33 +29,59 @@ def enrich_with_dimensions(fact: DataFrame, dim_vendor: DataFrame,
                          "trip_duration_minutes")
 
 
+def _key_totals(fact: DataFrame, keys: list, measures: list[str]) -> DataFrame:
+    """Per key: ``__trips`` and the sum and count of each measure."""
+    aggs = [F.count(F.lit(1)).alias("__trips")]
+    for m in measures:
+        aggs += [F.sum(m).alias(f"__sum_{m}"), F.count(m).alias(f"__n_{m}")]
+    return fact.groupBy(*keys).agg(*aggs)
+
+
+def _name_totals(named: DataFrame, names: list[str], trips_as: str,
+                 means: dict[str, str]) -> DataFrame:
+    """Combine key totals per name: trips, and each measure's rounded mean.
+
+    A sum of sums is cast back to the type of a single sum of a decimal(12,2)
+    column, so the division and rounding are those of ``mean_rounded``.
+    """
+    aggs = [F.sum("__trips").cast("long").alias(trips_as)]
+    for m, alias in means.items():
+        total = F.sum(f"__sum_{m}").cast("decimal(22,2)")
+        aggs.append(F.round(total / F.sum(f"__n_{m}"), 2).cast("decimal(12,2)").alias(alias))
+    return named.groupBy(*names).agg(*aggs)
+
+
 def vendor_summary(fact: DataFrame, dim_vendor: DataFrame) -> DataFrame:
     """Trips, mean distance and mean total per vendor name, busiest first."""
-    rows = join_lookup(fact, dim_vendor.select("vendor_key", "vendor_name"), "vendor_key", "left")
-    return (rows.groupBy("vendor_name")
-            .agg(F.count(F.lit(1)).alias("total_viajes"),
-                 mean_rounded("trip_distance").alias("distancia_promedio"),
-                 mean_rounded("total_amount").alias("monto_promedio"))
+    totals = _key_totals(fact, ["vendor_key"], ["trip_distance", "total_amount"])
+    named = join_lookup(totals, dim_vendor.select("vendor_key", "vendor_name"), "vendor_key",
+                        "left")
+    return (_name_totals(named, ["vendor_name"], "total_viajes",
+                         {"trip_distance": "distancia_promedio",
+                          "total_amount": "monto_promedio"})
             .orderBy(F.desc("total_viajes"), F.asc("vendor_name")))
 
 
 def monthly_vendor_summary(fact: DataFrame, dim_vendor: DataFrame) -> DataFrame:
     """The vendor summary split by calendar month of the pickup date."""
-    rows = join_lookup(fact, dim_vendor.select("vendor_key", "vendor_name"), "vendor_key", "left")
-    return (rows.groupBy(F.month("trip_date").cast("int").alias("trip_month"), "vendor_name")
-            .agg(F.count(F.lit(1)).alias("total_viajes"),
-                 mean_rounded("trip_distance").alias("distancia_promedio"),
-                 mean_rounded("total_amount").alias("monto_promedio"))
+    month = F.month("trip_date").cast("int").alias("trip_month")
+    totals = _key_totals(fact, [month, "vendor_key"], ["trip_distance", "total_amount"])
+    named = join_lookup(totals, dim_vendor.select("vendor_key", "vendor_name"), "vendor_key",
+                        "left")
+    return (_name_totals(named, ["trip_month", "vendor_name"], "total_viajes",
+                         {"trip_distance": "distancia_promedio",
+                          "total_amount": "monto_promedio"})
             .orderBy("trip_month", F.desc("total_viajes"), "vendor_name"))
 
 
 def payment_summary(fact: DataFrame, dim_payment_type: DataFrame) -> DataFrame:
     """Trips and mean total per payment-type name, busiest first."""
-    rows = join_lookup(fact, dim_payment_type.select("payment_type_key", "payment_type_name"),
-                       "payment_type_key", "left")
-    return (rows.groupBy("payment_type_name")
-            .agg(F.count(F.lit(1)).alias("total_viajes"),
-                 mean_rounded("total_amount").alias("promedio_total"))
+    totals = _key_totals(fact, ["payment_type_key"], ["total_amount"])
+    named = join_lookup(totals,
+                        dim_payment_type.select("payment_type_key", "payment_type_name"),
+                        "payment_type_key", "left")
+    return (_name_totals(named, ["payment_type_name"], "total_viajes",
+                         {"total_amount": "promedio_total"})
             .orderBy(F.desc("total_viajes"), F.asc("payment_type_name")))
 
 
@@ -75,11 +103,10 @@ def pickup_location_summary(fact: DataFrame, dim_pickup_location: DataFrame) ->
     the shuffle, so the exchange holds one row per zone per task.
     """
     dim = dim_pickup_location.select("pickup_location_key", "pickup_location_name")
-    rows = join_lookup(fact, dim, "pickup_location_key", "inner")
-    return (rows.groupBy("pickup_location_name")
-            .agg(F.count(F.lit(1)).alias("trips"),
-                 mean_rounded("trip_distance").alias("avg_distance"),
-                 mean_rounded("total_amount").alias("avg_total")))
+    totals = _key_totals(fact, ["pickup_location_key"], ["trip_distance", "total_amount"])
+    named = join_lookup(totals, dim, "pickup_location_key", "inner")
+    return _name_totals(named, ["pickup_location_name"], "trips",
+                        {"trip_distance": "avg_distance", "total_amount": "avg_total"})
 
 
 def zone_pair_summary(fact: DataFrame, dim_pickup_location: DataFrame,
@@ -91,23 +118,14 @@ def zone_pair_summary(fact: DataFrame, dim_pickup_location: DataFrame,
     only the aggregated pairs, at most one per zone pair, meet the zone names.
     A key with no zone member drops out, as in the pickup-zone summary.
     """
-    pairs = (fact.groupBy("pickup_location_key", "dropoff_location_key")
-             .agg(F.count(F.lit(1)).alias("trips"),
-                  F.sum("trip_distance").alias("__distance_sum"),
-                  F.count("trip_distance").alias("__distance_n"),
-                  F.sum("total_amount").alias("__total_sum"),
-                  F.count("total_amount").alias("__total_n")))
+    totals = _key_totals(fact, ["pickup_location_key", "dropoff_location_key"],
+                         ["trip_distance", "total_amount"])
     pickups = dim_pickup_location.select("pickup_location_key", "pickup_location_name")
     dropoffs = dim_dropoff_location.select("dropoff_location_key", "dropoff_location_name")
-    named = join_lookup(join_lookup(pairs, pickups, "pickup_location_key", "inner"),
+    named = join_lookup(join_lookup(totals, pickups, "pickup_location_key", "inner"),
                         dropoffs, "dropoff_location_key", "inner")
-
-    def mean(total: str, n: str):
-        return F.round(F.col(total) / F.col(n), 2).cast("decimal(12,2)")
-
-    return (named.select("pickup_location_name", "dropoff_location_name", "trips",
-                         mean("__distance_sum", "__distance_n").alias("avg_distance"),
-                         mean("__total_sum", "__total_n").alias("avg_total"))
+    return (_name_totals(named, ["pickup_location_name", "dropoff_location_name"], "trips",
+                         {"trip_distance": "avg_distance", "total_amount": "avg_total"})
             .orderBy(F.desc("trips"), "pickup_location_name", "dropoff_location_name"))
 
 
