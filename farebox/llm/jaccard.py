@@ -292,3 +292,21 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return (profiles.join(ids, "set_id", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.coalesce("component_id", "id").alias("component_id"), "set_id"))
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     words: int = 5, threshold: float = 0.75) -> DataFrame:
+    """``docs`` with one document of each group of ``link_similar``, the one with the smallest id.
+
+    Of rows that repeat an id one stays. Rows without an id all stay.
+    """
+    groups = stored(link_similar(docs, id_col, text_col, words, threshold).select(id_col, "component_id"), "groups")
+    surplus = groups.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct()
+    kept = docs.join(broadcast_if_small(surplus), id_col, "left_anti").select(*docs.columns)
+    repeated = (groups.where(F.col("component_id") == F.col(id_col)).groupBy(id_col).count()
+                .where("count > 1").select(id_col))
+    if repeated.isEmpty():
+        return kept
+    repeated = broadcast_if_small(repeated)
+    single = kept.join(repeated, id_col, "left_anti").select(*docs.columns)
+    return single.unionByName(kept.join(repeated, id_col, "left_semi").select(*docs.columns).dropDuplicates([id_col]))

@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import jaccard, mixing, quality, resharding
+from farebox.llm import (
+    contamination,
+    jaccard,
+    mixing,
+    perplexity,
+    personal_data,
+    quality,
+    rendering,
+    resharding,
+    token_files,
+)
 
 # Texts scored below this are predicted to be of low quality.
 QUALITY_CUT = 0.3
@@ -49,3 +59,40 @@ def mix_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (plan.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
             .select(F.col("id").alias("doc_id"), F.col("size").cast("long").alias("size"), "source_size", "target",
                     (F.col("size").cast("long") * F.col("copies")).alias("taken"), "source", "copies"))
+
+
+def judge_document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, base rules and perplexity verdict of every document."""
+    return perplexity.apply_rules(_table(spark, tables_dir, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every region of a document that holds a benchmark text, small edits included."""
+    return contamination.find_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def render_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visible text of every page."""
+    return rendering.render_pages(_table(spark, tables_dir, "pages"))
+
+
+def tokenize_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the written files."""
+    docs = _table(spark, tables_dir, "documents")
+    return token_files.read_token_files(docs, token_files.write_token_files(docs, token_files.default_tokenizer()))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of openly written identifiers per document, and all spans, disguised ones included."""
+    found = personal_data.find_identifiers(_table(spark, tables_dir, "documents"))
+    base = F.filter("spans", lambda s: ~s["disguised"])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind):
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [count(kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.storage import stored
 from farebox.llm.words import Words, shingle_sets, words_of
+from farebox.operators.joins import broadcast_if_small
 
 FEATURES = ["words", "word_length", "capitals", "digits", "symbols", "marks", "stops", "line_breaks",
             "same_as_previous", "different_words", "different_runs", "short_words"]
@@ -184,3 +185,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                                   ["id", "held_out", "score"])
     kind = docs.schema[id_col].dataType.simpleString()
     return found.mapInArrow(score, f"id {kind}, held_out boolean, score double").withColumnRenamed("id", id_col)
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, cut: float = 0.3, id_col: str = "doc_id", **options) -> DataFrame:
+    """``docs`` without those scored below ``cut``; rows without an id stay."""
+    low = stored(score_quality(docs, labels, id_col=id_col, **options).where(F.col("score") < cut)
+                 .select(id_col).distinct(), "low-quality")
+    return docs.join(broadcast_if_small(low), id_col, "left_anti").select(*docs.columns)
