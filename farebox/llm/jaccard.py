@@ -37,6 +37,8 @@ from farebox.operators.joins import broadcast_if_small
 
 # Share of a set's shingles that the first filter wants to find in other sets.
 FILTER_SHARE = 0.06
+# Cost of a list entry, in enumerated pairs: it is compared with the list's hub once.
+SCAN_COST = 4
 # Sets above this size always use inverted lists: their pairs are far too many.
 LARGEST_SMALL_SET = 256
 
@@ -164,18 +166,18 @@ def _shingles_of(docs: DataFrame, text_col: str, words: int) -> DataFrame:
         shingles, "set_id long, n long, shingles array<long>")
 
 
-def size_boundary(sets_by_size: dict[int, int], scan_length: float, threshold: float) -> int:
+def size_boundary(sets_by_size: dict[int, int], threshold: float) -> int:
     """Set size from which scanning lists is cheaper than enumerating shingle pairs.
 
-    ``sets_by_size`` counts sets up to ``LARGEST_SMALL_SET``; ``scan_length`` is
-    the mean length of the lists that a set would scan.
+    ``sets_by_size`` counts sets up to ``LARGEST_SMALL_SET``. Lists are only compared
+    with their hubs, so an entry's cost does not depend on a list's length.
     """
     def rare(n):
         return n - math.ceil(round(n * threshold, 6)) + 1
 
     def cost(boundary):
         small = sum(c * math.comb(rare(n) + 1, 2) for n, c in sets_by_size.items() if n < boundary)
-        large = sum(c * rare(n) * scan_length for n, c in sets_by_size.items() if n >= boundary * threshold)
+        large = sum(c * rare(n) * SCAN_COST for n, c in sets_by_size.items() if n >= boundary * threshold)
         return small + large
     return min(range(3, LARGEST_SMALL_SET + 2), key=cost)
 
@@ -191,10 +193,9 @@ def _candidate_keys(sets: DataFrame, threshold: float) -> DataFrame:
                     .withColumn("place", F.col("n") - shared + F.row_number().over(by_rarity))
                     .where(F.col("place") <= rare + 1)
                     .withColumn("rare", rare), "rare-shingles")
-    scan = ranked.agg((F.sum("holders") / F.count(F.lit(1))).alias("mean")).first()["mean"]
     sizes = {r["n"]: r["count"] for r in
              sets.where(F.col("n") <= LARGEST_SMALL_SET).groupBy("n").count().collect()}
-    boundary = size_boundary(sizes, scan or 1.0, threshold)
+    boundary = size_boundary(sizes, threshold)
     scanned = (ranked.where((F.col("place") <= F.col("rare")) & (F.col("n") >= boundary * threshold))
                .select(F.col("shingle").alias("key"), "set_id", "n"))
     few = (ranked.where(F.col("n") < boundary).groupBy("set_id", "n")
