@@ -37,6 +37,8 @@ from farebox.operators.joins import broadcast_if_small
 
 # Share of a set's shingles that the first filter wants to find in other sets.
 FILTER_SHARE = 0.06
+# Bins of a set's outline: how many of its shingles fall in each, by hash.
+OUTLINE_BINS = 256
 # Cost of a list entry, in enumerated pairs: it is compared with the list's hub once.
 SCAN_COST = 4
 # Sets above this size always use inverted lists: their pairs are far too many.
@@ -153,17 +155,22 @@ def _shared_counts(docs: DataFrame, text_col: str, words: int, threshold: float)
 
 
 def _shingles_of(docs: DataFrame, text_col: str, words: int) -> DataFrame:
-    """(set_id, n, shingles) for texts whose ``set_id`` is known."""
+    """(set_id, n, shingles, outline) of each text."""
     def shingles(batches):
         for batch in batches:
-            for at, to, found in words_of(batch.column(1)):
+            for _, _, found in words_of(batch.column(0)):
                 grams, first = shingle_sets(found, words)
+                n = np.diff(first)
+                bins = (grams % np.uint64(OUTLINE_BINS)).astype(np.int64) + np.repeat(np.arange(len(n)), n) * OUTLINE_BINS
+                outline = np.bincount(bins, minlength=len(n) * OUTLINE_BINS).astype(np.int32)
+                edges = np.arange(len(n) + 1, dtype=np.int32) * OUTLINE_BINS
                 yield pa.record_batch(
-                    [batch.column(0).slice(at, to - at), pa.array(np.diff(first)),
-                     pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(grams.view(np.int64)))],
-                    ["set_id", "n", "shingles"])
-    return docs.select("set_id", text_col).mapInArrow(
-        shingles, "set_id long, n long, shingles array<long>")
+                    [pa.array(_fingerprints(grams, first)), pa.array(n),
+                     pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(grams.view(np.int64))),
+                     pa.ListArray.from_arrays(pa.array(edges), pa.array(outline))],
+                    ["set_id", "n", "shingles", "outline"])
+    return docs.select(text_col).mapInArrow(
+        shingles, "set_id long, n long, shingles array<long>, outline array<int>")
 
 
 def size_boundary(sets_by_size: dict[int, int], threshold: float) -> int:
@@ -183,27 +190,30 @@ def size_boundary(sets_by_size: dict[int, int], threshold: float) -> int:
 
 
 def _candidate_keys(sets: DataFrame, threshold: float) -> DataFrame:
-    """(key, set_id, n): two sets that can link share a key, whatever their sizes."""
+    """(key, set_id, n, own): two sets that can link share a key, whatever their sizes.
+
+    ``own`` is the share of a set's shingles that no other set has.
+    """
     entries = sets.select("set_id", "n", F.explode("shingles").alias("shingle"))
     lists = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     by_rarity = Window.partitionBy("set_id").orderBy("holders", "shingle")
     shared = F.count(F.lit(1)).over(Window.partitionBy("set_id"))
     rare = F.col("n") - F.ceil(F.round(F.col("n") * threshold, 6)) + 1
     ranked = stored(entries.join(lists, "shingle")
-                    .withColumn("place", F.col("n") - shared + F.row_number().over(by_rarity))
+                    .withColumn("alone", F.col("n") - shared)
+                    .withColumn("place", F.col("alone") + F.row_number().over(by_rarity))
                     .where(F.col("place") <= rare + 1)
-                    .withColumn("rare", rare), "rare-shingles")
+                    .withColumn("own", F.col("alone") / F.col("n")).withColumn("rare", rare), "rare-shingles")
     sizes = {r["n"]: r["count"] for r in
              sets.where(F.col("n") <= LARGEST_SMALL_SET).groupBy("n").count().collect()}
     boundary = size_boundary(sizes, threshold)
     scanned = (ranked.where((F.col("place") <= F.col("rare")) & (F.col("n") >= boundary * threshold))
-               .select(F.col("shingle").alias("key"), "set_id", "n"))
-    few = (ranked.where(F.col("n") < boundary).groupBy("set_id", "n")
+               .select(F.col("shingle").alias("key"), "set_id", "n", "own"))
+    few = (ranked.where(F.col("n") < boundary).groupBy("set_id", "n", "own")
            .agg(F.array_sort(F.collect_list("shingle")).alias("s")))
     pairs = F.flatten(F.transform("s", lambda x, i: F.transform(
         F.slice("s", i + 2, F.size("s")), lambda y: F.xxhash64(x, y))))
-    keys = scanned.unionByName(few.select(F.explode(pairs).alias("key"), "set_id", "n"))
-    return keys
+    return scanned.unionByName(few.select(F.explode(pairs).alias("key"), "set_id", "n", "own"))
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -216,10 +226,28 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "both", "either", (1 - F.col("both") / F.col("either")).alias("distance")))
 
 
-def _links(keys: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """(a, b): links between different sets that connect all that any links connect."""
+def _worth_comparing(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Drop pairs (a, b) whose outlines show that they share too little: no more than the lower
+    count of each bin can be common. Outlines are far smaller than sets."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("n").alias(f"size_{side}"),
+                                       F.col("outline").alias(f"outline_{side}")), side)
+    most = F.aggregate(F.zip_with("outline_a", "outline_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+    return (pairs.where(most * (1 + threshold) >= (F.col("size_a") + F.col("size_b")) * threshold - 1e-6)
+            .drop("size_a", "size_b", "outline_a", "outline_b"))
+
+
+def _least_distance(n_a: str, own_a: str, n_b: str, own_b: str):
+    """What the distance of two sets is at least, from their sizes and the shingles only they have."""
+    common = F.least(F.col(n_a) * (1 - F.col(own_a)), F.col(n_b) * (1 - F.col(own_b)))
+    return 1 - common / (F.col(n_a) + F.col(n_b) - common)
+
+
+def _linked_groups(keys: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """(node, component) for the sets with keys: what any links connect has one component."""
     linked = F.expr(f"both >= either * {threshold!r}D - 1e-9")
-    hubs = keys.groupBy("key").agg(F.min("set_id").alias("a"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    central = F.min(F.struct("own", "set_id"))["set_id"]
+    hubs = keys.groupBy("key").agg(central.alias("a"), F.count(F.lit(1)).alias("members")).where("members > 1")
     keys = stored(keys.join(hubs, "key"), "candidate-keys")
     to_hub = stored(_compare(keys.where("a != set_id").select("a", F.col("set_id").alias("b")).distinct(), sets),
                     "hub-distances")
@@ -232,33 +260,47 @@ def _links(keys: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
         lean = (lean.join(onward, "hub", "left")
                 .select("b", F.coalesce("next", "hub").alias("hub"),
                         (F.col("radius") + F.coalesce("more", F.lit(0.0))).alias("radius")))
-    lean = stored(lean, "hubs-of-sets")
-    placed = stored(keys.select("key", "set_id", "n").join(lean.withColumnRenamed("b", "set_id"), "set_id", "left")
-                    .select("key", "set_id", "n", F.coalesce("hub", "set_id").alias("hub"),
-                            F.coalesce("radius", F.lit(0.0)).alias("radius")), "placed-sets")
-    groups = placed.groupBy("key", "hub").agg(F.max("radius").alias("reach"))
+    traits = stored(keys.select("set_id", "n", "own").distinct(), "set-traits")
+    placed = stored(traits.join(lean.withColumnRenamed("b", "set_id"), "set_id", "left")
+                    .withColumn("hub", F.coalesce("hub", "set_id")).withColumn("radius", F.coalesce("radius", F.lit(0.0)))
+                    .join(traits.select(F.col("set_id").alias("hub"), F.col("n").alias("hub_n"),
+                                        F.col("own").alias("hub_own")), "hub"), "hubs-of-sets")
+    listed = stored(keys.select("key", "set_id").join(placed, "set_id"), "placed-sets")
+    groups = listed.groupBy("key", "hub", "hub_n", "hub_own").agg(F.max("radius").alias("reach"))
     crossed = groups.groupBy("key").agg(F.count(F.lit(1)).alias("hubs")).where("hubs > 1").select("key")
     groups = groups.join(crossed, "key")
-    one = groups.select("key", F.col("hub").alias("a"), F.col("reach").alias("reach_a"))
-    two = groups.select("key", F.col("hub").alias("b"), F.col("reach").alias("reach_b"))
-    hub_pairs = (one.join(two, "key").where("a < b").groupBy("a", "b")
-                 .agg(F.max(F.col("reach_a") + F.col("reach_b")).alias("reach")))
-    between = stored(_compare(hub_pairs.select("a", "b"), sets).join(hub_pairs, ["a", "b"]), "hub-pairs")
+    one, two = ({c: f"{c}_{x}" for c in ("hub_n", "hub_own", "reach")} | {"hub": x} for x in "ab")
+    slack = 1 - threshold + 1e-9
+    apart = _least_distance("hub_n_a", "hub_own_a", "hub_n_b", "hub_own_b")
+    hub_pairs = (groups.withColumnsRenamed(one).join(groups.withColumnsRenamed(two), "key").where("a < b")
+                 .withColumn("reach", F.col("reach_a") + F.col("reach_b"))
+                 .where(apart - F.col("reach") <= slack).groupBy("a", "b").agg(F.max("reach").alias("reach")))
+    hub_pairs = stored(hub_pairs, "hub-pairs")
+    between = stored(_compare(hub_pairs.select("a", "b"), sets).join(hub_pairs, ["a", "b"]), "hub-pair-distances")
     links = links.select("a", "b").unionByName(between.where(linked).select("a", "b"))
     # Members of two hubs' groups can link only if the hubs are near enough for it.
-    slack = 1 - threshold + 1e-9
     open_hubs = between.where(~linked & (F.col("distance") - F.col("reach") <= slack)).select(
         F.col("a").alias("hub_a"), F.col("b").alias("hub_b"), F.col("distance").alias("apart"))
-    x = placed.select("key", F.col("set_id").alias("a"), F.col("n").alias("n_a"),
-                      F.col("hub").alias("hub_a"), F.col("radius").alias("r_a"))
-    y = placed.select("key", F.col("set_id").alias("b"), F.col("n").alias("n_b"),
-                      F.col("hub").alias("hub_b"), F.col("radius").alias("r_b"))
-    left_open = (x.join(open_hubs, "hub_a").join(y, ["key", "hub_b"])
-                 .where(F.col("apart") - F.col("r_a") - F.col("r_b") <= slack)
-                 .where(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold - 1e-9)
-                 .where("a != hub_a or b != hub_b")
-                 .select("a", "b").distinct())
-    return links.unionByName(_compare(left_open, sets).where(linked).select("a", "b"))
+    groups = traits.select(F.col("set_id").alias("node")).join(connected_components(links), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
+    groups = stored(groups, "linked-groups")
+    members = listed.select("key", "set_id", "n", "own", "hub", "radius").join(
+        groups.withColumnsRenamed({"node": "set_id", "component": "group"}), "set_id")
+    one, two = ({c: f"{c}_{x}" for c in ("n", "own", "hub", "radius", "group")} | {"set_id": x} for x in "ab")
+    left_open = (members.withColumnsRenamed(one).join(open_hubs, "hub_a")
+                 .join(members.withColumnsRenamed(two), ["key", "hub_b"])
+                 .where(F.col("apart") - F.col("radius_a") - F.col("radius_b") <= slack)
+                 .where(_least_distance("n_a", "own_a", "n_b", "own_b") <= slack)
+                 .where("group_a != group_b and (a != hub_a or b != hub_b)")
+                 .select("a", "b", "group_a", "group_b").distinct())
+    left_open = stored(_worth_comparing(left_open, sets, threshold), "open-pairs")
+    late = stored(_compare(left_open.select("a", "b"), sets).where(linked).join(left_open, ["a", "b"])
+                  .select("group_a", "group_b").distinct(), "late-links")
+    if late.isEmpty():
+        return groups
+    joined = connected_components(late, "group_a", "group_b").select(
+        F.col("node").alias("component"), F.col("component").alias("wider"))
+    return groups.join(joined, "component", "left").select("node", F.coalesce("wider", "component").alias("component"))
 
 
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -284,8 +326,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                   .select("set_id", F.col("first_id").alias(id_col)), "sets-that-can-link")
     texts = (docs.select(id_col, text_col).join(broadcast_if_small(able), id_col))
     sets = stored(_shingles_of(texts, text_col, words).dropDuplicates(["set_id"]), "shingle-sets")
-    links = _links(_candidate_keys(sets, threshold), sets, threshold)
-    groups = connected_components(links)
+    groups = _linked_groups(_candidate_keys(sets, threshold), sets, threshold)
     named = (firsts.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
              .withColumn("component", F.coalesce("component", "set_id")))
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
