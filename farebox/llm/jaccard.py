@@ -27,7 +27,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.graph import connected_components
@@ -226,15 +226,10 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", "both", "either", (1 - F.col("both") / F.col("either")).alias("distance")))
 
 
-def _worth_comparing(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Drop pairs (a, b) whose outlines show that they share too little: no more than the lower
-    count of each bin can be common. Outlines are far smaller than sets."""
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("n").alias(f"size_{side}"),
-                                       F.col("outline").alias(f"outline_{side}")), side)
-    most = F.aggregate(F.zip_with("outline_a", "outline_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    return (pairs.where(most * (1 + threshold) >= (F.col("size_a") + F.col("size_b")) * threshold - 1e-6)
-            .drop("size_a", "size_b", "outline_a", "outline_b"))
+def _may_share_enough(a: str, b: str, sizes: Column, threshold: float) -> Column:
+    """Whether two outlines leave room for a link: no more than a bin's lower count can be common."""
+    most = F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+    return most * (1 + threshold) >= sizes * threshold - 1e-6
 
 
 def _least_distance(n_a: str, own_a: str, n_b: str, own_b: str):
@@ -279,21 +274,28 @@ def _linked_groups(keys: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     between = stored(_compare(hub_pairs.select("a", "b"), sets).join(hub_pairs, ["a", "b"]), "hub-pair-distances")
     links = links.select("a", "b").unionByName(between.where(linked).select("a", "b"))
     # Members of two hubs' groups can link only if the hubs are near enough for it.
-    open_hubs = between.where(~linked & (F.col("distance") - F.col("reach") <= slack)).select(
-        F.col("a").alias("hub_a"), F.col("b").alias("hub_b"), F.col("distance").alias("apart"))
-    groups = traits.select(F.col("set_id").alias("node")).join(connected_components(links), "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"))
-    groups = stored(groups, "linked-groups")
-    members = listed.select("key", "set_id", "n", "own", "hub", "radius").join(
-        groups.withColumnsRenamed({"node": "set_id", "component": "group"}), "set_id")
-    one, two = ({c: f"{c}_{x}" for c in ("n", "own", "hub", "radius", "group")} | {"set_id": x} for x in "ab")
-    left_open = (members.withColumnsRenamed(one).join(open_hubs, "hub_a")
-                 .join(members.withColumnsRenamed(two), ["key", "hub_b"])
+    groups = stored(traits.select(F.col("set_id").alias("node")).join(connected_components(links), "node", "left")
+                    .select("node", F.coalesce("component", "node").alias("component")), "linked-groups")
+    members = (placed.join(groups.withColumnsRenamed({"node": "set_id", "component": "group"}), "set_id")
+               .join(sets.select("set_id", "outline"), "set_id")
+               .select("set_id", "n", "own", "hub", "radius", "group", "outline"))
+    sizes = placed.groupBy("hub").agg(F.count(F.lit(1)).alias("members"))
+    open_hubs = between.where(~linked & (F.col("distance") - F.col("reach") <= slack)).select("a", "b", "distance")
+    for side in "ab":
+        open_hubs = open_hubs.join(sizes.withColumnsRenamed({"hub": side, "members": f"members_{side}"}), side)
+    swap = F.col("members_b") > F.col("members_a")  # the smaller group is spread out first
+    open_hubs = open_hubs.select(F.when(swap, F.col("b")).otherwise(F.col("a")).alias("hub_a"),
+                                 F.when(swap, F.col("a")).otherwise(F.col("b")).alias("hub_b"),
+                                 F.col("distance").alias("apart"))
+    one, two = ({c: f"{c}_{x}" for c in ("n", "own", "hub", "radius", "group", "outline")} | {"set_id": x}
+                for x in "ab")
+    left_open = (open_hubs.join(members.withColumnsRenamed(two), "hub_b").join(members.withColumnsRenamed(one), "hub_a")
+                 .where("group_a != group_b and (a != hub_a or b != hub_b)")
                  .where(F.col("apart") - F.col("radius_a") - F.col("radius_b") <= slack)
                  .where(_least_distance("n_a", "own_a", "n_b", "own_b") <= slack)
-                 .where("group_a != group_b and (a != hub_a or b != hub_b)")
-                 .select("a", "b", "group_a", "group_b").distinct())
-    left_open = stored(_worth_comparing(left_open, sets, threshold), "open-pairs")
+                 .where(_may_share_enough("outline_a", "outline_b", F.col("n_a") + F.col("n_b"), threshold))
+                 .select("a", "b", "group_a", "group_b"))
+    left_open = stored(left_open, "open-pairs")
     late = stored(_compare(left_open.select("a", "b"), sets).where(linked).join(left_open, ["a", "b"])
                   .select("group_a", "group_b").distinct(), "late-links")
     if late.isEmpty():
