@@ -93,11 +93,12 @@ def reshard(docs: DataFrame, shards: int = 24, weights: Sequence[float] | None =
     New shards get equal bytes, or shares by ``weights``. ``old_shard`` says where
     a row lies now; without it, that is the file it is read from. Null texts count
     8 bytes, null and repeated ids are placed like others, extra columns are
-    written too (but for clashing names ``shard``), and an empty table gives a
+    written too (but for one named ``shard``, which the new number replaces), and an empty table gives a
     folder without shards.
     """
     old = F.coalesce(old_shard if old_shard is not None else F.input_file_name(), F.lit(""))
-    rows = docs.withColumn("__old", old)
+    kept = [c for c in docs.columns if c != "shard"]
+    rows = docs.select(*kept, old.alias("__old"))
     count_old = rows.select("__old").distinct().count()
     per_old = max(1, -(-shards * BLOCKS_PER_SHARD // max(1, count_old)))
     rows = rows.withColumn("__block", F.pmod(F.xxhash64(id_col), F.lit(per_old)).cast("int"))
@@ -109,7 +110,6 @@ def reshard(docs: DataFrame, shards: int = 24, weights: Sequence[float] | None =
     moves = broadcast_if_small(spark.createDataFrame(
         placed, "__old string, __block int, shard int, __stays boolean"))
     placed_rows = rows.join(moves, ["__old", "__block"])
-    kept = [c for c in docs.columns if c != "shard"]
     out = placed_rows.where("__stays").select(*kept, "shard")
     out.write.partitionBy("shard").parquet(path)
     moved = placed_rows.where("not __stays").select(*kept, "shard")
