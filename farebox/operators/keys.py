@@ -1,8 +1,7 @@
 """Surrogate keys.
 
 ``number_members`` numbers a member set 1..n by a natural order (a
-dimension's distinct ids): in one window when the set is small, as it is for
-codes and zones, else with ``sequential_keys``. ``sequential_keys`` numbers a large frame 1..N
+dimension's distinct ids), in contiguous runs. ``sequential_keys`` numbers a large frame 1..N
 without gaps such that every key of an earlier group is below every key of a
 later group, without ever sending the whole frame, or a whole group, through
 one task:
@@ -29,21 +28,23 @@ from farebox.workspace import shared_root
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
 
 
-def number_members(members: DataFrame, order_col: str, key_col: str,
-                   max_rows: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def number_members(members: DataFrame, order_col: str, key_col: str) -> DataFrame:
     """Add ``key_col`` = 1..n by ascending ``order_col`` over distinct non-NULL members.
 
-    A set of at most ``max_rows`` members (codes, zones) is numbered in one
-    window. A larger set, which only unexpected ids would make, is numbered
-    by ``sequential_keys`` with one group per member, which gives the same
-    keys without sending the set through one task.
+    Members are range-partitioned by the order column and stored, so that
+    each task holds a contiguous run; a run's first key follows from the sizes
+    of the runs before it (one row per task), and each task numbers its own.
     """
-    if members.limit(max_rows + 1).count() <= max_rows:
-        w = Window.orderBy(F.col(order_col).asc_nulls_last())
-        return members.withColumn(key_col, F.row_number().over(w).cast("int"))
-    shared_root(members.sparkSession)  # the small offset tables are checkpointed there
-    keyed = sequential_keys(members, key_col, order_col, order_col, rows_per_block=max_rows)
-    return keyed.withColumn(key_col, F.col(key_col).cast("int"))
+    run, before = "__run", "__before"
+    shared_root(members.sparkSession)  # the runs are checkpointed there
+    runs = members.repartitionByRange(order_col).withColumn(run, F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.groupBy(run).agg(F.count(F.lit(1)).alias("__rows")).select(
+        run, F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias(before))
+    within = Window.partitionBy(run).orderBy(order_col)
+    return (runs.join(F.broadcast(starts), run)
+            .withColumn(key_col, (F.col(before) + F.row_number().over(within)).cast("int"))
+            .drop(run, before))
 
 
 def sequential_keys(df: DataFrame, key_col: str, group_col: str, tiebreak_col: str,
@@ -80,6 +81,6 @@ def sequential_keys(df: DataFrame, key_col: str, group_col: str, tiebreak_col: s
                .checkpoint())
     within = Window.partitionBy(part, group_col, block).orderBy(tiebreak_col)
     return (with_block.join(broadcast_if_small(offsets), [group_col, block])
-            .repartition(parts, part)
+            .repartitionById(parts, F.col(part).cast("int"))
             .withColumn(key_col, (F.col("__offset") + F.row_number().over(within)).cast("long"))
             .drop(block, "__offset", part))

@@ -59,8 +59,8 @@ def check_foreign_keys(layer: CleanLayer) -> DataFrame:
 def audit_findings(layer: CleanLayer) -> list[str]:
     """Human-readable problems found by the three audits (empty on a sound build)."""
     problems = []
-    for r in check_unique(layer).limit(20).collect():
-        problems.append(f"{r['table_name']}.{r['column_name']} repeats {r['key_value']!r}")
+    for r in check_unique(layer).groupBy("table_name", "column_name").count().collect():
+        problems.append(f"{r['table_name']}.{r['column_name']} repeats {r['count']} values")
     for r in check_not_null(layer).where(F.col("null_count") > 0).collect():
         problems.append(f"{r['table_name']}.{r['column_name']} has {r['null_count']} NULLs")
     for r in check_foreign_keys(layer).where(F.col("orphan_count") > 0).collect():

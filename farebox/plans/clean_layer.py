@@ -111,7 +111,7 @@ def write_dimensions(layer: CleanLayer) -> None:
 def write_fact(layer: CleanLayer) -> None:
     """Rebuild the fact table, stored partitioned by ``trip_month``."""
     fact = fact_trip(layer.staging(), layer.dimensions(), layer.year)
-    layer.warehouse.write(with_trip_month(fact).sortWithinPartitions("trip_date"), CLEAN,
+    layer.warehouse.write(with_trip_month(fact).sortWithinPartitions("trip_month", "trip_date"), CLEAN,
                           FACT_TABLE, partition_by=["trip_month"])
 
 

@@ -112,8 +112,16 @@ def filter_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Dimensions and fact -----------------------------------------------------------------
 
 
+def _staged_dimensions(spark: SparkSession, tables_dir: str) -> CleanLayer:
+    """Staging and the four dimensions, without the fact table."""
+    layer = CleanLayer(new_warehouse(spark, "dimensions"), YEAR)
+    write_staging(stg.stage_trips(raw_trips(spark, tables_dir)), layer.warehouse, YEAR)
+    cl.write_dimensions(layer)
+    return layer
+
+
 def _dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return clean_layer_from_trips(spark, tables_dir).dimension(name)
+    return _staged_dimensions(spark, tables_dir).dimension(name)
 
 
 def dim_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +212,7 @@ def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dimension_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member counts of the four stored dimensions."""
-    return cl.dimension_counts(clean_layer_from_trips(spark, tables_dir))
+    return cl.dimension_counts(_staged_dimensions(spark, tables_dir))
 
 
 
@@ -521,7 +529,8 @@ def layer_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _build_warehouse(spark: SparkSession, tables_dir: str, raw: RawLayer | None = None,
                      dataset: str = "yellow", year: int = YEAR,
                      months: list[int] | None = None) -> tuple[RawLayer, CleanLayer]:
-    months = wh.validate_build_request(dataset, year, months or list(range(1, 13)))
+    months = wh.validate_build_request(
+        dataset, year, list(range(1, 13)) if months is None else months)
     root = fresh_dir(spark, "warehouse")
     raw = raw or RawLayer(spark, f"{root}/raw/{dataset}")
     request = spark.createDataFrame(

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.operators.joins import broadcast_if_small
 from farebox.functions.money import missing, nan_to_null
 from farebox.operators import profiling
 from farebox.plans.trip_schema import SOURCE_COLUMNS, SOURCE_FILE
@@ -189,7 +190,7 @@ def missing_periods(files: DataFrame) -> DataFrame:
     ``files`` holds one ``source_file`` per record; it is reduced to distinct
     periods first, so the month grid is built from a handful of rows.
     """
-    periods = files.select(file_dataset(SOURCE_FILE).alias("dataset"),
+    periods = files.select(SOURCE_FILE).distinct().select(file_dataset(SOURCE_FILE).alias("dataset"),
                            file_year(SOURCE_FILE).alias("year"),
                            file_month(SOURCE_FILE).alias("month")).distinct()
     grid = (periods.select("dataset", "year").distinct()
@@ -208,6 +209,6 @@ def pickup_zone_share(trips: DataFrame) -> DataFrame:
     per_zone = trips.groupBy(SOURCE_FILE, F.col("PULocationID").alias("pickup_zone")).agg(
         F.count(F.lit(1)).alias("records"))
     per_file = trips.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("__rows"))
-    return (per_zone.join(F.broadcast(per_file), SOURCE_FILE)
+    return (per_zone.join(broadcast_if_small(per_file), SOURCE_FILE)
             .select(SOURCE_FILE, "pickup_zone", "records",
                     (F.lit(100.0) * F.col("records") / F.col("__rows")).alias("share_pct")))

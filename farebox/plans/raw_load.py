@@ -103,6 +103,9 @@ def replay_raw_load(spark: SparkSession, requests: DataFrame, published: Publish
     ``after_request`` (run after each request, e.g. to start a clean build)
     or ``stop_after`` the requests run one by one.
 
+    A request counts as run only after its hook: if the hook fails, a rerun
+    loads the request again, which replaces its periods, and runs the hook.
+
     ``stop_after`` (drills only) raises ``LoadInterrupted`` after that many
     requests have loaded, leaving stray files in the next request's first
     period, as a crash during a commit would.
@@ -122,10 +125,10 @@ def replay_raw_load(spark: SparkSession, requests: DataFrame, published: Publish
             _half_write(raw, published, steps, ingested_at)
             raise LoadInterrupted(f"stopped before request {request_id} finished")
         _run_steps(raw, landing, published, steps, ingested_at)
-        write_marker(spark, _marker(raw, request_id), ingested_at)
-        ran.append(request_id)
         if after_request is not None:
             after_request(request_id)
+        write_marker(spark, _marker(raw, request_id), ingested_at)
+        ran.append(request_id)
     return ran
 
 
@@ -136,8 +139,9 @@ def _run_steps(raw: RawLayer, landing: LandingArea, published: PublishedFiles,
     for year in sorted({s.year for s in found}):
         downloads = sorted({s.file_name for s in found if s.year == year
                             and s.action == "download"})
-        if downloads:
-            landing.land(published.records(year, downloads), downloads)
+        records = published.records(year, downloads)
+        if downloads and records is not None:
+            landing.land(records, downloads)
         files = sorted({s.file_name for s in found if s.year == year})
         load_files(raw, published, year, files, ingested_at)
 

@@ -129,5 +129,5 @@ def _renumber_fact_from(layer: CleanLayer, first_month: int) -> None:
         # A month lost all its rows; dynamic overwrite cannot empty it, so rebuild in full.
         write_fact(layer)
         return
-    layer.warehouse.replace_partitions(fact.sortWithinPartitions("trip_date"), CLEAN, FACT_TABLE,
+    layer.warehouse.replace_partitions(fact.sortWithinPartitions("trip_month", "trip_date"), CLEAN, FACT_TABLE,
                                        ["trip_month"])

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.operators.joins import broadcast_if_small
 from farebox.sources.trip_files import file_name_col
 
 # Values an unset request field takes.
@@ -84,7 +85,7 @@ def period_decisions(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
                  .withColumn("seq", (F.col("pos") + 1).cast("int"))
                  .withColumn("file_name", file_name_col(F.col("dataset"), F.col("year"),
                                                         F.col("month")))
-                 .join(F.broadcast(files), F.col("file_name") == F.col("__file"), "left"))
+                 .join(broadcast_if_small(files), F.col("file_name") == F.col("__file"), "left"))
     by_request = Window.partitionBy("request_id")
     stop = F.min(F.when(F.col("__file").isNull(), F.col("seq"))).over(by_request)
     kept = (per_month.withColumn("__stop", stop)

@@ -112,7 +112,7 @@ def acceptance_checks(raw: RawLayer, layer: CleanLayer, year: int) -> DataFrame:
     measured = {**s.asDict(), **f.asDict()}
     checks = [
         (f"raw_periods_{year}", raw_periods, 12),
-        ("clean_tables", len(layer.table_names()), 6),
+        ("clean_tables", sum(layer.warehouse.exists(CLEAN, t) for t in layer.table_names()), 6),
         ("staging_null_payment_type_id", measured["staging_null_payment"], 0),
         ("fact_null_payment_type_key", measured["fact_null_pk"], 0),
         ("staging_rows", measured["staging_rows"], None),

@@ -32,7 +32,7 @@ def _connection(spark: SparkSession, url: str, properties: Mapping[str, str]):
 
 def export_tables(tables: Mapping[str, DataFrame], url: str, schema: str,
                   properties: Mapping[str, str], keys: Mapping[str, Sequence[str]],
-                  partitions: int = 8, rename_sql: str = ALTER_RENAME) -> None:
+                  partitions: int | None = None, rename_sql: str = ALTER_RENAME) -> None:
     """Replace ``schema.{name}`` with each frame; fail before writing on a repeated key."""
     for name, df in tables.items():
         cols = list(keys.get(name, []))
@@ -40,7 +40,8 @@ def export_tables(tables: Mapping[str, DataFrame], url: str, schema: str,
             raise ValueError(f"{name}: repeated values in unique key {cols}")
     spark = next(iter(tables.values())).sparkSession
     for name, df in tables.items():
-        (df.repartition(partitions).write.format("jdbc")
+        df = df.repartition(partitions) if partitions else df
+        (df.write.format("jdbc")
          .options(url=url, dbtable=f"{schema}.{name}__incoming", **dict(properties))
          .mode("overwrite").save())
     conn = _connection(spark, url, properties)

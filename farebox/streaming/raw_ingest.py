@@ -23,7 +23,7 @@ from farebox.streaming.files import landed_file_name, landed_month, landed_strea
 
 
 def raw_records_with_lineage(stream: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Landed records under snake-case names plus lineage; ``ingested_at`` is the batch time."""
+    """Landed records under snake-case names plus lineage; ``ingested_at`` is the batch time in UTC."""
     data_cols = [c for c in stream.columns if c != COPY_COLUMN]
     urls = catalogue.select(F.col("file_name").alias("__file"), F.col("source_url"))
     joined = stream.withColumn("__file", landed_file_name()).join(
@@ -34,7 +34,7 @@ def raw_records_with_lineage(stream: DataFrame, catalogue: DataFrame) -> DataFra
         landed_year().alias("source_year"),
         landed_month().alias("source_month"),
         F.col("source_url").alias("source_file_url"),
-        F.current_timestamp().cast("timestamp_ntz").alias("ingested_at"))
+        F.convert_timezone(None, F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz")).alias("ingested_at"))
 
 
 def run_raw_ingest(spark: SparkSession, landing_root: str, record_schema: StructType,

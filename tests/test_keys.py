@@ -52,11 +52,15 @@ def test_number_members(spark):
     assert got == [(1, 1), (3, 2), (7, 3), (265, 4)]
 
 
-def test_large_member_sets_get_the_same_keys_without_one_window(spark):
-    # Made-up ids: 500 scattered values, numbered in and beyond the one-window bound.
-    ids = spark.createDataFrame([((i * 7919) % 100_003,) for i in range(500)], "id int")
-    small = {r["id"]: r["key"] for r in number_members(ids, "id", "key").collect()}
-    large = {r["id"]: r["key"] for r in number_members(ids, "id", "key", max_rows=37).collect()}
-    assert sorted(small) == sorted(large)
-    assert small == large
-    assert [small[i] for i in sorted(small)] == list(range(1, len(small) + 1))
+def test_many_members_are_numbered_in_runs(spark):
+    # Made-up ids: 5000 scattered values over several tasks.
+    ids = spark.createDataFrame([((i * 7919) % 100_003,) for i in range(5000)], "id int")
+    keyed = number_members(ids, "id", "key")
+    got = {r["id"]: r["key"] for r in keyed.collect()}
+    assert [got[i] for i in sorted(got)] == list(range(1, len(got) + 1))
+
+
+def test_each_block_part_has_its_own_task(spark):
+    keyed = sequential_keys(_frame(spark), "k", "trip_date", "trip_hash", rows_per_block=97)
+    rows = keyed.groupBy(F.spark_partition_id()).count().collect()
+    assert len(rows) >= 8

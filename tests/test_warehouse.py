@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from farebox.operators import audits as audit_ops
 from farebox.plans import jobs
 from farebox.plans import warehouse_sql as W
 from farebox.plans.audits import check_foreign_keys, check_not_null, check_unique
+from farebox.plans.raw_load import replay_raw_load
 from farebox.plans.refresh import refresh_period
 from farebox.plans.staging import stage_trips
 from farebox.plans.warehouse import build_clean_layer_from_raw
+from farebox.sources.landing import LandingArea
 from farebox.sources.raw_layer import RawLayer
 from farebox.sources.trip_files import file_name
 from farebox.workspace import fresh_dir
@@ -134,3 +138,28 @@ def test_refresh_keeps_tuples_still_copied_in_another_month(spark, tables_dir):
     kept = stage_trips(jobs.stg.normalize_source_names(copies.drop("source_file")))
     assert kept.count() > 0
     assert kept.join(layer.staging(), "trip_hash", "left_anti").count() == 0
+
+
+def test_a_build_without_months_fails_before_it_writes(spark, tables_dir):
+    for months in ([], [1, 13]):
+        with pytest.raises(ValueError):
+            jobs._build_warehouse(spark, tables_dir, months=months)
+
+
+def test_a_failed_hook_runs_again_on_a_rerun(spark, tables_dir, tmp_path):
+    raw, landing = RawLayer(spark, f"{tmp_path}/raw"), LandingArea(spark, f"{tmp_path}/landing")
+    request = spark.createDataFrame(
+        [(5, dt.datetime(2025, 2, 1), "yellow", 2025, [1], False, None)],
+        "request_id bigint, requested_at timestamp_ntz, dataset string, year int, "
+        "months array<int>, force_download boolean, batch_size int")
+    built = []
+
+    def build(request_id):
+        built.append(request_id)
+        if len(built) == 1:
+            raise RuntimeError("the build fails once")
+    published = jobs.published_files(spark, tables_dir)
+    with pytest.raises(RuntimeError):
+        replay_raw_load(spark, request, published, raw, landing, "2025-02-01 00:00:00", after_request=build)
+    assert replay_raw_load(spark, request, published, raw, landing, "2025-02-01 00:00:00", after_request=build) == [5]
+    assert built == [5, 5]
