@@ -56,6 +56,47 @@ def check_foreign_keys(layer: CleanLayer) -> DataFrame:
                    for t in DIMENSION_TABLES])
 
 
+class LayersOutOfBalance(RuntimeError):
+    """Records went missing, or came up twice, between two layers."""
+
+
+def reconcile_layers(raw: DataFrame, layer: CleanLayer) -> DataFrame:
+    """What became of the raw records of each pickup month, counted in the stored tables.
+
+    ``raw`` holds the records that staging and rejects were built from. Fails
+    if a month's copies, rejects and staged rows don't add up to its records,
+    or its staged rows to those in and outside the fact table.
+    """
+    def by_month(rows: DataFrame, time: str, **counts) -> DataFrame:
+        return rows.groupBy(F.year(time).alias("pickup_year"), F.month(time).alias("pickup_month")).agg(
+            *[c.alias(name) for name, c in counts.items()])
+
+    rows = F.count(F.lit(1))
+    surplus = F.sum(F.col("copies") - 1)
+    in_year = F.year("trip_date") == layer.year
+    parts = [
+        by_month(raw, "tpep_pickup_datetime", raw_records=rows),
+        by_month(layer.staging_with_copies(), "trip_date", surplus_copies=surplus, staged=rows,
+                 off_year=F.count_if(~in_year),
+                 without_vendor=F.count_if(in_year & F.col("vendor_id").isNull())),
+        by_month(layer.rejects(), "trip_date", surplus_copies=surplus, rejected=rows),
+        by_month(layer.fact(), "trip_date", fact_rows=rows),
+    ]
+    together = parts[0]
+    for p in parts[1:]:
+        together = together.unionByName(p, allowMissingColumns=True)
+    names = ["raw_records", "surplus_copies", "rejected", "staged", "off_year", "without_vendor",
+             "fact_rows"]
+    months = together.groupBy("pickup_year", "pickup_month").agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names]).checkpoint()
+    off = months.where(
+        (F.col("raw_records") != F.col("surplus_copies") + F.col("rejected") + F.col("staged"))
+        | (F.col("staged") != F.col("off_year") + F.col("without_vendor") + F.col("fact_rows"))).collect()
+    if off:
+        raise LayersOutOfBalance(f"months that do not balance: {[tuple(r) for r in off]}")
+    return months
+
+
 def audit_findings(layer: CleanLayer) -> list[str]:
     """Human-readable problems found by the three audits (empty on a sound build)."""
     problems = []

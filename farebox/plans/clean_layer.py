@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from farebox.plans.dimensions import DIMENSION_BUILDERS, DIMENSION_ID_COLUMNS, all_members
 from farebox.plans.facts import fact_trip, with_trip_month
-from farebox.plans.staging import stage_trips
+from farebox.plans.staging import stage_trips, staging_rejects
 from farebox.plans.trip_schema import DIMENSION_TABLES, FACT_COLUMNS, FACT_TABLE, STAGING_COLUMNS, STAGING_TABLE
 from farebox.sources.catalog import register_tables
 from farebox.sources.tables import Warehouse
 
 CLEAN = "clean"
+REJECTS_TABLE = "stg_trip_rejects"
+REJECT_COLUMNS = [*STAGING_COLUMNS, "copies", "reason"]
+STAGED_MONTH = "staged_month"
 
 
 @dataclass
@@ -38,6 +41,14 @@ class CleanLayer:
     def staging(self) -> DataFrame:
         return self.warehouse.read(CLEAN, self.staging_table, STAGING_COLUMNS)
 
+    def staging_with_copies(self) -> DataFrame:
+        """Staging and, per row, the number of raw records that hold it."""
+        return self.warehouse.read(CLEAN, self.staging_table, [*STAGING_COLUMNS, "copies"])
+
+    def rejects(self) -> DataFrame:
+        """The stored quarantine of the tuples that staging drops."""
+        return self.warehouse.read(CLEAN, REJECTS_TABLE, REJECT_COLUMNS)
+
     def dimension(self, name: str) -> DataFrame:
         return self.warehouse.read(CLEAN, name)
 
@@ -89,10 +100,29 @@ class CleanLayer:
         return names
 
 
-def write_staging(staging: DataFrame, warehouse: Warehouse, year: int) -> None:
-    """Store staging with rows sorted by pickup date inside each file, for row-group skipping."""
-    warehouse.write(staging.sortWithinPartitions("trip_date"), CLEAN,
-                    STAGING_TABLE.format(year=year))
+def with_staged_month(rows: DataFrame) -> DataFrame:
+    """Add ``staged_month``, the pickup month as yyyymm (0 without a pickup), the storage partition."""
+    month = F.year("trip_date") * 100 + F.month("trip_date")
+    return rows.withColumn(STAGED_MONTH, F.coalesce(month, F.lit(0)).cast("int"))
+
+
+def _write_by_month(rows: DataFrame, warehouse: Warehouse, table: str) -> None:
+    warehouse.write(with_staged_month(rows).sortWithinPartitions(STAGED_MONTH, "trip_date"), CLEAN,
+                    table, partition_by=[STAGED_MONTH])
+
+
+def write_staging(raw: DataFrame, warehouse: Warehouse, year: int) -> None:
+    """Stage normalized raw records and store the result by pickup month.
+
+    The stored table also holds each tuple's ``copies``, so that a republished
+    file can be subtracted without looking at the other files again.
+    """
+    _write_by_month(stage_trips(raw, with_copies=True), warehouse, STAGING_TABLE.format(year=year))
+
+
+def write_rejects(raw: DataFrame, warehouse: Warehouse) -> None:
+    """Store the tuples that staging drops, by pickup month."""
+    _write_by_month(staging_rejects(raw), warehouse, REJECTS_TABLE)
 
 
 def write_dimensions(layer: CleanLayer) -> None:
@@ -117,7 +147,7 @@ def write_fact(layer: CleanLayer) -> None:
 
 def build_clean_layer(raw: DataFrame, warehouse: Warehouse, year: int) -> CleanLayer:
     """Stage ``raw`` (normalized raw records of ``year``'s files) and build all six tables."""
-    write_staging(stage_trips(raw), warehouse, year)
+    write_staging(raw, warehouse, year)
     layer = CleanLayer(warehouse, year)
     write_dimensions(layer)
     write_fact(layer)

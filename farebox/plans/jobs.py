@@ -70,7 +70,7 @@ def clean_layer_from_trips(spark: SparkSession, tables_dir: str, year: int = YEA
 def stage_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored staging table ``stg_trip_2025`` built from every trip record."""
     warehouse = new_warehouse(spark, "stage")
-    write_staging(stg.stage_trips(raw_trips(spark, tables_dir)), warehouse, YEAR)
+    write_staging(raw_trips(spark, tables_dir), warehouse, YEAR)
     return CleanLayer(warehouse, YEAR).staging()
 
 
@@ -99,9 +99,9 @@ def dedupe_by_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staging_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored quarantine of the distinct raw tuples staging drops, with a reason."""
-    warehouse = new_warehouse(spark, "rejects")
-    return warehouse.write(stg.staging_rejects(raw_trips(spark, tables_dir)), "clean",
-                           "stg_trip_rejects")
+    layer = CleanLayer(new_warehouse(spark, "rejects"), YEAR)
+    cl.write_rejects(raw_trips(spark, tables_dir), layer.warehouse)
+    return layer.rejects()
 
 
 def filter_period(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def filter_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _staged_dimensions(spark: SparkSession, tables_dir: str) -> CleanLayer:
     """Staging and the four dimensions, without the fact table."""
     layer = CleanLayer(new_warehouse(spark, "dimensions"), YEAR)
-    write_staging(stg.stage_trips(raw_trips(spark, tables_dir)), layer.warehouse, YEAR)
+    write_staging(raw_trips(spark, tables_dir), layer.warehouse, YEAR)
     cl.write_dimensions(layer)
     return layer
 
@@ -188,6 +188,12 @@ def zone_pair_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      layer.dimension("dim_dropoff_location"))
 
 
+def trip_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and measure sums for every cross of the four dimension names, with subtotals."""
+    layer = clean_layer_from_trips(spark, tables_dir)
+    return reports.trip_cube(layer.fact(), layer.dimensions())
+
+
 def daily_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, total takings and mean duration per pickup date."""
     return reports.daily_trip_summary(clean_layer_from_trips(spark, tables_dir).fact())
@@ -575,6 +581,15 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.check_foreign_keys(clean_layer_from_trips(spark, tables_dir))
 
 
+def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of the raw records of each pickup month after a full 2025 build."""
+    raw = _raw_year(spark, tables_dir)
+    layer = wh.build_clean_layer_from_raw(raw, new_warehouse(spark, "clean"), YEAR)
+    records = raw.read([YEAR])
+    cl.write_rejects(records, layer.warehouse)
+    return audits.reconcile_layers(records, layer)
+
+
 def publish_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table registered for date-range reads, with statistics, read back."""
     layer = clean_layer_from_trips(spark, tables_dir)

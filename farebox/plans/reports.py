@@ -10,6 +10,8 @@ half away from zero to 2 places, the same as ``mean_rounded`` on the rows.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,6 +131,28 @@ def zone_pair_summary(fact: DataFrame, dim_pickup_location: DataFrame,
             .orderBy(F.desc("trips"), "pickup_location_name", "dropoff_location_name"))
 
 
+CUBE_MEASURES = ["trip_distance", "fare_amount", "tip_amount", "tolls_amount", "total_amount",
+                 "trip_duration_minutes"]
+
+
+def trip_cube(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Trips and exact measure sums for every cross of the four dimension names, subtotals included.
+
+    A name that is NULL means all of them. The cube multiplies its input by 16,
+    so the fact rows are first summed per combination of keys, and only those
+    sums are named and crossed.
+    """
+    members = ["vendor", "payment_type", "pickup_location", "dropoff_location"]
+    totals = fact.groupBy(*[f"{m}_key" for m in members]).agg(
+        F.count(F.lit(1)).alias("trips"), *[F.sum(c).alias(f"{c}_sum") for c in CUBE_MEASURES])
+    for m in members:
+        names = dims[f"dim_{m}"].select(f"{m}_key", f"{m}_name")
+        totals = join_lookup(totals, names, f"{m}_key")
+    return totals.cube(*[f"{m}_name" for m in members]).agg(
+        F.sum("trips").alias("trips"),
+        *[F.sum(f"{c}_sum").cast("decimal(22,2)").alias(f"{c}_sum") for c in CUBE_MEASURES])
+
+
 def daily_trip_summary(fact: DataFrame) -> DataFrame:
     """Trips, exact total takings and mean duration per pickup date."""
     return (fact.groupBy("trip_date")

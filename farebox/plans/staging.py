@@ -158,9 +158,12 @@ def one_row_per_hash(cleaned: DataFrame, with_copies: bool = False) -> DataFrame
                       *(["copies"] if with_copies else []))
 
 
-def stage_trips(raw: DataFrame) -> DataFrame:
-    """The 23-column staging table: one row per distinct valid raw tuple."""
-    return one_row_per_hash(with_trip_hash(raw).where(is_valid_trip()))
+def stage_trips(raw: DataFrame, with_copies: bool = False) -> DataFrame:
+    """The 23-column staging table: one row per distinct valid raw tuple.
+
+    ``with_copies`` adds ``copies``, the number of records holding the tuple.
+    """
+    return one_row_per_hash(with_trip_hash(raw).where(is_valid_trip()), with_copies)
 
 
 def dedupe_by_fingerprint(raw: DataFrame) -> DataFrame:

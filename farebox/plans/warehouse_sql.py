@@ -216,6 +216,32 @@ ZONE_PAIR_SUMMARY_SQL = (
     " JOIN dim_dropoff_location dr ON f.dropoff_location_key = dr.dropoff_location_key"
     " GROUP BY pu.pickup_location_name, dr.dropoff_location_name")
 
+_CUBE_NAMES = "vendor_name, payment_type_name, pickup_location_name, dropoff_location_name"
+TRIP_CUBE_SQL = (
+    f"WITH {FACT_CTE} SELECT {_CUBE_NAMES}, CAST(count(*) AS BIGINT) AS trips, "
+    + ", ".join(f"CAST(sum({c}) AS DECIMAL(22,2)) AS {c}_sum" for c in (
+        "trip_distance", "fare_amount", "tip_amount", "tolls_amount", "total_amount",
+        "trip_duration_minutes"))
+    + " FROM fact JOIN dim_vendor USING (vendor_key) JOIN dim_payment_type USING (payment_type_key)"
+    " JOIN dim_pickup_location USING (pickup_location_key)"
+    f" JOIN dim_dropoff_location USING (dropoff_location_key) GROUP BY CUBE ({_CUBE_NAMES})")
+
+# What became of the raw records of each pickup month.
+RECONCILE_LAYERS_SQL = (
+    f"WITH {CLEANED_CTE}, tuples AS (SELECT {STAGING_COLUMNS_SQL}, count(*) AS copies,"
+    " coalesce(pickup_datetime IS NOT NULL AND dropoff_datetime > pickup_datetime"
+    " AND pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL"
+    " AND trip_distance IS NOT NULL AND fare_amount >= 0 AND total_amount >= 0, false) AS valid"
+    " FROM cleaned GROUP BY ALL)"
+    " SELECT CAST(year(trip_date) AS INTEGER) AS pickup_year,"
+    " CAST(month(trip_date) AS INTEGER) AS pickup_month,"
+    " CAST(sum(copies) AS BIGINT) AS raw_records, CAST(sum(copies - 1) AS BIGINT) AS surplus_copies,"
+    " count(*) FILTER (NOT valid) AS rejected, count(*) FILTER (valid) AS staged,"
+    " count(*) FILTER (valid AND year(trip_date) <> 2025) AS off_year,"
+    " count(*) FILTER (valid AND year(trip_date) = 2025 AND vendor_id IS NULL) AS without_vendor,"
+    " count(*) FILTER (valid AND year(trip_date) = 2025 AND vendor_id IS NOT NULL) AS fact_rows"
+    " FROM tuples GROUP BY 1, 2")
+
 DAILY_TRIP_SUMMARY_SQL = (
     f"WITH {FACT_CTE} SELECT trip_date, CAST(count(*) AS BIGINT) AS trips,"
     " CAST(sum(total_amount) AS DECIMAL(18,2)) AS total_amount_sum,"

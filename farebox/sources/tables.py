@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -94,6 +93,15 @@ class Warehouse:
         """Replace only the partitions of ``table`` that ``df`` holds rows for."""
         write_parquet(df, self.path(layer, table), "overwrite", partition_by, dynamic=True)
 
+    def empty_partitions(self, layer: str, table: str, column: str, values: Sequence[int]) -> None:
+        """Leave the given partitions of ``table`` without rows."""
+        if not values:
+            return
+        schema = self.read(layer, table).drop(column).schema
+        for v in values:
+            write_parquet(self.spark.createDataFrame([], schema),
+                          f"{self.path(layer, table)}/{column}={v}")
+
     def read(self, layer: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
         df = self.spark.read.parquet(self.path(layer, table))
         return df.select(*columns) if columns else df
@@ -101,9 +109,3 @@ class Warehouse:
     def row_count(self, layer: str, table: str) -> int:
         """Row count of a stored table (answered from Parquet footers)."""
         return self.read(layer, table).count()
-
-
-def single_value(df: DataFrame, column: str):
-    """The one value of a one-row aggregate frame."""
-    row = df.select(F.col(column)).first()
-    return None if row is None else row[0]

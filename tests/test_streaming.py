@@ -34,7 +34,9 @@ def test_raw_stream_with_restarts_equals_batch_load(spark, tables_dir):
         jobs._land_in_order(landing, published, wave)
         run_raw_ingest(spark, landing.root, schema, published.catalogue, f"{root}/raw",
                        f"{root}/ck", max_files_per_trigger=2)
-    # A restart with nothing new changes nothing.
+    # A restart with nothing new changes nothing, nor does a file that is landed again.
+    run_raw_ingest(spark, landing.root, schema, published.catalogue, f"{root}/raw", f"{root}/ck")
+    jobs._land_in_order(landing, published, [1])
     run_raw_ingest(spark, landing.root, schema, published.catalogue, f"{root}/raw", f"{root}/ck")
     streamed = read_streamed_raw(spark, f"{root}/raw").drop("ingested_at")
     batch = RawLayer(spark, fresh_dir(spark, "batch-raw"))
