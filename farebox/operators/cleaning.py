@@ -54,14 +54,3 @@ def positive_or_default(c: Column | str, default: int) -> Column:
 def zero_filled_cents(c: Column | str) -> Column:
     """NULL becomes 0, then the value rounds to cents."""
     return cents(F.coalesce(_col(c), F.lit(0)))
-
-
-def nan_as_null(df: DataFrame) -> DataFrame:
-    """Replace NaN by NULL in every floating-point column, keeping names and order."""
-    cols = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, (DoubleType, FloatType)):
-            cols.append(nan_to_null(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.col(field.name))
-    return df.select(*cols)

@@ -1,8 +1,9 @@
 """Loading published monthly files into the raw layer by replaying the request log.
 
 Requests run in ``requested_at`` order (see ``farebox.plans.requests``). For
-each request the files it downloads are copied to the landing area, then all
-its files are loaded in one Spark job that replaces exactly their periods.
+each request the files it downloads, and those without a landed copy, are copied
+to the landing area. All its files are then loaded from their landed copies in
+one Spark job that replaces exactly their periods, so reuse needs no source.
 After a request's load commits, a marker under ``_load_log`` records it; a
 rerun after a stop skips recorded requests and redoes the rest. Because a load
 replaces whole periods, a period left half-written by a stop is rewritten in
@@ -11,6 +12,7 @@ full, and no period is ever doubled.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +27,8 @@ from farebox.sources.raw_layer import RawLayer
 from farebox.sources.tables import path_exists, write_marker
 from farebox.sources.trip_files import file_month, file_year
 
+log = logging.getLogger(__name__)
+
 
 class LoadInterrupted(RuntimeError):
     """Raised by a drill stop (``stop_after``) to imitate a crash mid-load."""
@@ -99,7 +103,7 @@ def replay_raw_load(spark: SparkSession, requests: DataFrame, published: Publish
     Without per-request hooks the replay is planned as a whole: a later load
     of a period replaces an earlier one with the same file contents, so each
     pending file is landed and loaded once, in one job per year, and the
-    markers of all pending requests are written after those jobs commit. With
+    markers of a year's requests are written after its job commits. With
     ``after_request`` (run after each request, e.g. to start a clean build)
     or ``stop_after`` the requests run one by one.
 
@@ -114,9 +118,11 @@ def replay_raw_load(spark: SparkSession, requests: DataFrame, published: Publish
     pending = [steps for steps in plan
                if not (resume and path_exists(spark, _marker(raw, steps[0].request_id)))]
     if after_request is None and stop_after is None:
-        _run_steps(raw, landing, published, [s for steps in pending for s in steps], ingested_at)
-        for steps in pending:
-            write_marker(spark, _marker(raw, steps[0].request_id), ingested_at)
+        for year in sorted({steps[0].year for steps in pending}):
+            of_year = [steps for steps in pending if steps[0].year == year]
+            _run_steps(raw, landing, published, [s for steps in of_year for s in steps], ingested_at)
+            for steps in of_year:
+                write_marker(spark, _marker(raw, steps[0].request_id), ingested_at)
         return [steps[0].request_id for steps in pending]
     ran = []
     for steps in pending:
@@ -134,16 +140,23 @@ def replay_raw_load(spark: SparkSession, requests: DataFrame, published: Publish
 
 def _run_steps(raw: RawLayer, landing: LandingArea, published: PublishedFiles,
                steps: Sequence[PeriodLoad], ingested_at: str) -> None:
-    """Land the downloads and load every found file of ``steps``, one job per year each."""
+    """Land the downloads, then load every found file of ``steps`` from its landed copy."""
     found = [s for s in steps if s.action != "not_found"]
     for year in sorted({s.year for s in found}):
-        downloads = sorted({s.file_name for s in found if s.year == year
-                            and s.action == "download"})
+        steps_of_year = [s for s in found if s.year == year]
+        files = sorted({s.file_name for s in steps_of_year})
+        downloads = {s.file_name for s in steps_of_year if s.action == "download"}
+        downloads = sorted(downloads | set(landing.missing(files)))
         records = published.records(year, downloads)
         if downloads and records is not None:
             landing.land(records, downloads)
-        files = sorted({s.file_name for s in found if s.year == year})
-        load_files(raw, published, year, files, ingested_at)
+        absent = landing.missing(files)
+        if absent:
+            raise FileNotFoundError(f"neither published nor landed: {absent}")
+        raw.write_periods(with_lineage(landing.read(files), published.catalogue, ingested_at))
+        months = sorted({s.month for s in steps_of_year})
+        for row in raw.row_counts([year]).where(F.col("source_month").isin(months)).collect():
+            log.info("loaded %d-%02d: %d rows", *row)
 
 
 def _half_write(raw: RawLayer, published: PublishedFiles, steps: list[PeriodLoad],

@@ -13,14 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _location(spark: SparkSession, name: str) -> str | None:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    for r in rows:
-        if r["col_name"] == "Location":
-            return r["data_type"]
-    return None
-
-
 def write_table(df: DataFrame, name: str, mode: str = "replace") -> None:
     """Write ``df`` to the named table; ``mode`` is ``replace`` or ``append``."""
     spark = df.sparkSession

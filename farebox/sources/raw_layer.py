@@ -24,22 +24,6 @@ from farebox.plans.trip_schema import LINEAGE_COLUMNS
 from farebox.sources.tables import list_dirs, path_exists, write_parquet
 
 
-def add_lineage(records: DataFrame, year: int | F.Column, month: int | F.Column,
-                url: str | F.Column, ingested_at: str) -> DataFrame:
-    """Append ``source_year, source_month, source_file_url, ingested_at``.
-
-    ``ingested_at`` is one timestamp for the whole run (naive UTC text).
-    """
-    def lit(v):
-        return v if isinstance(v, F.Column) else F.lit(v)
-    return records.withColumns({
-        "source_year": lit(year).cast("int"),
-        "source_month": lit(month).cast("int"),
-        "source_file_url": lit(url).cast("string"),
-        "ingested_at": F.lit(ingested_at).cast("timestamp_ntz"),
-    })
-
-
 @dataclass
 class RawLayer:
     """The raw table of one dataset under ``root``."""
@@ -81,11 +65,19 @@ class RawLayer:
                           and c not in ("source_year", "source_month", *LINEAGE_COLUMNS)]
         return union_by_name(frames, [*data_cols, *LINEAGE_COLUMNS])
 
-    def row_counts(self) -> DataFrame:
-        """``source_year, source_month, row_count`` per loaded period."""
-        years = self.years()
+    def row_counts(self, years: list[int] | None = None) -> DataFrame:
+        """``source_year, source_month, row_count`` per loaded period of the years (all by default)."""
+        years = [y for y in self.years() if years is None or y in years]
         if not years:
             return self.spark.createDataFrame(
                 [], "source_year int, source_month int, row_count bigint")
         return (self.read(years).groupBy("source_year", "source_month")
                 .agg(F.count(F.lit(1)).alias("row_count")))
+
+
+def read_datasets(layers: dict[str, RawLayer]) -> DataFrame:
+    """The records of several datasets, each from its own raw table, with a leading ``dataset``."""
+    frames = [layer.read().withColumn("dataset", F.lit(name)) for name, layer in layers.items()]
+    columns = list(dict.fromkeys(c for f in frames for c in f.columns))
+    data = [c for c in columns if c not in ("dataset", *LINEAGE_COLUMNS)]
+    return union_by_name(frames, ["dataset", *data, *LINEAGE_COLUMNS])

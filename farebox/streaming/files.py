@@ -33,8 +33,3 @@ def landed_year(c: str = COPY_COLUMN) -> Column:
 
 def landed_month(c: str = COPY_COLUMN) -> Column:
     return F.regexp_extract(F.col(c), LANDED_PATTERN, 3).cast("int")
-
-
-def landed_file_name(c: str = COPY_COLUMN) -> Column:
-    """The published file name of a landed copy (``..._2025_01`` -> ``..._2025-01.parquet``)."""
-    return F.concat(F.regexp_replace(F.col(c), r"_(\d{2})$", "-$1"), F.lit(".parquet"))

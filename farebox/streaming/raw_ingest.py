@@ -17,9 +17,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from farebox.functions.names import normalized_names
 from farebox.operators.joins import broadcast_if_small
-from farebox.sources.landing import COPY_COLUMN
+from farebox.sources.landing import COPY_COLUMN, landed_file_name
 from farebox.sources.raw_layer import RawLayer
-from farebox.streaming.files import landed_file_name, landed_month, landed_stream, landed_year
+from farebox.streaming.files import landed_month, landed_stream, landed_year
 
 
 def raw_records_with_lineage(landed: DataFrame, catalogue: DataFrame) -> DataFrame:
