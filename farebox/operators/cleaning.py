@@ -6,11 +6,10 @@ Each rule is a Column -> Column function so a whole cleaning step is a single
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
-from farebox.functions.money import cents, nan_to_null
+from farebox.functions.money import cents
 
 
 def _col(c: Column | str) -> Column:

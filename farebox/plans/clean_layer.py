@@ -111,7 +111,7 @@ def _write_by_month(rows: DataFrame, warehouse: Warehouse, table: str) -> None:
                     table, partition_by=[STAGED_MONTH])
 
 
-def write_staging(raw: DataFrame, warehouse: Warehouse, year: int) -> None:
+def write_staging(raw: DataFrame, warehouse: Warehouse, year: int | str) -> None:
     """Stage normalized raw records and store the result by pickup month.
 
     The stored table also holds each tuple's ``copies``, so that a republished

@@ -81,9 +81,11 @@ def test_zone_pair_report_aggregates_before_naming(layer):
     _no_python(plan)
 
 
-def test_refresh_pickup_semi_join_is_a_hash_join(spark, tables_dir):
-    from farebox.plans.refresh import PICKUP, _sharing_pickup
-    rows = jobs._trips(spark, tables_dir)
-    plan = _plan(_sharing_pickup(rows, rows.limit(5).select(PICKUP)))
-    assert "LeftSemi" in plan and "HashJoin" in plan
+def test_refresh_reads_only_the_touched_months_of_staging(layer):
+    from farebox.plans.clean_layer import CLEAN
+    from farebox.plans.refresh import _new_months
+    stored = layer.warehouse.read(CLEAN, layer.staging_table)
+    changes = stored.where("staged_month = 202503").limit(5).withColumn("change", stored["copies"])
+    plan = _plan(_new_months(stored, changes))
+    assert "PartitionFilters: [isnotnull(staged_month" in plan and "(staged_month" in plan and "202503)" in plan
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
