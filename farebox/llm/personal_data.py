@@ -10,6 +10,7 @@ patterns find only in the rewritten text is mapped back to the source.
 from __future__ import annotations
 
 import re
+import string
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -19,9 +20,12 @@ from pyspark.sql import DataFrame
 from farebox.llm.words import text_column
 
 KINDS = ("email", "ip", "card", "phone")
+# E-mail addresses are found from their @ on, and IP addresses only at the start of a number, so
+# that a text of a million letters or digits in a row is still read once.
+_LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -41,9 +45,9 @@ DIGIT_WORDS = {  # English, German, French and Spanish
 _DIGIT = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + ")"
 _DOT = "(?:dot|punkt|punto|point)"
 _DISGUISES = re.compile(
-    rf"""(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*
+    rf"""(?P<at>\s{{0,9}}[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*
            |(?<=[a-z0-9_%+-])\s+at\s+(?=[a-z0-9-]+(?:\s+{_DOT}\s+|\s*[\[({{<]\s*{_DOT})))
-       |(?P<dot>\s*[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))
+       |(?P<dot>\s{{0,9}}[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))
        |(?P<digits>\b(?:plus\s+)?{_DIGIT}(?:[\s,-]+(?:{_DIGIT}|{_DOT}|[0-9]+)\b){{3,}})
        |(?P<nothing>[​-‍⁠﻿­]+)""", re.I | re.X)
 _BRACKETED = re.compile(rf"[\[({{<]\s*(?:at|@|\.|{_DOT})\s*[\])}}>]", re.I)
@@ -70,13 +74,27 @@ def _valid(kind: str, text: str) -> bool:
     return 9 <= len(digits) <= 15 if kind == "phone" else 12 <= len(digits) <= 19 and _luhn(digits)
 
 
+def _matches(kind: str, text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the leftmost matches of a kind that don't overlap."""
+    free = 0
+    for m in PATTERNS[kind].finditer(text):
+        start = m.start()
+        if kind == "email":
+            start = free + len(text[free:start].rstrip(_LOCAL_PART))
+            free = m.start() + 1
+            if start == m.start():
+                continue
+        free = m.end()
+        yield start, free
+
+
 def plain_spans(text: str) -> list[Span]:
     """Identifiers written openly: leftmost matches of each kind that pass its check."""
     kinds = [k for k in KINDS if k != "email" and (k != "phone" or "+" in text)] if re.search("[0-9]", text) else []
     if "@" in text:
         kinds.append("email")
-    return sorted((m.start(), KINDS.index(k), m.end()) for k in kinds for m in PATTERNS[k].finditer(text)
-                  if _valid(k, m[0]))
+    return sorted((start, KINDS.index(k), end) for k in kinds for start, end in _matches(k, text)
+                  if _valid(k, text[start:end]))
 
 
 def _rewritten(text: str) -> Iterator[tuple[str, int, int]]:

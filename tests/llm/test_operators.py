@@ -230,6 +230,24 @@ def test_any_range_of_ids_can_be_read():
         assert block.ids(2, a, b).tolist() == third[a:b].tolist()
 
 
+def test_plain_identifiers_equal_their_patterns():
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+                "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+    rng = random.Random(5)
+    for _ in range(3000):
+        text = "".join(rng.choices("ab1.@_- ", k=rng.randint(0, 40)))
+        for kind, pattern in patterns.items():
+            assert list(personal_data._matches(kind, text)) == [m.span() for m in re.finditer(pattern, text)]
+
+
+def test_long_runs_are_read_once():
+    for run in ("x", "7", " "):
+        text = run * 1_000_000 + " jo [at] example [dot] org @ a@b.example"
+        plain = personal_data.plain_spans(text)
+        found = plain + personal_data.disguised_spans(text, plain)
+        assert [text[a:b] for a, _, b in found] == ["a@b.example", "jo [at] example [dot] org"]
+
+
 def test_identifiers_and_disguises(docs, nothing):
     def found(text):
         plain = personal_data.plain_spans(text)
