@@ -112,8 +112,9 @@ def reshard(docs: DataFrame, shards: int = 24, weights: Sequence[float] | None =
     placed_rows = rows.join(moves, ["__old", "__block"])
     out = placed_rows.where("__stays").select(*kept, "shard")
     out.write.partitionBy("shard").parquet(path)
-    moved = placed_rows.where("not __stays").select(*kept, "shard")
-    moved.repartition("shard").write.mode("append").partitionBy("shard").parquet(path)
+    # By shard and block, so that a large shard is written by many tasks.
+    moved = placed_rows.where("not __stays").repartition("shard", "__block").select(*kept, "shard")
+    moved.write.mode("append").partitionBy("shard").parquet(path)
     return path
 
 
