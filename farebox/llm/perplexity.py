@@ -31,19 +31,30 @@ _CLASS[48:58], _CLASS[65:91], _CLASS[97:123] = 3, 4, np.arange(5, 31)
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 WINDOW = 5
-# Half the width of a perplexity band, in robust standard deviations. Wide enough for texts that
-# switch language half-way, which are hard to predict but sound.
-BAND_WIDTH = 20.0
+# Half the width of a perplexity band, in robust standard deviations.
+BAND_WIDTH = 6.0
+# Characters scored together, and how much harder than usual they must be for a language's model
+# before the other languages are tried.
+STRETCH = 256
+HARD = 1.1
 
 
 def character_classes(data: np.ndarray, text_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of every character and the first character of each text (last entry: the end)."""
+    """Class of every character and the first character of each text (last entry: the end).
+
+    A run of one mark or space counts as one character: its rest is easy to predict
+    and would hide how odd it is where it stands.
+    """
     lead = (data & 0xC0) != 0x80
     classes = _CLASS[data]
     wide = np.flatnonzero(data >= 0xC0)
     after = data[np.minimum(wide + 1, len(data) - 1)]
     classes[wide] = 48 + (data[wide] * np.uint8(7) + after * np.uint8(13)) % 16
-    return classes[lead], np.searchsorted(np.flatnonzero(lead), text_start)
+    classes, first = classes[lead], np.searchsorted(np.flatnonzero(lead), text_start)
+    kept = np.ones(len(classes), bool)
+    kept[1:] = (classes[1:] != classes[:-1]) | ((classes[1:] > 2) & (classes[1:] < 31)) | (classes[1:] > 47)
+    kept[first[first < len(classes)]] = True
+    return classes[kept], np.concatenate([[0], np.cumsum(kept)])[first]
 
 
 def grams_of(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -106,7 +117,8 @@ class GramModel:
     """Log probabilities of the seen 4-grams in ascending order, and what unseen ones fall back to.
 
     ``followers[c]`` has a bit per class seen after context c, ``start[c]`` the
-    place of the context's first gram.
+    place of the context's first gram. ``usual`` is the mean loss per character of
+    the texts it was made from.
     """
 
     start: np.ndarray
@@ -114,6 +126,7 @@ class GramModel:
     seen: np.ndarray
     backoff: np.ndarray
     lower: np.ndarray
+    usual: float
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         context, bit = grams >> np.uint32(6), np.uint64(1) << (grams & np.uint32(63)).astype(np.uint64)
@@ -147,7 +160,7 @@ def estimate(grams: np.ndarray, counts: np.ndarray) -> GramModel:
     np.bitwise_or.at(followers, context, np.uint64(1) << (grams & np.uint32(63)).astype(np.uint64))
     return GramModel(np.searchsorted(context, np.arange(64 ** 3)).astype(np.int32), followers,
                      np.log(seen).astype(np.float32), np.log(np.maximum(backoff, 1e-9)).astype(np.float32),
-                     np.log(lower).astype(np.float32))
+                     np.log(lower).astype(np.float32), -float(np.average(np.log(seen), weights=counts)))
 
 
 def train_models(counts: DataFrame) -> dict[str | None, GramModel]:
@@ -162,6 +175,33 @@ def train_models(counts: DataFrame) -> dict[str | None, GramModel]:
             for r in rows}
 
 
+def text_losses(grams: np.ndarray, first: np.ndarray, langs: np.ndarray, models: dict[str | None, GramModel]) -> np.ndarray:
+    """Mean loss per character of each text, 0 for empty ones.
+
+    A stretch that is hard for the text's own language counts with the language
+    that predicts it best, so a text that changes language isn't taken for junk.
+    """
+    n = np.diff(first)
+    if not len(grams):
+        return np.zeros(len(n))
+    text = np.repeat(np.arange(len(n)), n)
+    begin = np.flatnonzero((np.arange(len(grams)) - first[:-1][text]) % STRETCH == 0)
+    size, text = np.diff(np.append(begin, len(grams))), text[begin]
+
+    def score(model, chosen):
+        losses = -model.log_probabilities(grams[np.repeat(chosen, size)])
+        return np.add.reduceat(losses, np.cumsum(size[chosen]) - size[chosen], dtype=np.float64)
+    own, loss, hard = langs[text], np.zeros(len(size)), np.zeros(len(size), bool)
+    for lang in dict.fromkeys(own):
+        chosen = own == lang if lang is not None else np.equal(own, None)
+        loss[chosen] = score(models[lang], chosen)
+        hard |= chosen & (loss > HARD * models[lang].usual * size)
+    if hard.any():
+        for model in models.values():
+            loss[hard] = np.minimum(loss[hard], score(model, hard))
+    return np.bincount(text, loss, len(n)) / np.maximum(n, 1)
+
+
 def repeated_words(words: Words, size: int = WINDOW) -> np.ndarray:
     """Per text, the words inside ``size``-word windows that occur twice or more in it."""
     out = np.zeros(len(words.counts), np.int64)
@@ -223,13 +263,7 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 if len(words.data):
                     classes, first = character_classes(words.data, words.text_start)
                     grams, n = grams_of(classes, first), np.diff(first)
-                    own, surprise = langs[at:to], np.zeros(len(grams), np.float32)
-                    for lang in dict.fromkeys(own):
-                        mine = np.repeat(own == lang if lang is not None else np.equal(own, None), n)
-                        if mine.any():
-                            surprise[mine] = -models.value[lang].log_probabilities(grams[mine])
-                    total = np.concatenate([[0], np.cumsum(surprise, dtype=np.float64)])
-                    loss = np.diff(total[first]) / np.maximum(n, 1)
+                    loss = text_losses(grams, first, langs[at:to], models.value)
                 yield pa.record_batch(
                     [batch.column(0).slice(at, to - at), batch.column(1).slice(at, to - at)]
                     + [pa.array(v.astype(np.int64)) for v in columns.values()] + [pa.array(n), pa.array(loss)],
