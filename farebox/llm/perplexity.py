@@ -1,14 +1,16 @@
-"""Quality rules with an n-gram language model of the corpus itself.
-
-Spark counts the character 4-grams of all texts by language. From the counts, a
-modified Kneser-Ney model is estimated per language and kept in sorted arrays:
-grams in ascending order with their log probabilities, found by rank. A text's
-perplexity under its language's model then tells prose from junk in both
-directions: garbled text is hard to predict, repetitive text too easy.
-
-Characters are reduced to 64 classes first (letters a to z, one class each for
-capitals, digits, spaces and line breaks, some for punctuation and for all other
-letters), so a model has at most 64**4 grams however large the corpus is.
+"""Quality rules with n-gram language models of the corpus itself.
+
+A text's perplexity is that of its words under the word-pair model of all other texts
+(``word_model``), which grows with the corpus. It tells prose from words in an order
+that nobody writes.
+
+A second model judges spelling. Spark counts the character 4-grams of all texts by
+language. From the counts, a modified Kneser-Ney model is estimated per language and
+kept in sorted arrays: grams in ascending order with their log probabilities, found by
+rank. It tells prose from junk in both directions: garbled text is hard to predict,
+repetitive text too easy. For it, characters are reduced to 64 classes (letters a to z, one class
+each for capitals, digits, spaces and line breaks, some for punctuation and for all
+other letters).
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.storage import stored
+from farebox.llm.word_model import word_losses
 from farebox.llm.words import Words, shingle_sets, window_hashes, words_of
 
 _CLASS = np.zeros(256, np.uint8)
@@ -33,6 +36,8 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 WINDOW = 5
 # Half the width of a perplexity band, in robust standard deviations.
 BAND_WIDTH = 6.0
+# Variance of a word's loss, by character: what chance adds to a text's mean is this over its characters.
+WORD_VARIANCE = 4.0
 # Characters scored together, and how much harder than usual they must be for a language's model
 # before the other languages are tried.
 STRETCH = 256
@@ -243,16 +248,19 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Returns ``id_col``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (fewer than
     ``least_words`` words, or more than ``most_repeated`` percent of them in
-    repeated windows), ``kept``, ``lang`` and ``log_perplexity`` (per character).
-    A text that passes is kept if its log perplexity lies in its language's band:
-    the median of the texts that pass, and ``band_width`` times their robust spread
-    to either side, wider for short texts, whose mean varies more.
+    repeated windows), ``kept``, ``lang`` and ``log_perplexity`` (of the words, per
+    character). A text that passes is kept if its spelling loss lies in its language's
+    band: the median of the texts that pass, and ``band_width`` times their robust spread
+    to either side, wider for short texts, whose mean varies more. Its log perplexity has
+    such a bound above only, because copies of other texts are easy to predict.
 
     Null and empty texts have no words and fail; texts without a language share a
     model; repeated rows stay repeated; extra columns are not looked at; an empty
     table gives an empty result.
     """
-    models = docs.sparkSession.sparkContext.broadcast(train_models(count_grams(docs, text_col, lang_col)))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"),
+                       F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
+    models = docs.sparkSession.sparkContext.broadcast(train_models(count_grams(docs, "text", "lang")))
 
     def scores(batches):
         for batch in batches:
@@ -266,18 +274,26 @@ def apply_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     loss = text_losses(grams, first, langs[at:to], models.value)
                 yield pa.record_batch(
                     [batch.column(0).slice(at, to - at), batch.column(1).slice(at, to - at)]
-                    + [pa.array(v.astype(np.int64)) for v in columns.values()] + [pa.array(n), pa.array(loss)],
-                    ["id", "lang", *columns, "n_chars", "log_perplexity"])
-    kind = docs.schema[id_col].dataType.simpleString()
-    scored = stored(docs.select(id_col, F.col(lang_col).cast("string"), text_col).mapInArrow(
+                    + [pa.array(v.astype(np.int64)) for v in columns.values()]
+                    + [pa.array(n), pa.array(loss), batch.column(3).slice(at, to - at)],
+                    ["id", "lang", *columns, "n_chars", "spelling_loss", "text_hash"])
+    kind = docs.schema["id"].dataType.simpleString()
+    scored = docs.mapInArrow(
         scores, f"id {kind}, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                "n_repeat_words long, n_chars long, log_perplexity double"), "scored-texts")
+                "n_repeat_words long, n_chars long, spelling_loss double, text_hash long")
+    scored = stored(scored.join(word_losses(docs, "text_hash", "text"), "text_hash", "left").withColumn(
+        "log_perplexity", F.coalesce(F.col("word_loss") / F.greatest(F.col("word_chars") + F.col("n_words"), F.lit(1)), F.lit(0.0)))
+        .drop("text_hash", "word_loss"), "scored-texts")
     scored = scored.withColumn("base_failed", (F.col("n_words") < least_words)
                                | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))
-    bands = (scored.where("not base_failed").groupBy(F.col("lang").alias("l"))
-             .agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("q")))
-    spread = F.sqrt(F.pow((F.col("q")[2] - F.col("q")[0]) / 1.35, 2) + 1 / F.greatest("n_chars", F.lit(1)))
-    inside = F.abs(F.col("log_perplexity") - F.col("q")[1]) <= band_width * spread
+    quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75], 10_000).alias(q)
+                 for c, q in (("spelling_loss", "q"), ("log_perplexity", "w"))]
+    bands = scored.where("not base_failed").groupBy(F.col("lang").alias("l")).agg(*quartiles)
+    chance = 1 / F.greatest("n_chars", F.lit(1))
+    spread = F.sqrt(F.pow((F.col("q")[2] - F.col("q")[0]) / 1.35, 2) + chance)
+    above = F.sqrt(F.pow((F.col("w")[2] - F.col("w")[1]) / 0.675, 2) + WORD_VARIANCE * chance)
+    inside = ((F.abs(F.col("spelling_loss") - F.col("q")[1]) <= band_width * spread)
+              & (F.col("log_perplexity") - F.col("w")[1] <= band_width * above))
     return (scored.join(F.broadcast(bands), F.col("lang").eqNullSafe(F.col("l")), "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
             .select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines",

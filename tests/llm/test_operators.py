@@ -27,6 +27,7 @@ from farebox.llm import (
     resharding,
     token_files,
     urls,
+    word_model,
 )
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -141,6 +142,43 @@ def test_rules_count_as_defined(docs, nothing):
     assert perplexity.apply_rules(nothing).count() == 0
 
 
+def test_words_in_no_order_are_harder(spark):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=rng.randint(3, 8))) for _ in range(300)]
+    follows = {w: rng.sample(vocabulary, 3) for w in vocabulary}
+
+    def prose():
+        words = [rng.choice(vocabulary)]
+        while len(words) < 120:
+            words.append(rng.choice(follows[words[-1]]))
+        return words
+    texts = [prose() for _ in range(300)]
+    shuffled = [rng.sample(t, len(t)) for t in texts[:5]]  # made-up junk of real words
+    rows = [(i, " ".join(t), "en") for i, t in enumerate(texts + shuffled)]
+    got = {r.doc_id: r for r in perplexity.apply_rules(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)).collect()}
+    assert all(got[i].kept for i in range(300))
+    assert not any(got[i].kept for i in range(300, 305))
+
+
+def test_counts_of_all_ranges_equal_brute_force(spark):
+    texts = ["a b a b c", "b a b d", "a b", "語語 a b", "a b", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string").repartition(3)
+    split = [t.replace("語語", "語 語").split() for t in texts]
+    n = sum(map(len, split))
+    single, pairs = Counter(w for t in split for w in t), [Counter(zip([None, *t], t, strict=False)) for t in split]
+    single[None] = len(texts)
+    got = {r.key: r.word_loss for r in word_model.word_losses(docs, "key", "text").collect()}
+    assert got.pop(5, 0) == 0 and sorted(got) == [0, 1, 2, 3, 4]
+    for i, own in enumerate(pairs[:5]):
+        before, loss = Counter(v for v, _ in own.elements()), 0
+        for (v, w), times in own.items():
+            prior = np.exp(-round(-2 * np.log(single[v] * single[w] / n ** 2)) / 2)
+            loss -= times * np.log(sum(p[v, w] for p in pairs) - times + 0.1 * n * prior)
+        loss += sum(times * np.log(1.1 * single[v] - times) for v, times in before.items())
+        assert got[i] == pytest.approx(loss, abs=1e-3)
+
+
 def test_gram_probabilities_add_up():
     rng = np.random.default_rng(1)
     grams, counts = np.unique(rng.integers(0, 1 << 24, 5000).astype(np.uint32) & np.uint32(0x0F3CF3), return_counts=True)
