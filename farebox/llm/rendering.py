@@ -19,17 +19,23 @@ from pyspark.sql.types import StringType
 from farebox.llm.words import text_column
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head script style template noscript title iframe object svg math select datalist audio video canvas".split())
+HIDDEN = set("head script style template noscript title iframe object svg datalist audio video canvas "
+             "annotation annotation-xml mjx-assistive-mml".split())
+# All that can stand in a head; anything else ends it.
+IN_HEAD = set("base basefont bgsound link meta title style script noscript noframes template".split())
+# Here "/>" closes an element, as it does not in HTML, which begins again inside the second set.
+FOREIGN, HTML_AGAIN = {"svg", "math"}, {"mi", "mo", "mn", "ms", "mtext", "annotation-xml", "foreignobject", "desc", "title"}
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
-             "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section "
+             "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p pre section "
              "summary table tbody tfoot thead tr ul".split())
 SPACED = set("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 # An opening tag closes these elements if one is open inside the nearest of the scope elements.
-_CLOSES_P = BLOCKS - set("body caption dd dt html legend li summary tbody tfoot thead tr".split())
+_CLOSES_P = BLOCKS - set("body caption dd dt html legend li optgroup option summary tbody tfoot thead tr".split())
 IMPLIED = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "tr": ({"tr", "td", "th", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
            "th": ({"td", "th"}, {"tr", "table"}), "tbody": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}),
            "tfoot": ({"thead", "tbody", "tr", "caption"}, {"table"}), "thead": ({"caption"}, {"table"}),
+           "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select"}),
            "body": ({"head"}, {"html"})}
 IMPLIED |= {tag: ({"p"}, {"td", "th", "table", "button", "object"}) for tag in _CLOSES_P}
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -93,6 +99,8 @@ class Renderer(HTMLParser):
         self.open = [Element("", False)]
 
     def handle_starttag(self, tag, attrs):
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close_to(len(self.open) - 1)
         closes, scope = IMPLIED.get(tag, (None, None))
         if closes:
             for depth in range(len(self.open) - 1, 0, -1):
@@ -106,13 +114,18 @@ class Renderer(HTMLParser):
         if tag in VOID:
             return
         known = dict(attrs)
-        hidden = (top.hidden or tag in HIDDEN or "hidden" in known or known.get("aria-hidden") == "true"
+        # KaTeX writes a formula twice; its style sheet hides the first one.
+        hidden = (top.hidden or tag in HIDDEN or "hidden" in known or known.get("class") == "katex-mathml"
                   or bool(_UNSEEN.search(known.get("style") or "")))
         start = known.get("start") or "1"
         self.open.append(Element(tag, hidden, int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if tag not in VOID:
+            around = next((e.tag for e in reversed(self.open[:-1]) if e.tag in FOREIGN or e.tag in HTML_AGAIN), None)
+            if tag in FOREIGN or around in FOREIGN:
+                self.close_to(len(self.open) - 1)
 
     def handle_endtag(self, tag):
         for depth in range(len(self.open) - 1, 0, -1):
@@ -123,6 +136,8 @@ class Renderer(HTMLParser):
                 return  # a stray end tag doesn't reach out of its cell
 
     def handle_data(self, data):
+        if self.open[-1].tag == "head" and data.strip():
+            self.close_to(len(self.open) - 1)
         top = self.open[-1]
         if not top.hidden:
             if any(e.tag == "pre" for e in self.open[-3:]):

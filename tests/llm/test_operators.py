@@ -222,6 +222,22 @@ def test_pages_render_as_seen(spark):
     assert [tuple(r) for r in rendering.render_pages(pages).orderBy("page_id").collect()] == [(1, "a"), (2, "")]
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<head><title>t</title><p>Text", "Text"),
+    ("<html><head><meta charset=utf-8>\n loose <b>text</b>", "loose text"),
+    ("<head><style>a</style></head><body>b", "b"),
+    ("<body>a <svg width=1 /> b<p>c", "a b\n\nc"),
+    ("a <svg><path/><text>no</text></svg>b", "a b"),
+    ("<p>so <math><mi>x</mi><mspace/><mo>=</mo><mn>1</mn></math> holds", "so x=1 holds"),
+    ("<select><option>one<option>two</select>", "one\ntwo"),
+    ("<span aria-hidden='true'>seen</span>", "seen"),
+    ("<span class=katex><span class=katex-mathml><math><semantics><mi>y</mi><annotation>y</annotation></semantics></math>"
+     "</span><span class=katex-html aria-hidden=true>y</span></span>", "y"),
+])
+def test_visible_text_is_kept(page, text):
+    assert rendering.render(page) == text
+
+
 def test_addresses_are_judged(spark):
     addresses = ["https://WWW.a.net/x", "http://b.example.net/en/1", "http://example.net/fr/1", "http://q.com/Bad/?utm_source=z",
                  "http://q.com/good", None, "no address", "http://notnet/x", "http://example.com/de"]
