@@ -44,13 +44,23 @@ DIGIT_WORDS = {  # English, German, French and Spanish
 }
 _DIGIT = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + ")"
 _DOT = "(?:dot|punkt|punto|point)"
+# "point" is an English word too, so it stands for a dot only before these ends of addresses.
+_ENDS = "(?:com|org|net|info|example|fr|ch|lu|ca|eu|de|es)"
 _DISGUISES = re.compile(
     rf"""(?P<at>\s{{0,9}}[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*
-           |(?<=[a-z0-9_%+-])\s+at\s+(?=[a-z0-9-]+(?:\s+{_DOT}\s+|\s*[\[({{<]\s*{_DOT})))
+           |(?<=[a-z0-9_%+-])\s+at\s+(?=[a-z0-9-]+(?:\s+(?:dot|punkt|punto)\s+
+               |\s+point\s+(?:[a-z0-9-]+\s+point\s+){{0,5}}{_ENDS}\b|\s*[\[({{<]\s*{_DOT})))
        |(?P<dot>\s{{0,9}}[\[({{<]\s*(?:{_DOT}|\.)\s*[\])}}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))
+       |(?P<host_dot>(?<=[a-z0-9])\s+(?:(?:punkt|punto)(?=\s+[a-z0-9])
+                     |point(?=\s+(?:[a-z0-9-]+\s+point\s+){{0,5}}{_ENDS}\b)))
        |(?P<digits>\b(?:plus\s+)?{_DIGIT}(?:[\s,-]+(?:{_DIGIT}|{_DOT}|[0-9]+)\b){{3,}})
        |(?P<nothing>[​-‍⁠﻿­]+)""", re.I | re.X)
 _BRACKETED = re.compile(rf"[\[({{<]\s*(?:at|@|\.|{_DOT})\s*[\])}}>]", re.I)
+_SPELLED = re.compile(rf"\s{_DOT}\s|\b{_DIGIT}[\s,-]+(?:{_DIGIT}|{_DOT}|[0-9])", re.I)
+_HOST = re.compile(r"[a-z0-9-]+", re.I)
+_SPACE = re.compile(r"\s*")
+# Letters that patterns take for i and s when case doesn't count.
+_PLAIN_CASE = str.maketrans("İıſ", "iis")
 _UNSEEN = re.compile("[\u200b-\u200d\u2060\ufeff\xad]")
 _PARTS = re.compile(rf"(?P<plus>plus)|(?P<digit>{_DIGIT})|(?P<dot>{_DOT})|(?P<number>[0-9]+)", re.I)
 
@@ -99,11 +109,20 @@ def plain_spans(text: str) -> list[Span]:
 
 def _rewritten(text: str) -> Iterator[tuple[str, int, int]]:
     """Parts (new text, source start, source end) that stand for something else in ``text``."""
+    free, host = 0, -1  # end of the last part, and where a host name goes on after an at or dot
     for m in _DISGUISES.finditer(text):
+        if m.start() < free:
+            continue
+        if m.lastgroup == "host_dot":
+            if host >= 0 and _HOST.fullmatch(text, host, m.start()):
+                free = host = _SPACE.match(text, m.end()).end()
+                yield ".", m.start(), free
+            continue
+        free, host = m.end(), m.end() if m.lastgroup in ("at", "dot") else -1
         if m.lastgroup == "digits":
             for p in _PARTS.finditer(text, m.start(), m.end()):
                 new = {"plus": "+", "dot": ".", "number": p[0]}.get(p.lastgroup)
-                yield new or str(DIGIT_WORDS[p[0].lower()]), p.start(), p.end()
+                yield new or str(DIGIT_WORDS[p[0].translate(_PLAIN_CASE).lower()]), p.start(), p.end()
         else:
             yield {"at": "@", "dot": ".", "nothing": ""}[m.lastgroup], m.start(), m.end()
 
@@ -114,8 +133,7 @@ def _worth_rewriting(text: str) -> bool:
         return True
     if not text.isascii() and _UNSEEN.search(text):
         return True
-    words = text.lower().replace("-", " ").replace(",", " ").split()
-    return "dot" in words or sum(map(DIGIT_WORDS.__contains__, words)) >= 2
+    return bool(_SPELLED.search(text))
 
 
 def rewrite(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:

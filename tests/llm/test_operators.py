@@ -314,5 +314,21 @@ def test_identifiers_and_disguises(docs, nothing):
         ("phone", "plus one two one two five five five one two three four")]
     assert found("jо@exаmple.org") == [("email", "jо@exаmple.org")]
     assert found("look at example.org, at one or two") == []
+    for disguised in ("max at firma punkt de", "eva at mail punto firma punto es", "luc at exemple point fr"):
+        assert found(f"an {disguised}, bitte") == [("email", disguised)]
+    assert found("(four 111 1111 1111 1111)") == [("card", "four 111 1111 1111 1111")]
+    assert found("FİVE one two three") == found("look at this point in time, der punkt ist, at one point we") == []
     assert personal_data.find_identifiers(docs).where("size(spans) > 0").count() == 0
     assert personal_data.find_identifiers(nothing).count() == 0
+
+
+def test_cheap_test_never_changes_the_spans(monkeypatch):
+    rng = random.Random(7)
+    parts = ["max", "firma", "de", "at", "dot", "punkt", "punto", "point", "fr", "four", "(one", "plus", "zwei", "111", "1111",
+             "[at]", "(dot", ")", "[", ",", "-", "@", ".", "10", "4111 1111 1111", "\u200b"]
+    texts = ["".join(p + rng.choice([" ", " ", " ", "", "\n"]) for p in rng.choices(parts, k=rng.randint(3, 14)))
+             for _ in range(40_000)]
+    quick = [personal_data.disguised_spans(t, []) for t in texts]
+    monkeypatch.setattr(personal_data, "_worth_rewriting", lambda text: True)
+    assert sum(map(bool, quick)) > 100
+    assert [t for t, q in zip(texts, quick, strict=True) if q != personal_data.disguised_spans(t, [])] == []
