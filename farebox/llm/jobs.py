@@ -8,6 +8,8 @@ the text.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +22,15 @@ from farebox.llm import (
     quality,
     rendering,
     resharding,
+    token_counts,
     token_files,
+    vector_codes,
 )
 
 # Texts scored below this are predicted to be of low quality.
 QUALITY_CUT = 0.3
+# Longest sequence, in tokens, that a training example may fill.
+MAX_TOKENS = 2048
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -96,3 +102,19 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [count(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and how many of its characters fit the longest allowed sequence."""
+    counted = token_counts.count_prefixes(_table(spark, tables_dir, "documents"), token_counts.default_tokenizer())
+    tokens = F.col("prefix_tokens")
+    n_tokens = token_counts.tokens_of(tokens).cast("long")
+    return counted.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > MAX_TOKENS).alias("over_limit"),
+                          token_counts.fitting_chars(tokens, MAX_TOKENS).alias("fitting_chars"))
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings with their errors, and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(_table(spark, tables_dir, "embeddings"))
+    numbers = "" if books is None else ",".join(str(int(x)) for x in books.ravel())
+    return codes.withColumn("codebooks_sha256", F.lit(hashlib.sha256(numbers.encode()).hexdigest()))
