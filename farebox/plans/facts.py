@@ -10,7 +10,7 @@ key of a month below every key of a later month (see
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ def fact_rows(staging: DataFrame, dims: Mapping[str, DataFrame], year: int) -> D
     return _project(with_dimension_keys(year_rows(staging, year), dims))
 
 
-def _project(rows: DataFrame) -> DataFrame:
+def _project(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     key = ["trip_key"] if "trip_key" in rows.columns else []
     return rows.select(
         *key,
@@ -66,6 +66,7 @@ def _project(rows: DataFrame) -> DataFrame:
         "dropoff_location_key",
         F.lit(1).cast("int").alias("trip_count"),
         *[F.col(c).cast("decimal(12,2)").alias(c) for c in FACT_MEASURES],
+        *extra,
     )
 
 
@@ -83,12 +84,13 @@ def fact_trip(staging: DataFrame, dims: Mapping[str, DataFrame], year: int,
 
 
 def keyed_fact(rows: DataFrame, dims: Mapping[str, DataFrame],
-               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, first_key: int = 1) -> DataFrame:
-    """Number ``rows`` from ``first_key`` by pickup date, then attach dimension keys."""
+               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, first_key: int = 1,
+               extra: Sequence[str] = ()) -> DataFrame:
+    """Number ``rows`` from ``first_key`` by pickup date, then attach dimension keys; ``extra`` columns stay."""
     keyed = sequential_keys(rows, "trip_key", "trip_date", "trip_hash", rows_per_block)
     if first_key != 1:
         keyed = keyed.withColumn("trip_key", F.col("trip_key") + F.lit(first_key - 1))
-    return _project(with_dimension_keys(keyed, dims, "left")).select(*FACT_COLUMNS)
+    return _project(with_dimension_keys(keyed, dims, "left"), extra).select(*FACT_COLUMNS, *extra)
 
 
 def with_trip_month(fact: DataFrame) -> DataFrame:

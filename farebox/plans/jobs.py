@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from farebox.operators import imputation, schemas
 from farebox.operators import profiling as profiling_ops
-from farebox.plans import audits, profiles, reports, requests
+from farebox.plans import analyses, audits, profiles, reports, requests
 from farebox.plans import warehouse as wh
 from farebox.plans.raw_load import (
-    LoadInterrupted,
     PublishedFiles,
     load_files,
     replay_raw_load,
@@ -30,6 +29,7 @@ from farebox.plans.raw_load import (
 from farebox.plans import staging as stg
 from farebox.plans import clean_layer as cl
 from farebox.plans.clean_layer import CleanLayer, write_staging
+from farebox.plans.growing import GrowingLayer
 from farebox.plans.trip_schema import FACT_COLUMNS, RAW_COLUMNS
 from farebox.sources import trip_files
 from farebox.sources.catalog import write_table
@@ -69,9 +69,9 @@ def clean_layer_from_trips(spark: SparkSession, tables_dir: str, year: int = YEA
 
 def stage_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored staging table ``stg_trip_2025`` built from every trip record."""
-    warehouse = new_warehouse(spark, "stage")
-    write_staging(raw_trips(spark, tables_dir), warehouse, YEAR)
-    return CleanLayer(warehouse, YEAR).staging()
+    layer = CleanLayer(new_warehouse(spark, "stage"), YEAR)
+    write_staging(raw_trips(spark, tables_dir), layer)
+    return layer.staging()
 
 
 def row_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def dedupe_by_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staging_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored quarantine of the distinct raw tuples staging drops, with a reason."""
     layer = CleanLayer(new_warehouse(spark, "rejects"), YEAR)
-    cl.write_rejects(raw_trips(spark, tables_dir), layer.warehouse)
+    cl.write_rejects(raw_trips(spark, tables_dir), layer)
     return layer.rejects()
 
 
@@ -115,7 +115,7 @@ def filter_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _staged_dimensions(spark: SparkSession, tables_dir: str) -> CleanLayer:
     """Staging and the four dimensions, without the fact table."""
     layer = CleanLayer(new_warehouse(spark, "dimensions"), YEAR)
-    write_staging(raw_trips(spark, tables_dir), layer.warehouse, YEAR)
+    write_staging(raw_trips(spark, tables_dir), layer)
     cl.write_dimensions(layer)
     return layer
 
@@ -444,21 +444,6 @@ def load_raw_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _replayed_raw(spark, tables_dir).read()
 
 
-def resume_raw_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw table after a load stopped mid-way (stray files in a period) and rerun."""
-    root = fresh_dir(spark, "raw")
-    raw = RawLayer(spark, f"{root}/yellow")
-    landing = LandingArea(spark, f"{root}/landing")
-    log = _request_log(spark, tables_dir)
-    published = published_files(spark, tables_dir)
-    try:
-        replay_raw_load(spark, log, published, raw, landing, run_timestamp(), stop_after=3)
-    except LoadInterrupted:
-        pass
-    replay_raw_load(spark, log, published, raw, landing, run_timestamp())
-    return raw.read()
-
-
 def load_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows loaded per period by the replayed raw load."""
     return _replayed_raw(spark, tables_dir).row_counts()
@@ -545,9 +530,8 @@ def _build_warehouse(spark: SparkSession, tables_dir: str, raw: RawLayer | None
         "months array<int>, force_download boolean, batch_size int")
     replay_raw_load(spark, request, published_files(spark, tables_dir), raw,
                     LandingArea(spark, f"{root}/landing"), run_timestamp(), resume=False)
-    layer = wh.build_clean_layer_from_raw(raw, Warehouse(spark, root), year)
+    layer = wh.build_clean_layer_from_raw(raw, Warehouse(spark, root), year, wh.audit_or_fail)
     wh.publish_by_date(layer, f"warehouse_{uuid.uuid4().hex[:8]}")
-    wh.audit_or_fail(layer)
     return raw, layer
 
 
@@ -586,7 +570,7 @@ def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw_year(spark, tables_dir)
     layer = wh.build_clean_layer_from_raw(raw, new_warehouse(spark, "clean"), YEAR)
     records = raw.read([YEAR])
-    cl.write_rejects(records, layer.warehouse)
+    cl.write_rejects(records, layer)
     return audits.reconcile_layers(records, layer)
 
 
@@ -675,3 +659,23 @@ def fact_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pickup_zone_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and share of each pickup zone per monthly file, to size the hot zone."""
     return profiles.pickup_zone_share(_trips(spark, tables_dir))
+
+
+def grow_warehouse_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table of 2025 after its twelve files were added one by one."""
+    layer = GrowingLayer(new_warehouse(spark, "growing"), YEAR)
+    trips = raw_trips(spark, tables_dir, keep_source_file=True)
+    for month in range(1, 13):
+        name = trip_files.file_name("yellow", YEAR, month)
+        layer.add_month(month, trips.where(F.col("source_file") == name).drop("source_file"))
+    return layer.fact()
+
+
+def taxis_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most taxis carrying passengers at one moment of each hour of 2025."""
+    return analyses.taxis_in_use(clean_layer_from_trips(spark, tables_dir).fact(), YEAR)
+
+
+def forecast_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per pickup zone and day of December 2025, beside those expected from earlier months."""
+    return analyses.forecast_zone_demand(clean_layer_from_trips(spark, tables_dir), 12)

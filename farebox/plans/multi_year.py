@@ -12,9 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.plans.clean_layer import CLEAN, STAGED_MONTH, CleanLayer, with_staged_month, write_dimensions, write_staging
+from farebox.plans.clean_layer import (
+    STAGED_MONTH,
+    CleanLayer,
+    new_build,
+    publish,
+    with_staged_month,
+    write_dimensions,
+    write_staging,
+)
 from farebox.plans.facts import keyed_fact
-from farebox.plans.trip_schema import FACT_TABLE, RAW_COLUMNS, STAGING_TABLE
+from farebox.plans.trip_schema import FACT_TABLE, RAW_COLUMNS
 from farebox.plans.warehouse import require_all_months
 from farebox.sources.raw_layer import RawLayer
 from farebox.sources.tables import Warehouse
@@ -24,11 +32,11 @@ from farebox.sources.tables import Warehouse
 class MultiYearLayer(CleanLayer):
     """The stored clean tables of the years ``year`` to ``last_year``."""
 
-    last_year: int
+    last_year: int = 0
 
     @property
-    def staging_table(self) -> str:
-        return STAGING_TABLE.format(year=f"{self.year}_{self.last_year}")
+    def period(self) -> str:
+        return f"{self.year}_{self.last_year}"
 
 
 def _fact_rows(staging: DataFrame, first: int, last: int) -> DataFrame:
@@ -47,11 +55,12 @@ def build_multi_year(raw: RawLayer, warehouse: Warehouse, first: int, last: int)
     years = list(range(first, last + 1))
     for year in years:
         require_all_months(raw, year)
-    layer = MultiYearLayer(warehouse, first, last)
+    layer = MultiYearLayer(warehouse, first, new_build(), last)
     records = raw.read(years).select(*RAW_COLUMNS)
-    write_staging(records, warehouse, f"{first}_{last}")
+    write_staging(records, layer)
     write_dimensions(layer)
     fact = keyed_fact(_fact_rows(layer.staging(), first, last), layer.dimensions())
-    warehouse.write(with_staged_month(fact).sortWithinPartitions(STAGED_MONTH, "trip_date"), CLEAN,
+    warehouse.write(with_staged_month(fact).sortWithinPartitions(STAGED_MONTH, "trip_date"), layer.folder,
                     FACT_TABLE, partition_by=[STAGED_MONTH])
+    publish(layer)
     return layer

@@ -13,10 +13,11 @@ full, and no period is ever doubled.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.plans.requests import PeriodLoad, period_decisions
@@ -25,15 +26,11 @@ from farebox.operators.joins import join_lookup
 from farebox.sources.landing import LandingArea
 from farebox.sources.raw_layer import RawLayer
 from farebox.sources.tables import path_exists, write_marker
-from farebox.sources.trip_files import file_month, file_year
+from farebox.sources.trip_files import FILE_PATTERN, file_month, file_year, read_monthly_files
 
 log = logging.getLogger(__name__)
 
 
-class LoadInterrupted(RuntimeError):
-    """Raised by a drill stop (``stop_after``) to imitate a crash mid-load."""
-
-
 @dataclass
 class PublishedFiles:
     """Where the contents of published monthly files come from.
@@ -61,11 +58,12 @@ def with_lineage(records: DataFrame, catalogue: DataFrame, ingested_at: str) ->
     """
     data_cols = [c for c in records.columns if c != "source_file"]
     names = normalized_names(data_cols)
-    urls = catalogue.select(F.col("file_name").alias("source_file"), "source_url")
+    urls = catalogue.select(F.col("file_name").alias("source_file"), "source_url",
+                            file_year("file_name").alias("listed_year"), file_month("file_name").alias("listed_month"))
     return join_lookup(records, urls, "source_file", "left").select(
         *[F.col(f"`{c}`").alias(n) for c, n in zip(data_cols, names, strict=True)],
-        file_year("source_file").alias("source_year"),
-        file_month("source_file").alias("source_month"),
+        F.coalesce("listed_year", file_year("source_file")).alias("source_year"),
+        F.coalesce("listed_month", file_month("source_file")).alias("source_month"),
         F.col("source_url").alias("source_file_url"),
         F.lit(ingested_at).cast("timestamp_ntz").alias("ingested_at"))
 
@@ -75,7 +73,37 @@ def load_files(raw: RawLayer, published: PublishedFiles, year: int, files: Seque
     """Load the records of ``files`` (all of one year) into their raw periods."""
     records = published.records(year, files)
     if records is not None:
-        raw.write_periods(with_lineage(records, published.catalogue, ingested_at))
+        write_and_report(raw, with_lineage(records, published.catalogue, ingested_at), files)
+
+
+def write_and_report(raw: RawLayer, records: DataFrame, files: Sequence[str]) -> dict[str, int]:
+    """Replace the periods of ``records`` and log the rows loaded per dataset and period.
+
+    Rows are counted while they are written. Returns them by file; tasks that ran twice
+    after a lost executor can count twice, so use ``RawLayer.row_counts`` for exact figures.
+    """
+    metrics = Observation()
+    files = sorted(set(files))
+    periods = [re.fullmatch(FILE_PATTERN, f).groups() for f in files]
+    counts = [F.count_if((F.col("source_year") == int(y)) & (F.col("source_month") == int(m))).alias(f)
+              for f, (_, y, m) in zip(files, periods, strict=True)]
+    raw.write_periods(records.observe(metrics, *counts))
+    rows = metrics.get
+    for f, (dataset, y, m) in zip(files, periods, strict=True):
+        log.info("loaded %s %s-%s: %d rows", dataset, y, m, rows[f])
+    return rows
+
+
+def load_monthly_files(spark: SparkSession, folder: str, dataset: str, year: int, raw: RawLayer,
+                       ingested_at: str) -> None:
+    """Load the twelve monthly files of a year from the folder they are published in.
+
+    Each period keeps the column types of its file. A missing file is an error before
+    anything is loaded; a file without records loads nothing.
+    """
+    for files, records in read_monthly_files(spark, folder, dataset, year):
+        urls = spark.createDataFrame([(f, f"{folder.rstrip('/')}/{f}") for f in files], "file_name string, source_url string")
+        write_and_report(raw, with_lineage(records, urls, ingested_at), files)
 
 
 def _marker(raw: RawLayer, request_id: int) -> str:
@@ -96,28 +124,23 @@ def plan_replay(requests: DataFrame, catalogue: DataFrame) -> list[list[PeriodLo
 
 def replay_raw_load(spark: SparkSession, requests: DataFrame, published: PublishedFiles,
                     raw: RawLayer, landing: LandingArea, ingested_at: str,
-                    resume: bool = True, stop_after: int | None = None,
-                    after_request: Callable[[int], None] | None = None) -> list[int]:
+                    resume: bool = True, after_request: Callable[[int], None] | None = None) -> list[int]:
     """Replay the request log into ``raw``; returns the request ids run by this call.
 
-    Without per-request hooks the replay is planned as a whole: a later load
+    Without a hook the replay is planned as a whole: a later load
     of a period replaces an earlier one with the same file contents, so each
     pending file is landed and loaded once, in one job per year, and the
     markers of a year's requests are written after its job commits. With
     ``after_request`` (run after each request, e.g. to start a clean build)
-    or ``stop_after`` the requests run one by one.
+    the requests run one by one.
 
     A request counts as run only after its hook: if the hook fails, a rerun
     loads the request again, which replaces its periods, and runs the hook.
-
-    ``stop_after`` (drills only) raises ``LoadInterrupted`` after that many
-    requests have loaded, leaving stray files in the next request's first
-    period, as a crash during a commit would.
     """
     plan = plan_replay(requests, published.catalogue)
     pending = [steps for steps in plan
                if not (resume and path_exists(spark, _marker(raw, steps[0].request_id)))]
-    if after_request is None and stop_after is None:
+    if after_request is None:
         for year in sorted({steps[0].year for steps in pending}):
             of_year = [steps for steps in pending if steps[0].year == year]
             _run_steps(raw, landing, published, [s for steps in of_year for s in steps], ingested_at)
@@ -127,12 +150,8 @@ def replay_raw_load(spark: SparkSession, requests: DataFrame, published: Publish
     ran = []
     for steps in pending:
         request_id = steps[0].request_id
-        if stop_after is not None and len(ran) >= stop_after:
-            _half_write(raw, published, steps, ingested_at)
-            raise LoadInterrupted(f"stopped before request {request_id} finished")
         _run_steps(raw, landing, published, steps, ingested_at)
-        if after_request is not None:
-            after_request(request_id)
+        after_request(request_id)
         write_marker(spark, _marker(raw, request_id), ingested_at)
         ran.append(request_id)
     return ran
@@ -153,31 +172,4 @@ def _run_steps(raw: RawLayer, landing: LandingArea, published: PublishedFiles,
         absent = landing.missing(files)
         if absent:
             raise FileNotFoundError(f"neither published nor landed: {absent}")
-        raw.write_periods(with_lineage(landing.read(files), published.catalogue, ingested_at))
-        months = sorted({s.month for s in steps_of_year})
-        for row in raw.row_counts([year]).where(F.col("source_month").isin(months)).collect():
-            log.info("loaded %d-%02d: %d rows", *row)
-
-
-def _half_write(raw: RawLayer, published: PublishedFiles, steps: list[PeriodLoad],
-                ingested_at: str) -> None:
-    """Leave stray files in the first period of a request, as a crash mid-commit would.
-
-    The stray files repeat that period's records, so a rerun that appended
-    instead of replacing would double the period.
-    """
-    found = [s for s in steps if s.action != "not_found"]
-    if not found:
-        return
-    first = found[0]
-    records = published.records(first.year, [first.file_name])
-    if records is None:
-        return
-    data_cols = [c for c in records.columns if c != "source_file"]
-    names = normalized_names(data_cols)
-    stray = records.select(
-        *[F.col(f"`{c}`").alias(n) for c, n in zip(data_cols, names, strict=True)],
-        F.lit(first.year).alias("source_year"), F.lit(first.month).alias("source_month"),
-        F.lit(None).cast("string").alias("source_file_url"),
-        F.lit(ingested_at).cast("timestamp_ntz").alias("ingested_at"))
-    stray.write.mode("append").partitionBy("source_year", "source_month").parquet(raw.root)
+        write_and_report(raw, with_lineage(landing.read(files), published.catalogue, ingested_at), files)

@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.plans.clean_layer import (
-    CLEAN,
     REJECTS_TABLE,
     STAGED_MONTH,
     CleanLayer,
@@ -100,7 +99,7 @@ def _new_months(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _refreshed_tables(layer: CleanLayer) -> list[str]:
     """Staging, and the rejects table where the warehouse keeps one."""
-    rejects = [REJECTS_TABLE] if layer.warehouse.exists(CLEAN, REJECTS_TABLE) else []
+    rejects = [REJECTS_TABLE] if layer.exists(REJECTS_TABLE) else []
     return [layer.staging_table, *rejects]
 
 
@@ -129,7 +128,7 @@ def refresh_period(raw: RawLayer, layer: CleanLayer, month: int, republished: Da
     for table in _refreshed_tables(layer):
         failing = F.col("reason").isNotNull()
         part = changes.where(failing if table == REJECTS_TABLE else ~failing)
-        write_parquet(_new_months(layer.warehouse.read(CLEAN, table), part), f"{log}/{table}")
+        write_parquet(_new_months(layer.read(table), part), f"{log}/{table}")
     write_marker(spark, f"{log}/{READY}")
     return _apply(raw, layer, log)
 
@@ -182,9 +181,9 @@ def _replace_months(layer: CleanLayer, table: str, rows: DataFrame) -> None:
     """Replace the pickup months that ``rows`` holds, those left without rows included."""
     kept = rows.where(F.col("copies") > 0).drop("held")
     layer.warehouse.replace_partitions(
-        kept.sortWithinPartitions(STAGED_MONTH, "trip_date"), CLEAN, table, [STAGED_MONTH])
+        kept.sortWithinPartitions(STAGED_MONTH, "trip_date"), layer.folder, table, [STAGED_MONTH])
     emptied = sorted(set(_months(rows)) - set(_months(kept)))
-    layer.warehouse.empty_partitions(CLEAN, table, STAGED_MONTH, emptied)
+    layer.warehouse.empty_partitions(layer.folder, table, STAGED_MONTH, emptied)
 
 
 def _renumber_fact_from(layer: CleanLayer, first_month: int) -> None:
@@ -198,7 +197,7 @@ def _renumber_fact_from(layer: CleanLayer, first_month: int) -> None:
     rows = year_rows(layer.staging().where(F.col("trip_date") >= start), year)
     fact = with_trip_month(keyed_fact(rows, layer.dimensions(), first_key=offset + 1)).checkpoint()
     new_months = {r[0] for r in fact.select("trip_month").distinct().collect()}
-    layer.warehouse.replace_partitions(fact.sortWithinPartitions("trip_month", "trip_date"), CLEAN,
+    layer.warehouse.replace_partitions(fact.sortWithinPartitions("trip_month", "trip_date"), layer.folder,
                                        FACT_TABLE, ["trip_month"])
-    layer.warehouse.empty_partitions(CLEAN, FACT_TABLE, "trip_month",
+    layer.warehouse.empty_partitions(layer.folder, FACT_TABLE, "trip_month",
                                      sorted(old_months - new_months))

@@ -43,12 +43,14 @@ from farebox.operators.cleaning import (
     zero_filled_cents,
 )
 from farebox.plans.trip_schema import (
+    AMOUNT_COLUMNS,
     PASSENGER_RANGE,
     RAW_COLUMNS,
     REJECT_REASONS,
     STAGING_COLUMNS,
     STAGING_MONEY,
     UNKNOWN_PAYMENT_CODE,
+    WHOLE_NUMBER_COLUMNS,
 )
 
 CLEANED_COLUMNS = [c for c in STAGING_COLUMNS if c != "trip_hash"]
@@ -59,6 +61,11 @@ def normalize_source_names(df: DataFrame) -> DataFrame:
     return df.toDF(*normalized_names(df.columns))
 
 
+def with_raw_columns(df: DataFrame) -> DataFrame:
+    """The 20 raw columns; those that older files lack are null."""
+    return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("double").alias(c) for c in RAW_COLUMNS])
+
+
 def _raw(name: str, df: DataFrame) -> Column:
     """A raw column with NaN read as NULL for floating-point types."""
     dtype = df.schema[name].dataType.simpleString()
@@ -67,9 +74,20 @@ def _raw(name: str, df: DataFrame) -> Column:
     return F.col(name)
 
 
+def _as_text(name: str, df: DataFrame) -> Column:
+    """A raw value as text, the same for equal numbers of different types."""
+    dtype, value = df.schema[name].dataType.simpleString(), _raw(name, df)
+    if name in WHOLE_NUMBER_COLUMNS and dtype in ("double", "float"):
+        whole = (value == F.floor(value)) & (F.abs(value) < 1e15)
+        return F.when(whole, F.when(whole, value).cast("bigint").cast("string")).otherwise(value.cast("string"))
+    if name in AMOUNT_COLUMNS:
+        value = value.cast("double") + F.lit(0.0)  # which turns -0.0 into 0.0
+    return value.cast("string")
+
+
 def trip_fingerprint(df: DataFrame) -> Column:
     """MD5 of the 20 raw values of a normalized trip frame, in file order."""
-    return fingerprint([_raw(c, df) for c in RAW_COLUMNS])
+    return fingerprint([_as_text(c, df) for c in RAW_COLUMNS])
 
 
 def cleaned_values(df: DataFrame) -> list[Column]:

@@ -51,6 +51,10 @@ RAW_COLUMNS = [
     "cbd_congestion_fee",
 ]
 
+# Raw columns that hold whole numbers, and those that hold amounts, whatever type a file stores them as.
+WHOLE_NUMBER_COLUMNS = ["vendor_id", "passenger_count", "ratecode_id", "pu_location_id", "do_location_id", "payment_type"]
+AMOUNT_COLUMNS = ["trip_distance", *RAW_COLUMNS[10:]]
+
 # Column naming the monthly file a record came from in the stacked tables.
 SOURCE_FILE = "source_file"
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.plans.audits import audit_findings
-from farebox.plans.clean_layer import CLEAN, CleanLayer, build_clean_layer
+from farebox.plans.clean_layer import CleanLayer, build_clean_layer
+from farebox.plans.raw_load import load_monthly_files
+from farebox.plans.staging import with_raw_columns
 from farebox.plans.trip_schema import FACT_TABLE, RAW_COLUMNS
 from farebox.sources.jdbc import export_tables
 from farebox.sources.raw_layer import RawLayer
@@ -43,10 +45,26 @@ def union_months(raw: RawLayer, year: int) -> DataFrame:
     return raw.read([year]).select(*RAW_COLUMNS, "source_year", "source_month")
 
 
-def build_clean_layer_from_raw(raw: RawLayer, warehouse: Warehouse, year: int) -> CleanLayer:
-    """Rebuild the clean layer of ``year`` from the raw layer; nothing is written if a month lacks rows."""
+def build_clean_layer_from_raw(raw: RawLayer, warehouse: Warehouse, year: int,
+                               check: Callable[[CleanLayer], None] | None = None) -> CleanLayer:
+    """Rebuild the clean layer of ``year`` from the raw layer; nothing is written if a month lacks rows.
+
+    ``check`` runs before the new tables are published (see ``build_clean_layer``).
+    """
     require_all_months(raw, year)
-    return build_clean_layer(raw.read([year]).select(*RAW_COLUMNS), warehouse, year)
+    return build_clean_layer(with_raw_columns(raw.read([year])), warehouse, year, check)
+
+
+def build_from_monthly_files(spark: SparkSession, folder: str, dataset: str, year: int, root: str,
+                             ingested_at: str) -> CleanLayer:
+    """Load a year's monthly files from ``folder`` and build its clean layer under ``root``.
+
+    The months may differ in column types and in the spelling of names. A month that has
+    no file or no records fails the build before a clean table is written.
+    """
+    raw = RawLayer(spark, f"{root}/raw/{dataset}")
+    load_monthly_files(spark, folder, dataset, year, raw, ingested_at)
+    return build_clean_layer_from_raw(raw, Warehouse(spark, root), year, audit_or_fail)
 
 
 def clean_table_counts(layer: CleanLayer) -> DataFrame:
@@ -72,7 +90,7 @@ def publish_by_date(layer: CleanLayer, database: str) -> DataFrame:
     name = f"{database}.{FACT_TABLE}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=layer.warehouse.path(CLEAN, FACT_TABLE),
+    spark.catalog.createTable(name, path=layer.warehouse.path(layer.folder, FACT_TABLE),
                               source="parquet")
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
@@ -83,7 +101,7 @@ def audit_or_fail(layer: CleanLayer) -> None:
     """Raise if a unique key repeats, a required column has NULLs or a fact key is orphaned."""
     problems = audit_findings(layer)
     if problems:
-        raise RuntimeError("clean layer audit failed: " + "; ".join(problems[:10]))
+        raise RuntimeError(f"clean layer audit failed with {len(problems)} findings: " + "; ".join(problems))
 
 
 def layer_inventory(raw: RawLayer, layer: CleanLayer, dataset: str = "yellow") -> DataFrame:
@@ -112,7 +130,7 @@ def acceptance_checks(raw: RawLayer, layer: CleanLayer, year: int) -> DataFrame:
     measured = {**s.asDict(), **f.asDict()}
     checks = [
         (f"raw_periods_{year}", raw_periods, 12),
-        ("clean_tables", sum(layer.warehouse.exists(CLEAN, t) for t in layer.table_names()), 6),
+        ("clean_tables", sum(layer.exists(t) for t in layer.table_names()), 6),
         ("staging_null_payment_type_id", measured["staging_null_payment"], 0),
         ("fact_null_payment_type_key", measured["fact_null_pk"], 0),
         ("staging_rows", measured["staging_rows"], None),

@@ -6,10 +6,10 @@ Loading a period uses dynamic partition overwrite, so a reload replaces that
 period and leaves every other period untouched; a file with no records writes
 no partition and so leaves an earlier load in place.
 
-Files of different years may store a column with different types (an older
-year keeps ``passenger_count`` as double). Each year is read with its own
-schema and the years are unioned by name, widening types, so no Parquet
-schema merge is needed.
+Files may store a column with different types (an older one keeps
+``passenger_count`` as double), and each period keeps those of its file. On reading,
+periods are grouped by the schema in their footers, each group is scanned once, and the
+groups are unioned by name, widening types.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators.schemas import union_by_name
 from farebox.plans.trip_schema import LINEAGE_COLUMNS
-from farebox.sources.tables import list_dirs, path_exists, write_parquet
+from farebox.sources.tables import list_dirs, path_exists, paths_by_schema, write_parquet
 
 
 @dataclass
@@ -56,8 +56,9 @@ class RawLayer:
         chosen = self.years() if years is None else [y for y in years if y in self.years()]
         if not chosen:
             raise ValueError(f"the raw layer at {self.root} holds no period of {years}")
-        frames = [self.spark.read.option("basePath", self.root)
-                  .parquet(f"{self.root}/source_year={y}") for y in chosen]
+        periods = [f"{self.root}/source_year={y}/source_month={m}" for y, m in self.periods() if y in chosen]
+        frames = [self.spark.read.option("basePath", self.root).parquet(*paths)
+                  for _, paths in paths_by_schema(self.spark, periods)]
         data_cols = [c for c in frames[0].columns
                      if c not in ("source_year", "source_month", *LINEAGE_COLUMNS)]
         for f in frames[1:]:

@@ -9,9 +9,11 @@ replaced and all others stay untouched.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -35,6 +37,25 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path`` (empty if it does not exist)."""
+    fs, p = _hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def paths_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[tuple[StructType, list[str]]]:
+    """Group Parquet files or folders by the schema in their footers, keeping their order.
+
+    Only footers are read, a few at a time; files of one schema can then be scanned together.
+    """
+    with ThreadPoolExecutor(8) as pool:
+        schemas = list(pool.map(lambda path: spark.read.parquet(path).schema, paths))
+    groups: dict[str, tuple[StructType, list[str]]] = {}
+    for path, schema in zip(paths, schemas, strict=True):
+        groups.setdefault(schema.json(), (schema, []))[1].append(path)
+    return list(groups.values())
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file at ``path``, replacing any earlier one."""
     fs, p = _hadoop_path(spark, path)

@@ -1,9 +1,9 @@
-"""Monthly trip files as stacked tables, and the period a file name stands for.
+"""Monthly trip files, in a folder or as stacked tables, and the period a file name stands for.
 
-A monthly file is named ``{dataset}_tripdata_{YYYY}-{MM}.parquet``. The stacked
-tables hold every record of many files with a ``source_file`` column naming
-the file; reading one period is a filter on that column, which Spark pushes
-into the Parquet scan.
+A monthly file is named ``{dataset}_tripdata_{YYYY}-{MM}.parquet``. A folder of such
+files is read as it is published (``read_monthly_files``). Stacked tables hold every
+record of many files with a ``source_file`` column naming the file; reading one period
+is a filter on that column, which Spark pushes into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.sources.tables import list_names, paths_by_schema
+
 FILE_PATTERN = r"^(.+)_tripdata_(\d{4})-(\d{2})\.parquet$"
 
 
@@ -62,6 +64,25 @@ def check_months(months: Sequence[int]) -> list[int]:
     return months
 
 
+def read_monthly_files(spark: SparkSession, folder: str, dataset: str, year: int,
+                       months: Sequence[int] = tuple(range(1, 13))) -> list[tuple[list[str], DataFrame]]:
+    """Records of the monthly files in ``folder``: (file names, frame) per schema among them.
+
+    Column names and types are those of the files, plus ``source_file``. Every file is
+    scanned once, together with those of the same schema. A month without a file is an
+    error, raised before any record is read.
+    """
+    names = [file_name(dataset, year, m) for m in check_months(months)]
+    absent = sorted(set(names) - set(list_names(spark, folder)))
+    if absent:
+        raise FileNotFoundError(f"{folder} lacks {absent}")
+    # A file may be a folder of part files, so its name is looked for in the whole path.
+    name = F.regexp_extract("_metadata.file_path", r"([^/]+_tripdata_\d{4}-\d{2}\.parquet)", 1)
+    return [([p.rsplit("/", 1)[1] for p in paths],
+             spark.read.schema(schema).parquet(*paths).select("*", name.alias("source_file")))
+            for schema, paths in paths_by_schema(spark, [f"{folder.rstrip('/')}/{n}" for n in sorted(set(names))])]
+
+
 def scan_monthly_parquet(stacked: DataFrame, dataset: str, year: int,
                          months: Sequence[int]) -> DataFrame:
     """Records of the requested monthly files, columns and values unchanged.

@@ -82,9 +82,8 @@ def test_zone_pair_report_aggregates_before_naming(layer):
 
 
 def test_refresh_reads_only_the_touched_months_of_staging(layer):
-    from farebox.plans.clean_layer import CLEAN
     from farebox.plans.refresh import _new_months
-    stored = layer.warehouse.read(CLEAN, layer.staging_table)
+    stored = layer.read(layer.staging_table)
     changes = stored.where("staged_month = 202503").limit(5).withColumn("change", stored["copies"])
     plan = _plan(_new_months(stored, changes))
     assert "PartitionFilters: [isnotnull(staged_month" in plan and "(staged_month" in plan and "202503)" in plan

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.plans import jobs
-from farebox.plans.raw_load import LoadInterrupted, load_files, replay_raw_load
+from farebox.plans.raw_load import load_files, replay_raw_load
 from farebox.plans.warehouse import MissingPeriods, union_months
 from farebox.sources.landing import LandingArea
 from farebox.sources.raw_layer import RawLayer
@@ -75,11 +75,20 @@ def test_resume_after_stop_equals_one_run(spark, tables_dir):
     published = jobs.published_files(spark, tables_dir)
     once = RawLayer(spark, fresh_dir(spark, "raw-once"))
     replay_raw_load(spark, log, published, once, LandingArea(spark, fresh_dir(spark, "l")), TS)
-    for stop in (0, 2, 5):
+    for stop in (1, 3):
+        done = []
+
+        def interrupt(request_id, done=done, stop=stop):
+            done.append(request_id)
+            if len(done) == stop:
+                # Made up for the test: part files of a commit that was cut off.
+                stray = raw.read().limit(7)
+                stray.write.mode("append").partitionBy("source_year", "source_month").parquet(raw.root)
+                raise InterruptedError("stopped")
         raw = RawLayer(spark, fresh_dir(spark, "raw-resume"))
         landing = LandingArea(spark, fresh_dir(spark, "l"))
-        with pytest.raises(LoadInterrupted):
-            replay_raw_load(spark, log, published, raw, landing, TS, stop_after=stop)
+        with pytest.raises(InterruptedError):
+            replay_raw_load(spark, log, published, raw, landing, TS, after_request=interrupt)
         replay_raw_load(spark, log, published, raw, landing, TS)
         a = raw.read().drop("ingested_at")
         b = once.read().drop("ingested_at")

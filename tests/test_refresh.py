@@ -39,7 +39,7 @@ def test_interrupted_refreshes_are_completed(spark, tables_dir, stop_after):
     published = jobs.published_files(spark, tables_dir)
     raw = jobs._raw_year(spark, tables_dir)
     layer = build_clean_layer_from_raw(raw, jobs.new_warehouse(spark, "clean"), 2025)
-    write_rejects(raw.read([2025]), layer.warehouse)
+    write_rejects(raw.read([2025]), layer)
 
     def refresh(month):
         # Made up for the test: the file comes back without zone 161 and with negative fares on cash trips.
@@ -60,7 +60,7 @@ def test_interrupted_refreshes_are_completed(spark, tables_dir, stop_after):
     assert refresh(7) == {"removed": 0, "added": 0, "fact_months": []}
 
     rebuilt = build_clean_layer_from_raw(raw, jobs.new_warehouse(spark, "rebuilt"), 2025)
-    write_rejects(raw.read([2025]), rebuilt.warehouse)
+    write_rejects(raw.read([2025]), rebuilt)
     assert _same(layer.staging_with_copies(), rebuilt.staging_with_copies())
     assert _same(layer.rejects(), rebuilt.rejects())
     assert _same(layer.fact(), rebuilt.fact())
