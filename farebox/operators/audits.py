@@ -47,12 +47,17 @@ def check_not_null(df: DataFrame, table: str, columns: Sequence[str]) -> DataFra
     ).withColumn("null_count", F.col("null_count").cast("long"))
 
 
-def check_foreign_key(fact: DataFrame, column: str, dimension: DataFrame, dim_table: str,
-                      dim_key: str | None = None) -> DataFrame:
-    """``column_name, dimension_table, orphan_count``: rows whose key is NULL or has no member."""
-    dim_key = dim_key or column
-    members = dimension.select(F.col(dim_key).alias(column)).distinct()
-    orphans = join_lookup(fact.select(column), members, column, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("long").alias("orphan_count")).select(
-        F.lit(column).alias("column_name"), F.lit(dim_table).alias("dimension_table"),
-        "orphan_count")
+def check_foreign_keys(fact: DataFrame, dimensions: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """``column_name, dimension_table, orphan_count``: rows whose key is NULL or has no member.
+
+    ``dimensions`` maps each key column of ``fact`` to its dimension's name and table,
+    which has the key under the same name. The fact table is read once for all of them.
+    """
+    found = fact.select(*dimensions)
+    for column, (_, members) in dimensions.items():
+        members = members.select(column).distinct().withColumn(f"__in_{column}", F.lit(True))
+        found = join_lookup(found, members, column, "left")
+    counts = found.agg(*[F.count_if(F.col(f"__in_{c}").isNull()).cast("long").alias(c) for c in dimensions])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(table).alias("dimension_table"), F.col(c).alias("orphan_count"))
+        for c, (table, _) in dimensions.items()])))

@@ -4,77 +4,86 @@ The upper median of a column is the value at 0-based index ``floor(n/2)`` of
 its ``n`` non-missing values sorted ascending, copies counted (NaN counts as
 missing). For 1, 2, 3, 4 it is 3.
 
-``upper_medians`` finds it exactly without sorting a column in one task:
-
-1. one partial aggregate per column gives ``n``, the missing count and a
-   narrow bracket ``[lo, hi]`` around the median from ``percentile_approx``;
-2. one more pass counts the values below ``lo`` and the count of each
-   distinct value inside the bracket (a tiny slice of the column);
-3. a running sum over the in-bracket counts picks the value at rank
-   ``floor(n/2)``. If the approximate bracket missed that rank, it is widened
-   and step 2 runs again, so the answer is always exact.
+``upper_medians`` finds it exactly without sorting a column. It keeps a range of values
+that holds the wanted rank and narrows it: approximate percentiles cut the range into
+slots around the rank, one partial aggregate counts the values of each slot, and the slot
+with the rank becomes the next range. It ends when a range holds a single value. A bad
+approximation only makes a slot larger and costs another pass. All columns are narrowed
+together, and only a few counts per column reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from farebox.functions.money import nan_to_null
 
-DEFAULT_ACCURACY = 100_000
+DEFAULT_ACCURACY = 10_000
+# Slots end this many times the accuracy's error away from the wanted rank.
+SLOT_STEPS = (1, 8, 64, 512)
 
 
-def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name, value`` (double, NaN as NULL) for every row and column."""
-    parts = []
-    for c in columns:
-        v = F.col(c).cast("double")
-        if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
-            v = nan_to_null(F.col(c))
-        parts.append(F.struct(F.lit(c).alias("column_name"), v.alias("value")))
-    return df.select(F.inline(F.array(*parts)))
+def _value(df: DataFrame, column: str) -> Column:
+    """A column as double, NaN as NULL."""
+    if isinstance(df.schema[column].dataType, (DoubleType, FloatType)):
+        return nan_to_null(F.col(column)).cast("double")
+    return F.col(column).cast("double")
 
 
-def _bracket_stats(values: DataFrame, accuracy: int) -> DataFrame:
-    delta = 4.0 / accuracy
-    return values.groupBy("column_name").agg(
-        F.count("value").alias("n"),
-        F.count_if(F.col("value").isNull()).alias("missing_count"),
-        F.percentile_approx("value", [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy)
-        .alias("__q"),
-    ).select("column_name", "n", "missing_count",
-             F.col("__q")[0].alias("lo"), F.col("__q")[1].alias("hi"))
-
-
-def _pick(values: DataFrame, stats: DataFrame) -> DataFrame:
-    """Exact rank pick inside each column's bracket; NULL fill where the bracket missed."""
-    joined = values.where(F.col("value").isNotNull()).join(
-        F.broadcast(stats.select("column_name", "lo", "hi")), "column_name")
-    below = (F.col("value") < F.col("lo"))
-    inside = (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
-    counts = (joined.where(below | inside)
-              .groupBy("column_name", F.when(inside, F.col("value")).alias("value"))
-              .agg(F.count(F.lit(1)).alias("cnt")))
-    below_counts = counts.where(F.col("value").isNull()).select(
-        "column_name", F.col("cnt").alias("below"))
-    w = (Window.partitionBy("column_name").orderBy("value")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranked = (counts.where(F.col("value").isNotNull())
-              .join(F.broadcast(below_counts), "column_name", "left")
-              .join(F.broadcast(stats.select("column_name", "n")), "column_name")
-              .withColumn("__upto", F.coalesce("below", F.lit(0)) + F.sum("cnt").over(w))
-              .withColumn("__target", F.floor(F.col("n") / 2)))
-    hit = ranked.where(F.col("__upto") > F.col("__target")).groupBy("column_name").agg(
-        F.min("value").alias("fill_value"),
-        F.min(F.col("__upto") - F.col("cnt")).alias("__first_rank"))
-    return (stats.join(hit, "column_name", "left")
-            .withColumn("fill_value",
-                        F.when(F.col("__first_rank") <= F.floor(F.col("n") / 2),
-                               F.col("fill_value"))))
+def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name, value`` (double, NaN as NULL) for every row and column."""
+    return df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), _value(df, c).alias("value")) for c in columns])))
+
+
+@dataclass
+class _Range:
+    """The values of a column from ``low`` to ``high``, both included."""
+
+    low: float
+    high: float
+    rank: int  # of the wanted value among those in the range
+    count: int
+
+    def holds(self, value: Column) -> Column:
+        return (value >= self.low) & (value <= self.high)
+
+
+def _slot_ends(df: DataFrame, ranges: dict[str, _Range], accuracy: int) -> dict[str, list[float]]:
+    """Approximate percentiles on both sides of each column's wanted rank."""
+    aggregates = []
+    for c, r in ranges.items():
+        share = (r.rank + 0.5) / r.count
+        wanted = sorted({min(1.0, max(0.0, share + side * step / accuracy)) for step in SLOT_STEPS for side in (-1, 1)})
+        value = _value(df, c)
+        aggregates.append(F.percentile_approx(F.when(r.holds(value), value), wanted, accuracy).alias(c))
+    return {c: sorted(set(ends)) for c, ends in zip(ranges, df.agg(*aggregates).first(), strict=True)}
+
+
+def _narrow(df: DataFrame, ranges: dict[str, _Range], accuracy: int) -> dict[str, _Range]:
+    """The slot of each range that holds the wanted rank."""
+    slots = []
+    for c, ends in _slot_ends(df, ranges, accuracy).items():
+        value = _value(df, c)
+        # Odd slots hold the values equal to one end, even ones those in between.
+        slot = sum(((value > e).cast("int") + (value >= e).cast("int") for e in ends), F.lit(0))
+        slots.append(F.struct(F.lit(c).alias("column_name"), F.when(ranges[c].holds(value), slot).alias("slot"),
+                              value.alias("value")))
+    counts = (df.select(F.inline(F.array(*slots))).where(F.col("slot").isNotNull()).groupBy("column_name", "slot")
+              .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("low"), F.max("value").alias("high")))
+    found: dict[str, _Range] = {}
+    passed = dict.fromkeys(ranges, 0)
+    for r in sorted(counts.collect(), key=lambda r: r["slot"]):
+        c = r["column_name"]
+        if passed[c] <= ranges[c].rank < passed[c] + r["n"]:
+            found[c] = _Range(r["low"], r["high"], ranges[c].rank - passed[c], r["n"])
+        passed[c] += r["n"]
+    return found
 
 
 def upper_medians(df: DataFrame, columns: Sequence[str],
@@ -83,25 +92,16 @@ def upper_medians(df: DataFrame, columns: Sequence[str],
 
     ``fill_value`` is NULL for a column with no present value.
     """
-    values = _long_values(df, columns)
-    stats = _bracket_stats(values, accuracy).cache()
-    try:
-        result = _pick(values, stats).select("column_name", "n", "missing_count", "fill_value",
-                                             "lo", "hi")
-        rows = {r["column_name"]: r for r in result.collect()}
-        # If an approximate bracket missed the rank, count that column's values in full.
-        for c in columns:
-            r = rows[c]
-            if r["n"] > 0 and r["fill_value"] is None:
-                full = stats.where(F.col("column_name") == c).select(
-                    "column_name", "n", "missing_count",
-                    F.lit(float("-inf")).alias("lo"), F.lit(float("inf")).alias("hi"))
-                rows[c] = _pick(values.where(F.col("column_name") == c), full).first()
-    finally:
-        stats.unpersist()
-    spark = df.sparkSession
-    return spark.createDataFrame(
-        [(c, rows[c]["fill_value"], rows[c]["missing_count"]) for c in columns],
+    sizes = df.agg(F.count(F.lit(1)), *[F.count(_value(df, c)) for c in columns]).first()
+    present = dict(zip(columns, sizes[1:], strict=True))
+    ranges = {c: _Range(float("-inf"), float("inf"), n // 2, n) for c, n in present.items() if n}
+    medians: dict[str, float] = {}
+    while ranges:
+        ranges = _narrow(df, ranges, accuracy)
+        medians |= {c: r.low for c, r in ranges.items() if r.low == r.high}
+        ranges = {c: r for c, r in ranges.items() if c not in medians}
+    return df.sparkSession.createDataFrame(
+        [(c, medians.get(c), sizes[0] - present[c]) for c in columns],
         "column_name string, fill_value double, missing_count bigint")
 
 

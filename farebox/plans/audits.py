@@ -51,9 +51,8 @@ def check_not_null(layer: CleanLayer) -> DataFrame:
 
 def check_foreign_keys(layer: CleanLayer) -> DataFrame:
     """Fact rows per key column whose key is NULL or names no dimension member."""
-    fact = layer.fact()
-    return _union([audits.check_foreign_key(fact, f"{_DIM_NAMES[t]}_key", layer.dimension(t), t)
-                   for t in DIMENSION_TABLES])
+    return audits.check_foreign_keys(
+        layer.fact(), {f"{_DIM_NAMES[t]}_key": (t, layer.dimension(t)) for t in DIMENSION_TABLES})
 
 
 class LayersOutOfBalance(RuntimeError):

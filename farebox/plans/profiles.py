@@ -163,9 +163,11 @@ def tuple_hash64(trips: DataFrame) -> Column:
 def cross_file_duplicates(trips: DataFrame) -> DataFrame:
     """Raw tuples held by two or more records: copies, file count, first and last file.
 
-    Two partial aggregates: per (tuple, file), then per tuple, so a tuple with
+    Hashes tell which records have copies at all, and only these are compared. Two
+    partial aggregates follow: per (tuple, file), then per tuple, so a tuple with
     a billion copies still shuffles one row per task.
     """
+    trips = profiling.repeated_records(trips, _tuple_key(trips))
     shown = ["trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
              "improvement_surcharge", "total_amount", "congestion_surcharge", "Airport_fee",
              "cbd_congestion_fee", "store_and_fwd_flag"]

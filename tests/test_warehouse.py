@@ -86,9 +86,10 @@ def test_audits_find_planted_faults(spark, layer):
     assert counts["null_count"] == 1
     orphaned = fact.withColumn("vendor_key", F.when(F.col("trip_key") <= 3, 999)
                                .otherwise(F.col("vendor_key")))
-    found = audit_ops.check_foreign_key(orphaned, "vendor_key",
-                                        layer.dimension("dim_vendor"), "dim_vendor").first()
-    assert found["orphan_count"] == 3
+    found = audit_ops.check_foreign_keys(orphaned, {
+        "vendor_key": ("dim_vendor", layer.dimension("dim_vendor")),
+        "payment_type_key": ("dim_payment_type", layer.dimension("dim_payment_type"))})
+    assert [tuple(r) for r in found.collect()] == [("vendor_key", "dim_vendor", 3), ("payment_type_key", "dim_payment_type", 0)]
 
 
 def test_refresh_equals_rebuild(spark, tables_dir):
