@@ -30,8 +30,9 @@ SLOTS = 1 << 20
 PRIOR_SHARE = 0.1
 # A word is frequent if its slot holds this many times the mean.
 FREQUENT = 64
-# Hashes of pairs and words keep 42 bits, one more tells them apart, and 15 number the texts of a pack.
-HASH_BITS, TEXT_BITS = 42, 15
+# Hashes of pairs and words keep so many bits more than the corpus's number of words has, at any size:
+# one absent pair in 2 ** SPARE_BITS is taken for another. Packs number their texts with TEXT_BITS.
+SPARE_BITS, TEXT_BITS = 8, 15
 PACK_WORDS = 1 << 21
 # Prior log probabilities are sent in steps of a half.
 STEPS = 2
@@ -90,6 +91,11 @@ def unsqueeze(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
 
 
+def hash_bits(n_words: int) -> int:
+    """Bits that hashes of pairs keep in a corpus of this many words."""
+    return min(48, int(n_words).bit_length() + SPARE_BITS)
+
+
 def pairs_of(words: Words, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(key, prior, text, count) of every word before another and every pair; keys of pairs are odd.
 
@@ -101,10 +107,11 @@ def pairs_of(words: Words, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     opens = words.first[:-1][words.counts > 0]
     before[opens], count_before[opens] = _BEFORE_TEXT, slots[SLOTS]
     n_words = slots[:SLOTS].sum()
+    cut = _U64(64 - hash_bits(n_words))
     frequent = count_before * SLOTS > FREQUENT * n_words
     frequent[opens] = True
-    single = mix(before) >> _U64(64 - HASH_BITS) << _U64(1)
-    pair = mix(before * _U64(0xD6E8FEB86659FD93) + hashes) >> _U64(64 - HASH_BITS) << _U64(1) | _U64(1)
+    single = mix(before) >> cut << _U64(1)
+    pair = mix(before * _U64(0xD6E8FEB86659FD93) + hashes) >> cut << _U64(1) | _U64(1)
     prior = np.log(np.maximum(count_before, 1) / n_words)
     prior = np.concatenate([prior, prior + np.log(np.maximum(count, 1) / n_words)])
     return (np.concatenate([single, pair]), np.clip(np.round(-STEPS * prior), 0, 255).astype(np.uint8),
@@ -112,10 +119,10 @@ def pairs_of(words: Words, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 
 def packed(keys: np.ndarray, prior: np.ndarray, text: np.ndarray, count: np.ndarray,
-           ranges: int) -> tuple[np.ndarray, list[tuple[int, list[bytes]]]]:
+           ranges: int, key_bits: int) -> tuple[np.ndarray, list[tuple[int, list[bytes]]]]:
     """What frequent words add to the loss of each text, and the rest by range.
 
-    A range has [keys with texts, times in the text, priors], each key once per text, in ascending order.
+    A range has [keys, their texts, times in the text, priors], each key once per text, in ascending order.
     """
     both = keys << _U64(TEXT_BITS) | text.astype(np.uint64)
     order = np.argsort(both)
@@ -126,21 +133,22 @@ def packed(keys: np.ndarray, prior: np.ndarray, text: np.ndarray, count: np.ndar
     own, n = times[known], count[order[known]]
     loss = np.bincount(text[order[known]], own * np.log(n - own + PRIOR_SHARE * n), int(text.max()) + 1)
     both, times, prior = both[fresh[~known]], times[~known], prior[order[~known]]
-    bits = HASH_BITS + 1 + TEXT_BITS
+    bits = key_bits + 1 + TEXT_BITS
+    keys, text = both >> _U64(TEXT_BITS), (both & _U64((1 << TEXT_BITS) - 1)).astype(np.uint16)
     cuts = np.searchsorted(both, np.array([(r << bits) // ranges for r in range(ranges)] + [1 << bits], np.uint64))
-    return loss, [(r, [squeeze(np.diff(both[a:b], prepend=_U64(0))), squeeze(times[a:b].astype(np.uint32)),
-                       squeeze(prior[a:b])])
+    return loss, [(r, [squeeze(np.diff(keys[a:b], prepend=_U64(0))), squeeze(text[a:b]),
+                       squeeze(times[a:b].astype(np.uint32)), squeeze(prior[a:b])])
                   for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
 
 
-def range_losses(packs: list[tuple[bytes, bytes, bytes]], prior_weight: float) -> list[tuple[np.ndarray, np.ndarray]]:
+def range_losses(packs: list[tuple[bytes, bytes, bytes, bytes]], prior_weight: float) -> list[tuple[np.ndarray, np.ndarray]]:
     """For the packs of one range: (texts, loss of each) by the counts of all other texts."""
-    both = [np.cumsum(unsqueeze(p[0], np.uint64), dtype=np.uint64) for p in packs]
-    cuts = np.cumsum([0, *map(len, both)])
-    both = np.concatenate(both)
-    times = np.concatenate([unsqueeze(p[1], np.uint32) for p in packs]).astype(np.int64)
-    prior = np.concatenate([unsqueeze(p[2], np.uint8) for p in packs])
-    keys = both >> _U64(TEXT_BITS)
+    keys = [np.cumsum(unsqueeze(p[0], np.uint64), dtype=np.uint64) for p in packs]
+    cuts = np.cumsum([0, *map(len, keys)])
+    keys = np.concatenate(keys)
+    text = np.concatenate([unsqueeze(p[1], np.uint16) for p in packs])
+    times = np.concatenate([unsqueeze(p[2], np.uint32) for p in packs]).astype(np.int64)
+    prior = np.concatenate([unsqueeze(p[3], np.uint8) for p in packs])
     order = np.argsort(keys)
     ordered = keys[order]
     fresh = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
@@ -150,7 +158,7 @@ def range_losses(packs: list[tuple[bytes, bytes, bytes]], prior_weight: float) -
     others -= times
     loss = times * np.log(others + prior_weight * np.exp(prior / -STEPS))
     loss[(keys & _U64(1)) == 1] *= -1
-    text, out = (both & _U64((1 << TEXT_BITS) - 1)).astype(np.int64), []
+    out = []
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         sums = np.bincount(text[a:b], loss[a:b])
         seen = np.unique(text[a:b])
@@ -173,16 +181,16 @@ def word_losses(docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
         pack, held, texts, n = TaskContext.get().partitionId() << 32, [], [], 0
 
         def rows():
-            loss, found = packed(*(np.concatenate(x) for x in zip(*held, strict=True)), ranges)
+            loss, found = packed(*(np.concatenate(x) for x in zip(*held, strict=True)), ranges, hash_bits(n_words))
             ids = np.concatenate(texts)
             loss = np.concatenate([loss, np.zeros(len(ids) - len(loss))])
-            found.insert(0, (-1, [squeeze(ids), squeeze(loss), b""]))
+            found.insert(0, (-1, [squeeze(ids), b"", squeeze(loss), b""]))
             # The list of a pack's texts travels with one of the ranges.
             return pa.record_batch(
                 [pa.array([r if r >= 0 else pack % ranges for r, _ in found], pa.int32()),
                  pa.array([pack] * len(found), pa.int64()), pa.array([r < 0 for r, _ in found]),
-                 *[pa.array([p[k] for _, p in found], pa.binary()) for k in range(3)]],
-                ["range", "pack", "is_list", "keys", "times", "priors"])
+                 *[pa.array([p[k] for _, p in found], pa.binary()) for k in range(4)]],
+                ["range", "pack", "is_list", "keys", "texts", "times", "priors"])
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             for at, to, words in words_of(batch.column(1)):
@@ -208,7 +216,7 @@ def word_losses(docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
     def judge(table: pa.Table) -> pa.Table:
         lists = table.filter(table["is_list"])
         rest = table.filter(pc.invert(table["is_list"]))
-        packs = list(zip(*(rest[c].to_pylist() for c in ("keys", "times", "priors")), strict=True))
+        packs = list(zip(*(rest[c].to_pylist() for c in ("keys", "texts", "times", "priors")), strict=True))
         found = range_losses(packs, prior_weight) if packs else []
         return pa.table({
             "pack": pa.array([*lists["pack"].to_pylist(), *rest["pack"].to_pylist()], pa.int64()),
@@ -225,7 +233,7 @@ def word_losses(docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
                 total[unsqueeze(texts, np.uint16)] += unsqueeze(losses, np.float32)
         return pa.table({"key": ids, "word_loss": total})
     return (docs.select(key_col, text_col)
-            .mapInArrow(send, "range int, pack long, is_list boolean, keys binary, times binary, priors binary")
+            .mapInArrow(send, "range int, pack long, is_list boolean, keys binary, texts binary, times binary, priors binary")
             .groupBy("range").applyInArrow(judge, "pack long, ids binary, texts binary, losses binary")
             .groupBy("pack").applyInArrow(gather, "key long, word_loss double")
             .groupBy(F.col("key").alias(key_col)).agg(F.avg("word_loss").alias("word_loss")))
