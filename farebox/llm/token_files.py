@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -31,10 +31,11 @@ from farebox.llm.words import text_column
 from farebox.operators.joins import broadcast_if_small
 from farebox.workspace import fresh_dir
 
-BLOCK_TEXT_BYTES = 8 << 20
-LEAST_PAIRS = 24
-ROUNDS = 10
-MAX_CACHED_PIECES = 800_000
+BLOCK_TEXT_BYTES = 4 << 20
+# Different pieces kept between blocks, their bytes, and how many texts are encoded at a time: they bound a task's memory.
+MAX_CACHED_PIECES = 900_000
+MAX_CACHED_BYTES = 64 << 20
+ENCODED_AT_ONCE = 4096
 BLOCK_SCHEMA = ("part int, seq int, n_ids long, ids {id}, id_counts binary, symbol_counts binary, "
                 "first_rule int, rules binary, lengths binary, symbols binary, symbol_bytes int")
 
@@ -52,28 +53,33 @@ class PieceEncoder:
 
     Byte-level tokenizers split before a lone space between two other characters,
     so a text's ids are those of its pieces, and each different piece needs
-    encoding only once. Texts with any other white space next to a space are
-    encoded whole.
+    encoding only once. Texts with any other white space next to a space, and those
+    that hold the string of a special token, are encoded whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.clear()
 
     def clear(self):
         self.known: dict[str, int] = {}
         self.flat, self.lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         self.odd = [np.zeros(0, bool)]
+        self.known_bytes = 0
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
+        found, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for at in range(0, len(texts), ENCODED_AT_ONCE):
+            some = texts[at:at + ENCODED_AT_ONCE]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            found.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths[-1].sum())))
+        return np.concatenate(found), np.concatenate(lengths)
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in turn, number of ids per text)."""
-        if len(self.known) > MAX_CACHED_PIECES:
+        if len(self.known) > MAX_CACHED_PIECES or self.known_bytes > MAX_CACHED_BYTES:
             self.clear()
         pieces = pc.split_pattern(texts, " ")
         first = pieces.offsets.to_numpy().astype(np.int64)
@@ -86,12 +92,15 @@ class PieceEncoder:
             odd = np.array([not p or p[0].isspace() or p[-1].isspace() for p in new], bool)
             self.flat, self.lengths = [np.concatenate([*self.flat, ids])], [np.concatenate([*self.lengths, lengths])]
             self.odd = [np.concatenate([*self.odd, odd])]
+            self.known_bytes += sum(map(len, new))
         at = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))
         all_ids, all_lengths, odd = self.flat[0], self.lengths[0], self.odd[0][at]
         all_starts = np.cumsum(all_lengths) - all_lengths
         # A text's first piece has no space before it, and odd texts are encoded whole.
         odd_before = np.concatenate([[0], np.cumsum(odd[codes])])
         whole = odd_before[first[1:]] > odd_before[first[:-1]]
+        for content in self.special:
+            whole |= pc.match_substring(texts, content).to_numpy(zero_copy_only=False)
         bodies = texts.to_pylist()
         heads, head_lengths = self._encode([b if w else b.partition(" ")[0] for b, w in zip(bodies, whole, strict=True)])
         start, length = all_starts[at][codes] + len(heads), all_lengths[at][codes]
@@ -105,31 +114,37 @@ def compress(ids: np.ndarray, counts: np.ndarray, first_rule: int) -> tuple[np.n
     """(rules, symbols, symbols per document) of documents with ``counts`` ids each.
 
     Each round replaces all pairs within a factor of the most frequent one, from
-    left to right; rule ``r`` stands for symbol ``first_rule + r``.
+    left to right; rule ``r`` stands for symbol ``first_rule + r``. Rounds go on until no
+    pair is frequent enough to pay for its rule. Where the ids fit 16 bits, rules do too:
+    when these symbols are used up, wider ones would cost more than rarer pairs save.
     """
+    width = 2 if first_rule < 1 << 16 else 4
+    least_paying = (2 * width + 4) // width + 1  # a rule stores two symbols and a length
+    room = (1 << 8 * width) - first_rule
     symbols = ids.astype(np.uint64)
     document = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
     rules: list[np.ndarray] = []
     made = 0
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1 and made < room:
         pairs = (symbols[:-1] << np.uint64(32)) | symbols[1:]
         slots = (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)
         inside = document[1:] == document[:-1]
         crowd = np.bincount(slots[inside].astype(np.int64), minlength=1 << 18)
-        least = max(LEAST_PAIRS, int(crowd.max()) // 16)
+        least = max(least_paying, int(crowd.max()) // 16)
         some = np.flatnonzero((crowd >= least)[slots] & inside)
         kinds, where, n = np.unique(pairs[some], return_inverse=True, return_counts=True)
         good = n >= least
-        room = (1 << 16) - first_rule - made
-        if good.sum() > room:
-            good = np.zeros(len(n), bool)
-            good[np.argsort(-n, kind="stable")[:max(0, room)]] = True
         if not good.any():
-            if least == LEAST_PAIRS:
+            if least == least_paying:
+                break
+            # Different pairs shared a slot, so the most frequent one is rarer than it seemed.
+            least = max(least_paying, int(n.max(initial=0)))
+            good = n >= least
+            if not good.any():
                 break
-            continue
+        if good.sum() > room - made:
+            good = np.zeros(len(n), bool)
+            good[np.argsort(-n, kind="stable")[:room - made]] = True
         code = np.cumsum(good) - 1 + first_rule + made
         hit = good[where]
         at, code = some[hit], code[where[hit]]
@@ -201,6 +216,12 @@ class TokenBlock:
         return self.expand(own[low:high])[start - skipped:end - skipped]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> PieceEncoder:
+    """The encoder of a tokenizer file, kept while a worker lives, with the pieces it knows."""
+    return PieceEncoder(path)
+
+
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 2,
                       id_col: str = "doc_id", text_col: str = "text") -> str:
     """Tokenize all texts and write them in ascending id order; returns the folder.
@@ -213,9 +234,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 2,
     kind = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches):
-        encoder, seq = None, 0
+        encoder, seq = encoder_of(tokenizer_path), 0
         for batch in batches:
-            encoder = encoder or PieceEncoder(tokenizer_path)
             first_rule = encoder.tokenizer.get_vocab_size()
             texts = text_column(batch.column(1))
             sizes = np.cumsum(pc.binary_length(texts).to_numpy())

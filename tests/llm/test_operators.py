@@ -268,6 +268,10 @@ def test_token_files_give_the_tokenizer_ids(docs, nothing):
         assert (got[d].start, got[d].n_tokens, got[d].ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
     assert token_files.read_token_files(nothing, token_files.write_token_files(nothing, path)).count() == 0
+    texts = ["end <|endoftext|> of it", "<|endoftext|>", "a  b <|endof text|>", "plain words again"]
+    ids, counts = token_files.PieceEncoder(path).encode(token_files.pa.array(texts, "large_string"))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ids.tolist() == sum(expected, []) and counts.tolist() == [len(e) for e in expected]
 
 
 def test_any_range_of_ids_can_be_read():
@@ -284,6 +288,20 @@ def test_any_range_of_ids_can_be_read():
         assert block.ids(2, a, b).tolist() == third[a:b].tolist()
 
 
+@pytest.mark.parametrize("first_rule", [40, 70_000])
+def test_pairs_are_replaced_until_none_pays_for_its_rule(first_rule):
+    rng = np.random.default_rng(first_rule)
+    counts = np.array([3000, 0, 9000])
+    ids = np.minimum(rng.geometric(0.2, counts.sum()), 39).astype(np.uint32)
+    rules, symbols, left = token_files.compress(ids, counts, first_rule)
+    pairs = Counter(pair for own in np.split(symbols, np.cumsum(left)[:-1]) for pair in zip(own[:-1:2].tolist(), own[1::2].tolist()))
+    assert len(rules) and max(pairs.values()) <= 10
+    lengths = {s: 1 for s in range(40)}
+    for r, (a, b) in enumerate(rules.tolist()):
+        lengths[first_rule + r] = lengths[a] + lengths[b]
+    assert [sum(lengths[s] for s in own.tolist()) for own in np.split(symbols, np.cumsum(left)[:-1])] == counts.tolist()
+
+
 def test_plain_identifiers_equal_their_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
                 "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
