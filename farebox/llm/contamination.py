@@ -127,11 +127,17 @@ def find_regions(data: np.ndarray, text_start: np.ndarray, index: PassageIndex)
     width = index.budgets[owner] + 1
     diagonal = np.repeat(at - text_start[text], n) - index.place[entry] + sizes
     band = diagonal // width
-    key = (np.repeat(text, n) << 44) | (owner << 24) | band
-    bands, hits = np.unique(np.concatenate([key[band > 0] - 1, key]), return_counts=True)
+    # Every hit counts for its band and for the one before, which overlaps it.
+    pair = np.repeat(text, n) * len(index.passages) + owner
+    pair, band = np.concatenate([pair[band > 0], pair]), np.concatenate([band[band > 0] - 1, band])
+    order = np.lexsort((band, pair))
+    pair, band = pair[order], band[order]
+    fresh = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (band[1:] != band[:-1])]))
+    hits = np.diff(np.append(fresh, len(pair)))
+    enough = fresh[hits >= index.needed[pair[fresh] % len(index.passages)]]
     found = set()
-    for b in bands[hits >= index.needed[(bands >> 24) & 0xFFFFF]].tolist():
-        t, p, band_no = b >> 44, (b >> 24) & 0xFFFFF, b & 0xFFFFFF
+    for t, p, band_no in zip((pair[enough] // len(index.passages)).tolist(), (pair[enough] % len(index.passages)).tolist(),
+                             band[enough].tolist(), strict=True):
         wide, passage = int(index.budgets[p]) + 1, index.passages[p]
         first = band_no * wide - len(passage)
         body = folded[text_start[t]:text_start[t + 1]].tobytes()
@@ -150,7 +156,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     edits are counted in UTF-8 bytes.
 
     Null and empty texts hold nothing; null, empty and very short items (under
-    12 bytes) are not looked for; repeated documents and items are each
+    12 bytes, which many clean texts hold) are not looked for; very long texts are searched whole; repeated documents and items are each
     reported; extra columns are not looked at.
     """
     size = benchmark.agg(F.sum(F.octet_length(item_text_col))).first()[0] or 0
