@@ -10,6 +10,7 @@ a dash or their number, and table cells are padded into columns.
 from __future__ import annotations
 
 import re
+from collections import Counter, deque
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -44,18 +45,33 @@ _SPACES = re.compile(r"[ \t\r\n\f]+")
 LINE, EDGE, GAP = object(), object(), object()
 
 
+MOST_COLUMNS = 1000  # that a cell can span in HTML
+
+
+class AsWritten(str):
+    """Text whose white space is kept, as in program code."""
+
+
 class Element:
-    __slots__ = ("tag", "hidden", "parts", "items", "rows", "cells", "start")
+    __slots__ = ("tag", "hidden", "as_written", "parts", "items", "rows", "cells", "start", "columns")
 
-    def __init__(self, tag: str, hidden: bool, start: int = 1):
-        self.tag, self.hidden, self.start = tag, hidden, start
-        self.parts: list = []
+    def __init__(self, tag: str, hidden: bool, as_written: bool = False, start: int = 1, columns: int = 1):
+        self.tag, self.hidden, self.as_written, self.start, self.columns = tag, hidden, as_written, start, columns
+        self.parts: deque = deque()
         self.items = 0
         self.rows: list[list[str]] = []
         self.cells: list[str] = []
 
+    def take(self, parts: deque):
+        """Add a child's parts; the shorter of both is moved, so deep nesting stays cheap."""
+        if len(self.parts) < len(parts):
+            parts.extendleft(reversed(self.parts))
+            self.parts = parts
+        else:
+            self.parts.extend(parts)
+
 
-def lay_out(parts: list) -> str:
+def lay_out(parts: deque) -> str:
     """Join text and marks: white space collapses, edges and gaps become line ends."""
     out: list[str] = []
     breaks, space, begun = 0, False, False
@@ -69,6 +85,10 @@ def lay_out(parts: list) -> str:
                 out.append("\n" * min(breaks, 2) if begun else "")
                 out.append(part[0])
                 breaks, space, begun = 0, False, True
+        elif isinstance(part, AsWritten):
+            out.append("\n" * min(breaks, 2) if breaks and begun else " " * (space and begun))
+            out.append(part)
+            breaks, space, begun = 0, False, True
         else:
             text = _SPACES.sub(" ", part)
             body = text.strip(" ")
@@ -97,17 +117,20 @@ class Renderer(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Element("", False)]
+        self.n_open: Counter = Counter()  # by tag
 
     def handle_starttag(self, tag, attrs):
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self.close_to(len(self.open) - 1)
         closes, scope = IMPLIED.get(tag, (None, None))
-        if closes:
+        if closes and any(self.n_open[t] for t in closes):
             for depth in range(len(self.open) - 1, 0, -1):
                 if self.open[depth].tag in scope:
                     break
                 if self.open[depth].tag in closes:
                     self.close_to(depth)
+                    if not any(self.n_open[t] for t in closes):
+                        break
         top = self.open[-1]
         if tag == "br" or tag == "hr":
             top.parts.append(LINE if tag == "br" else EDGE)
@@ -117,8 +140,11 @@ class Renderer(HTMLParser):
         # KaTeX writes a formula twice; its style sheet hides the first one.
         hidden = (top.hidden or tag in HIDDEN or "hidden" in known or known.get("class") == "katex-mathml"
                   or bool(_UNSEEN.search(known.get("style") or "")))
-        start = known.get("start") or "1"
-        self.open.append(Element(tag, hidden, int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1))
+        start, columns = (known.get(name) or "1" for name in ("start", "colspan"))
+        self.open.append(Element(tag, hidden, top.as_written or tag == "pre",
+                                 int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1,
+                                 min(int(columns), MOST_COLUMNS) if re.fullmatch(r"[0-9]{1,9}", columns) else 1))
+        self.n_open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -128,6 +154,8 @@ class Renderer(HTMLParser):
                 self.close_to(len(self.open) - 1)
 
     def handle_endtag(self, tag):
+        if not self.n_open[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag == tag:
                 self.close_to(depth)
@@ -140,27 +168,28 @@ class Renderer(HTMLParser):
             self.close_to(len(self.open) - 1)
         top = self.open[-1]
         if not top.hidden:
-            if any(e.tag == "pre" for e in self.open[-3:]):
-                for i, line in enumerate(data.split("\n")):
-                    top.parts += [LINE] * (i > 0) + [(line.rstrip(),)] * bool(line.strip())
-            else:
-                top.parts.append(data)
+            if top.tag == "pre" and not top.parts:
+                data = data.removeprefix("\r").removeprefix("\n")  # a line end right after the tag does not count
+            top.parts.append(AsWritten(data) if top.as_written else data)
 
     def close_to(self, depth: int):
         while len(self.open) > depth:
             child = self.open.pop()
+            self.n_open[child.tag] -= 1
             if not child.hidden:
                 self.place(child, self.open[-1])
 
     def place(self, child: Element, parent: Element):
         tag = child.tag
         if tag in ("td", "th"):
-            parent.cells.append(lay_out(child.parts))
+            parent.cells += [lay_out(child.parts), *[""] * (child.columns - 1)]
         elif tag == "tr":
             parent.rows.append(child.cells or [lay_out(child.parts)])
         elif tag in ("thead", "tbody", "tfoot"):
             parent.rows += child.rows
-            parent.parts += child.parts
+            parent.take(child.parts)
+        elif tag == "pre":
+            parent.parts += [GAP, (lay_out(child.parts).rstrip(),), GAP]
         elif tag == "table":
             stray = [child.cells] if child.cells else []
             parent.parts += [GAP, *child.parts, EDGE, (align_table(child.rows + stray),), GAP]
@@ -171,9 +200,11 @@ class Renderer(HTMLParser):
             parent.parts += [EDGE, (mark + body if body else "",), EDGE]
         elif tag in BLOCKS:
             edge = GAP if tag in SPACED else EDGE
-            parent.parts += [edge, *child.parts, edge]
+            child.parts.appendleft(edge)
+            child.parts.append(edge)
+            parent.take(child.parts)
         else:
-            parent.parts += child.parts
+            parent.take(child.parts)
         if tag not in ("table", "thead", "tbody", "tfoot", "tr", "td", "th"):
             parent.rows += child.rows  # rows and cells without a table around them
             parent.cells += child.cells
@@ -200,7 +231,7 @@ def render_pages(pages: DataFrame, html_col: str = "html", text_col: str = "text
 
     Null and empty pages give an empty text, plain text gives itself with white
     space collapsed, and broken markup is read as browsers do where tags are left
-    open. Repeated rows and other columns stay as they are; an existing column
+    open. Code in ``pre`` keeps its white space. Very long pages are rendered whole. Repeated rows and other columns stay as they are; an existing column
     named ``text_col`` is replaced.
     """
     kept = [c for c in pages.columns if c not in (html_col, text_col)]

@@ -188,6 +188,16 @@ def test_gram_probabilities_add_up():
         assert np.exp(model.log_probabilities(after)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_passages_are_found_at_the_end_of_very_long_texts():
+    items = ["a passage to look for", "another one that is not there"]
+    index = contamination.build_index([7, 8], items, 0.07)
+    for filler in (b"plain filler text. ", "wörter ".encode()):
+        text = filler * (20_000_000 // len(filler)) + items[0].encode()
+        data = np.frombuffer(text, np.uint8)
+        assert contamination.find_regions(data, np.array([0, len(data)]), index) == [
+            (0, 0, len(text) - len(items[0]), len(text), 0)]
+
+
 def test_passages_are_found_with_edits(spark, docs, nothing):
     item = "the quick brown fox jumps over the lazy dog and then sleeps under an old tree until noon"
     edited = item.replace("lazy", "lazzy").replace("old ", "odd ").upper()
@@ -213,6 +223,21 @@ def test_quality_on_held_out_rows(spark, tables_dir, nothing):
     assert quality.score_quality(nothing, labels).count() == 0
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<pre>return <b>x</b></pre>", "return x"),
+    ("a<pre>\n<span>def</span> <i><u><em>foo</em></u></i>():\n\n\n    pass\n</pre>b", "a\n\ndef foo():\n\n\n    pass\n\nb"),
+    ("<table><tr><td colspan=2>ab<td>c<tr><td>1<td>2<td>3</table>", "ab     c\n1   2  3"),
+])
+def test_code_and_wide_cells_keep_their_places(page, text):
+    assert rendering.render(page) == text
+
+
+def test_deeply_nested_pages_render_in_linear_time():
+    page = "<b>x " * 100_000 + "<p>y " * 20_000 + "<div>" * 50_000 + "z"
+    text = rendering.render(page)
+    assert text.count("x") == 100_000 and text.count("y") == 20_000 and text.endswith("z")
+
+
 def test_pages_render_as_seen(spark):
     page = ("<title>t</title><h1>A  b</h1><p>one<p>two<br>three<ul><li>x<li>y</ul><p hidden>no</p>"
             "<table><tr><th>Name<th>N<tr><td>longer<td>1</table>&amp; end")
