@@ -1,6 +1,6 @@
 """Quality rules with n-gram language models of the corpus itself.
 
-A text's perplexity is that of its words under the word-pair model of all other texts
+A text's perplexity is that of its words under the Kneser-Ney word-pair model of all other texts
 (``word_model``), which grows with the corpus. It tells prose from words in an order
 that nobody writes.
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.storage import stored
-from farebox.llm.word_model import word_losses
+from farebox.llm.word_model import discounts, word_losses
 from farebox.llm.words import Words, shingle_sets, window_hashes, words_of
 
 _CLASS = np.zeros(256, np.uint8)
@@ -109,11 +109,7 @@ def count_grams(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
 
 def _discounted(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Counts less the modified Kneser-Ney discounts, and the discounts taken."""
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    steps = np.array([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3])
-    steps = np.clip(steps, [0, 0.1, 0.1, 0.1], [0, 0.9, 1.9, 2.9])
-    cut = steps[np.minimum(counts, 3)]
+    cut = discounts(counts)[np.minimum(counts, 3)]
     return counts - cut, cut
 
 

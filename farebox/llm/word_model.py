@@ -1,20 +1,31 @@
-"""Word-pair language model of a corpus, held in parts by hash range.
-
-Every pair of neighbouring words and every word before another is counted over all
-texts. The counts grow with the corpus, so they are never brought together: each
-range of hashes is one sorted array in one task, to which the texts send their
-hashes and from which they get back their share of the loss. A text is judged by what
-the other texts say: its own words are taken out of the counts first, or text that
-is like nothing else would predict itself.
-
-After a word v, w has the probability (c(vw) + m p(v) p(w)) / (c(v) + m p(v)). The
-prior p is the share of a word's slot among ``SLOTS`` slots of word hashes; it only
-says how likely pairs are that no other text holds. Words so frequent that nearly all
-of their slot is theirs take c(v) from it; all others are counted by range.
+"""Kneser-Ney model of word pairs over a whole corpus, held in parts by hash range.
+
+After a word v, w has the modified Kneser-Ney probability
+
+    (c(vw) - D(c(vw)) + mass(v) q(w)) / c(v)
+
+where D are the discounts of pairs seen once, twice and more often, mass(v) is what they
+took from all pairs of v, and q(w) is the share of different pairs that end in w. A text
+is judged by what the other texts say: its own words are taken out of the counts first,
+or text that is like nothing else would predict itself.
+
+The counts grow with the corpus, so they are never brought together. Texts send the hash
+of every pair to the range that its first word belongs to, where one sorted array holds all
+pairs of that word, and get back their share of the loss. Two things keep ranges even:
+
+* A frequent word's pairs are dealt to as many ranges as it needs, by their second word.
+  c(v) then comes from the table of frequent words, and mass(v) from the range's share of pairs.
+* Frequent pairs are not sent at all: their counts are in a table too.
+
+The tables have ``SLOTS`` slots of hashes. A word or pair counts as frequent only if nearly
+all of its slot is its own. q(w) is that of w's slot, from sketches of the pairs that end there.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,20 +33,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.storage import shuffle_partitions
 from farebox.llm.words import Words, mix, words_of
 
 SLOTS = 1 << 20
-# Share of the corpus's words that the prior weighs as much as.
-PRIOR_SHARE = 0.1
-# A word is frequent if its slot holds this many times the mean.
-FREQUENT = 64
-# Hashes of pairs and words keep so many bits more than the corpus's number of words has, at any size:
-# one absent pair in 2 ** SPARE_BITS is taken for another. Packs number their texts with TEXT_BITS.
-SPARE_BITS, TEXT_BITS = 8, 15
+# Registers of a slot's sketch, which tells how many different pairs end in the slot's words.
+REGISTERS = 16
+# A word or pair is frequent if its slot holds this many times the mean, and at least ``LEAST_FREQUENT``.
+FREQUENT, LEAST_FREQUENT = 64, 4096
+# Hashes of first words keep so many bits more than the corpus's number of words has, and those of second words more
+# than the pairs of one range of a first word. Packs number their texts with TEXT_BITS.
+SPARE_BITS, TEXT_BITS = 4, 15
 PACK_WORDS = 1 << 21
-# Prior log probabilities are sent in steps of a half.
-STEPS = 2
+RANGE_WORDS = 1 << 21
+# Logarithms of q are sent in steps of a half, from ``-TOP_SHARE`` on.
+STEPS, TOP_SHARE = 2, 8
 _U64 = np.uint64
 _BEFORE_TEXT = _U64(0x5851F42D4C957F2D)
 
@@ -55,28 +66,108 @@ def model_words(words: Words) -> Words:
     return Words(data, words.text_start, start, end, np.searchsorted(start, words.text_start))
 
 
-def slot_counts(docs: DataFrame, text_col: str) -> np.ndarray:
-    """Words of all texts per slot of word hashes; the last entry counts the texts."""
+@dataclass
+class CorpusCounts:
+    """What all tasks know of the corpus: its size and the counts per slot of hashes."""
+
+    texts: int
+    words: np.ndarray
+    pairs: np.ndarray
+    endings: np.ndarray
+    least_frequent: int = LEAST_FREQUENT
+
+    @cached_property
+    def n_words(self) -> int:
+        return int(self.words.sum())
+
+    @cached_property
+    def frequent(self) -> int:
+        """Words and pairs above this count are frequent."""
+        return max(self.least_frequent, FREQUENT * self.n_words // SLOTS)
+
+    @cached_property
+    def ending_share(self) -> np.ndarray:
+        """q: the share of different pairs that end in a slot's words."""
+        return np.maximum(self.endings, 1) / max(1.0, self.endings.sum())
+
+    @property
+    def bits(self) -> tuple[int, int]:
+        """Bits of a first and of a second word in the key of a pair."""
+        second = self.frequent.bit_length() + SPARE_BITS
+        return min(63 - second, self.n_words.bit_length() + SPARE_BITS), second
+
+
+def slot_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> _U64(44)).astype(np.int64)
+
+
+def pair_hashes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(word, word before it, their pair, whether it opens its text), all but the last as hashes."""
+    hashes = words.hashes()
+    before, opens = np.roll(hashes, 1), np.zeros(len(hashes), bool)
+    opens[words.first[:-1][words.counts > 0]] = True
+    before[opens] = _BEFORE_TEXT
+    return hashes, before, mix(before * _U64(0xD6E8FEB86659FD93) + hashes), opens
+
+
+def distinct_in(registers: np.ndarray) -> np.ndarray:
+    """Estimated number of different entries of HyperLogLog sketches, one per row."""
+    rough = 0.673 * REGISTERS ** 2 / np.exp2(-registers.astype(np.float32)).sum(1)
+    empty = (registers == 0).sum(1)
+    few = REGISTERS * np.log(REGISTERS / np.maximum(empty, 1))
+    return np.where((empty > 0) & (rough <= 2.5 * REGISTERS), few, rough)
+
+
+def corpus_counts(docs: DataFrame, text_col: str, least_frequent: int = LEAST_FREQUENT) -> CorpusCounts:
+    """Count the words and pairs of all texts by slot. The tables have the same size for every corpus."""
+    piece = 1 << 14
+
     def count(batches):
-        total = np.zeros(SLOTS + 1, np.int64)
+        n, pairs = np.zeros(SLOTS, np.int64), np.zeros(SLOTS, np.int64)
+        registers, texts = np.zeros(SLOTS * REGISTERS, np.uint8), 0
         for batch in batches:
-            for at, to, words in words_of(batch.column(0)):
-                total[:SLOTS] += np.bincount((model_words(words).hashes() >> _U64(44)).astype(np.int64), minlength=SLOTS)
-                total[SLOTS] += to - at
-        used = np.flatnonzero(total)
-        for part in np.unique(used >> 14):  # in pieces, so that many tasks add them up
-            own = total[part << 14:(part + 1) << 14]
-            yield pa.record_batch([pa.array([part], pa.int32()), pa.array([own.tobytes()], pa.binary())], ["part", "counts"])
+            for _, _, words in words_of(batch.column(0)):
+                words = model_words(words)
+                if not len(words.start):
+                    continue
+                hashes, _, pair, opens = pair_hashes(words)
+                slots, texts = slot_of(hashes), texts + int(opens.sum())
+                n += np.bincount(slots, minlength=SLOTS)
+                pairs += np.bincount(slot_of(pair), minlength=SLOTS)
+                rest = pair >> _U64(4) | _U64(1 << 40)
+                rank = np.bitwise_count((rest & (~rest + _U64(1))) - _U64(1)) + np.uint8(1)
+                np.maximum.at(registers, slots * REGISTERS + (pair & _U64(REGISTERS - 1)).astype(np.int64), rank)
+        yield pa.record_batch([pa.array(["texts"]), pa.array([0], pa.int32()),
+                               pa.array([np.array([texts]).tobytes()], pa.binary())], ["kind", "part", "counts"])
+        for kind, table in (("words", n), ("pairs", pairs), ("endings", registers)):
+            for part, own in enumerate(table.reshape(SLOTS // piece, -1)):  # in pieces, so that many tasks add them up
+                if own.any():
+                    yield pa.record_batch([pa.array([kind]), pa.array([part], pa.int32()),
+                                           pa.array([own.tobytes()], pa.binary())], ["kind", "part", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.int64) for c in table["counts"])
-        return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
-    out = np.zeros(SLOTS + 1, np.int64)
-    for row in docs.select(text_col).mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(
-            add, "part int, counts binary").collect():
+        if table["kind"][0].as_py() == "endings":
+            total = np.zeros(piece * REGISTERS, np.uint8)
+            for c in table["counts"]:
+                np.maximum(total, np.frombuffer(c.as_py(), np.uint8), out=total)
+            total = distinct_in(total.reshape(piece, REGISTERS)).astype(np.int64)
+        else:
+            total = sum(np.frombuffer(c.as_py(), np.int64) for c in table["counts"])
+        return pa.table({"kind": table["kind"][:1], "part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+    found = {kind: np.zeros(SLOTS, np.int64) for kind in ("texts", "words", "pairs", "endings")}
+    schema = "kind string, part int, counts binary"
+    for row in docs.select(text_col).mapInArrow(count, schema).groupBy("kind", "part").applyInArrow(add, schema).collect():
         own = np.frombuffer(row["counts"], np.int64)
-        out[row["part"] << 14:(row["part"] << 14) + len(own)] = own
-    return out
+        found[row["kind"]][row["part"] * piece:row["part"] * piece + len(own)] = own
+    return CorpusCounts(int(found.pop("texts")[0]), **found, least_frequent=least_frequent)
+
+
+def discounts(counts: np.ndarray) -> np.ndarray:
+    """The modified Kneser-Ney discounts of things seen 0, 1, 2 and more times."""
+    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
+    y = n1 / (n1 + 2 * n2)
+    steps = np.array([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3])
+    return np.clip(steps, [0, 0.1, 0.1, 0.1], [0, 0.9, 1.9, 2.9])
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -91,73 +182,84 @@ def unsqueeze(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
 
 
-def hash_bits(n_words: int) -> int:
-    """Bits that hashes of pairs keep in a corpus of this many words."""
-    return min(48, int(n_words).bit_length() + SPARE_BITS)
-
-
-def pairs_of(words: Words, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(key, prior, text, count) of every word before another and every pair; keys of pairs are odd.
+def pairs_of(words: Words, corpus: CorpusCounts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(key, q, text) of every pair that ranges judge, and the part of each text's loss that the tables tell.
 
-    The count is that of frequent words, 0 for all else.
+    A key has the first word in its upper bits, the last of which tells whether the word is frequent.
     """
-    hashes, text = words.hashes(), words.text_of_word
-    count = slots[(hashes >> _U64(44)).astype(np.int64)]
-    before, count_before = np.roll(hashes, 1), np.roll(count, 1)
-    opens = words.first[:-1][words.counts > 0]
-    before[opens], count_before[opens] = _BEFORE_TEXT, slots[SLOTS]
-    n_words = slots[:SLOTS].sum()
-    cut = _U64(64 - hash_bits(n_words))
-    frequent = count_before * SLOTS > FREQUENT * n_words
-    frequent[opens] = True
-    single = mix(before) >> cut << _U64(1)
-    pair = mix(before * _U64(0xD6E8FEB86659FD93) + hashes) >> cut << _U64(1) | _U64(1)
-    prior = np.log(np.maximum(count_before, 1) / n_words)
-    prior = np.concatenate([prior, prior + np.log(np.maximum(count, 1) / n_words)])
-    return (np.concatenate([single, pair]), np.clip(np.round(-STEPS * prior), 0, 255).astype(np.uint8),
-            np.concatenate([text, text]), np.concatenate([np.where(frequent, count_before, 0), np.zeros_like(count)]))
-
-
-def packed(keys: np.ndarray, prior: np.ndarray, text: np.ndarray, count: np.ndarray,
-           ranges: int, key_bits: int) -> tuple[np.ndarray, list[tuple[int, list[bytes]]]]:
-    """What frequent words add to the loss of each text, and the rest by range.
-
-    A range has [keys, their texts, times in the text, priors], each key once per text, in ascending order.
+    hashes, before, pair, opens = pair_hashes(words)
+    text = words.text_of_word
+    slots, n_texts = slot_of(hashes), len(words.counts)
+    count_before = np.where(opens, corpus.texts, corpus.words[slot_of(before)])
+    count_pair, split = corpus.pairs[slot_of(pair)], count_before > corpus.frequent
+    loss = np.zeros(n_texts)
+    for counts, values, chosen, sign in ((count_before, before, split, 1),
+                                         (count_pair, pair, split & (count_pair > corpus.frequent), -1)):
+        at = np.flatnonzero(chosen)
+        if len(at):
+            own, first, times = np.unique(mix(values[at] + text[at].astype(np.uint64)), return_index=True, return_counts=True)
+            of = at[first]
+            # A text that holds nearly all of them leaves too little to tell; one is the least.
+            loss += np.bincount(text[of], sign * times * np.log(np.maximum(counts[of] - times, 1)), n_texts)
+    sent = ~(split & (count_pair > corpus.frequent))
+    before, hashes, slots, split, count_before = (x[sent] for x in (before, hashes, slots, split, count_before))
+    ranges = np.where(split, count_before // corpus.frequent + 1, 1).astype(np.uint64)
+    first_bits, second_bits = corpus.bits
+    second = mix(hashes)
+    first = mix(before + second % ranges * _U64(0x9E3779B97F4A7C15)) >> _U64(64 - first_bits)
+    first = first & ~_U64(1) | split.astype(np.uint64)
+    share = np.log(corpus.ending_share[slots] * ranges)
+    return (first << _U64(second_bits) | second >> _U64(64 - second_bits),
+            np.clip(np.round(STEPS * (TOP_SHARE - share)), 0, 255).astype(np.uint8), text[sent], loss)
+
+
+def packed(keys: np.ndarray, share: np.ndarray, text: np.ndarray, ranges: int, key_bits: int) -> list[tuple[int, list[bytes]]]:
+    """By range: [keys, their texts, times in the text, q], each key once per text, in ascending order."""
+    order = np.argsort(keys, kind="stable")  # texts come in ascending order
+    keys, text = keys[order], text[order]
+    fresh = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])])[:len(keys)])
+    times = np.diff(np.append(fresh, len(keys))).astype(np.uint32)
+    keys, text, share = keys[fresh], text[fresh].astype(np.uint16), share[order[fresh]]
+    cuts = np.searchsorted(keys, np.array([(r << key_bits) // ranges for r in range(ranges)] + [1 << key_bits], np.uint64))
+    return [(r, [squeeze(np.diff(keys[a:b], prepend=_U64(0))), squeeze(text[a:b]), squeeze(times[a:b]), squeeze(share[a:b])])
+            for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+
+
+def _sums(groups: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """For every entry, the sum of each of ``values`` over the entries of its group."""
+    _, where = np.unique(groups, return_inverse=True)
+    return [np.bincount(where, v)[where] for v in values]
+
+
+def range_losses(packs: list[tuple[bytes, bytes, bytes, bytes]], second_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For the packs of one range: (texts, loss of each) by the counts of all other texts.
+
+    A first word whose pairs are cut by the range's edge is judged by those on either side.
     """
-    both = keys << _U64(TEXT_BITS) | text.astype(np.uint64)
-    order = np.argsort(both)
-    both = both[order]
-    fresh = np.flatnonzero(np.concatenate([[True], both[1:] != both[:-1]]))
-    times, order = np.diff(np.append(fresh, len(both))), order[fresh]
-    known = count[order] > 0
-    own, n = times[known], count[order[known]]
-    loss = np.bincount(text[order[known]], own * np.log(n - own + PRIOR_SHARE * n), int(text.max()) + 1)
-    both, times, prior = both[fresh[~known]], times[~known], prior[order[~known]]
-    bits = key_bits + 1 + TEXT_BITS
-    keys, text = both >> _U64(TEXT_BITS), (both & _U64((1 << TEXT_BITS) - 1)).astype(np.uint16)
-    cuts = np.searchsorted(both, np.array([(r << bits) // ranges for r in range(ranges)] + [1 << bits], np.uint64))
-    return loss, [(r, [squeeze(np.diff(keys[a:b], prepend=_U64(0))), squeeze(text[a:b]),
-                       squeeze(times[a:b].astype(np.uint32)), squeeze(prior[a:b])])
-                  for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
-
-
-def range_losses(packs: list[tuple[bytes, bytes, bytes, bytes]], prior_weight: float) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For the packs of one range: (texts, loss of each) by the counts of all other texts."""
     keys = [np.cumsum(unsqueeze(p[0], np.uint64), dtype=np.uint64) for p in packs]
     cuts = np.cumsum([0, *map(len, keys)])
-    keys = np.concatenate(keys)
+    order = np.argsort(np.concatenate(keys), kind="stable")
+    keys = np.concatenate(keys)[order]
     text = np.concatenate([unsqueeze(p[1], np.uint16) for p in packs])
-    times = np.concatenate([unsqueeze(p[2], np.uint32) for p in packs]).astype(np.int64)
-    prior = np.concatenate([unsqueeze(p[3], np.uint8) for p in packs])
-    order = np.argsort(keys)
-    ordered = keys[order]
-    fresh = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    total = np.add.reduceat(times[order], fresh)
-    others = np.empty(len(keys), np.int64)
-    others[order] = np.repeat(total, np.diff(np.append(fresh, len(keys))))
-    others -= times
-    loss = times * np.log(others + prior_weight * np.exp(prior / -STEPS))
-    loss[(keys & _U64(1)) == 1] *= -1
+    times = np.concatenate([unsqueeze(p[2], np.uint32) for p in packs]).astype(np.int64)[order]
+    share = np.exp(TOP_SHARE - np.concatenate([unsqueeze(p[3], np.uint8) for p in packs])[order] / STEPS)
+    fresh = np.concatenate([[True], keys[1:] != keys[:-1]])
+    pair = np.cumsum(fresh) - 1
+    total = np.bincount(pair, times).astype(np.int64)
+    cut = discounts(total)
+    taken = cut[np.minimum(total, 3)]
+    first = keys >> _U64(second_bits)
+    word = np.cumsum(np.concatenate([[True], first[1:] != first[:-1]])) - 1
+    count, mass = np.bincount(word, times), np.bincount(word[fresh], taken)
+    others = total[pair] - times
+    # What the text itself adds to its first words' counts and masses.
+    pack = np.searchsorted(cuts, order, "right") - 1
+    own, own_mass = _sums((word << 32) + (pack << TEXT_BITS) + text[order], times, taken[pair] - cut[np.minimum(others, 3)])
+    # Where no other text has the first word, only q is left.
+    mass = np.maximum(mass[word] - own_mass, cut[1])
+    chance = others - cut[np.minimum(others, 3)] + mass * share
+    loss = np.empty(len(keys))
+    loss[order] = times * (np.where((first & _U64(1)) == 1, 0, np.log(np.maximum(count[word] - own, mass))) - np.log(chance))
     out = []
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         sums = np.bincount(text[a:b], loss[a:b])
@@ -166,31 +268,30 @@ def range_losses(packs: list[tuple[bytes, bytes, bytes, bytes]], prior_weight: f
     return out
 
 
-def word_losses(docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
+def word_losses(docs: DataFrame, key_col: str, text_col: str, least_frequent: int = LEAST_FREQUENT) -> DataFrame:
     """(``key_col``, word_loss): the loss of each text, all its words together.
 
     ``key_col`` is a long that tells different texts apart; equal texts give one row.
-    Texts without words have a loss of 0 or no row.
+    Texts without words have a loss of 0 or no row. Words and pairs found more than
+    ``least_frequent`` times may be judged by the tables of frequent ones.
     """
-    slots = slot_counts(docs, text_col)
-    n_words, ranges = max(1, int(slots[:SLOTS].sum())), shuffle_partitions(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(slots)
-    prior_weight = PRIOR_SHARE * n_words
+    corpus = corpus_counts(docs, text_col, least_frequent)
+    ranges = corpus.n_words // RANGE_WORDS + 1
+    (first_bits, second_bits), shared = corpus.bits, docs.sparkSession.sparkContext.broadcast(corpus)
 
     def send(batches):
         pack, held, texts, n = TaskContext.get().partitionId() << 32, [], [], 0
 
         def rows():
-            loss, found = packed(*(np.concatenate(x) for x in zip(*held, strict=True)), ranges, hash_bits(n_words))
-            ids = np.concatenate(texts)
-            loss = np.concatenate([loss, np.zeros(len(ids) - len(loss))])
+            *pairs, loss = (np.concatenate(x) for x in zip(*held, strict=True))
+            found, ids = packed(*pairs, ranges, first_bits + second_bits), np.concatenate(texts)
             found.insert(0, (-1, [squeeze(ids), b"", squeeze(loss), b""]))
             # The list of a pack's texts travels with one of the ranges.
             return pa.record_batch(
                 [pa.array([r if r >= 0 else pack % ranges for r, _ in found], pa.int32()),
                  pa.array([pack] * len(found), pa.int64()), pa.array([r < 0 for r, _ in found]),
                  *[pa.array([p[k] for _, p in found], pa.binary()) for k in range(4)]],
-                ["range", "pack", "is_list", "keys", "texts", "times", "priors"])
+                ["range", "pack", "is_list", "keys", "texts", "times", "shares"])
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             for at, to, words in words_of(batch.column(1)):
@@ -206,8 +307,8 @@ def word_losses(docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
                     part = Words(words.data, words.text_start[a:b + 1], words.start[low:high], words.end[low:high],
                                  words.first[a:b + 1] - low)
                     if low < high:
-                        keys, prior, text, count = pairs_of(part, shared.value)
-                        held.append((keys, prior, text + sum(map(len, texts)), count))
+                        keys, share, text, loss = pairs_of(part, shared.value)
+                        held.append((keys, share, text + sum(map(len, texts)), loss))
                         texts.append(ids[at + a:at + b])
                         n += high - low
         if held:
@@ -216,8 +317,8 @@ def word_losses(docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
     def judge(table: pa.Table) -> pa.Table:
         lists = table.filter(table["is_list"])
         rest = table.filter(pc.invert(table["is_list"]))
-        packs = list(zip(*(rest[c].to_pylist() for c in ("keys", "texts", "times", "priors")), strict=True))
-        found = range_losses(packs, prior_weight) if packs else []
+        packs = list(zip(*(rest[c].to_pylist() for c in ("keys", "texts", "times", "shares")), strict=True))
+        found = range_losses(packs, second_bits) if packs else []
         return pa.table({
             "pack": pa.array([*lists["pack"].to_pylist(), *rest["pack"].to_pylist()], pa.int64()),
             "ids": pa.array([*lists["keys"].to_pylist(), *[None] * len(found)], pa.binary()),
@@ -233,7 +334,7 @@ def word_losses(docs: DataFrame, key_col: str, text_col: str) -> DataFrame:
                 total[unsqueeze(texts, np.uint16)] += unsqueeze(losses, np.float32)
         return pa.table({"key": ids, "word_loss": total})
     return (docs.select(key_col, text_col)
-            .mapInArrow(send, "range int, pack long, is_list boolean, keys binary, texts binary, times binary, priors binary")
+            .mapInArrow(send, "range int, pack long, is_list boolean, keys binary, texts binary, times binary, shares binary")
             .groupBy("range").applyInArrow(judge, "pack long, ids binary, texts binary, losses binary")
             .groupBy("pack").applyInArrow(gather, "key long, word_loss double")
             .groupBy(F.col("key").alias(key_col)).agg(F.avg("word_loss").alias("word_loss")))

@@ -29,6 +29,7 @@ from farebox.llm import (
     urls,
     word_model,
 )
+from farebox.llm.words import split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, id string"
@@ -161,22 +162,47 @@ def test_words_in_no_order_are_harder(spark):
     assert not any(got[i].kept for i in range(300, 305))
 
 
-def test_counts_of_all_ranges_equal_brute_force(spark):
+def test_word_losses_equal_brute_force_kneser_ney(spark):
+    rng = random.Random(4)
     texts = ["a b a b c", "b a b d", "a b", "語語 a b", "a b", ""]
+    texts += [" ".join(rng.choices("abcdefgh", range(1, 9), k=rng.randint(1, 30))) for _ in range(40)]
+    texts = list(dict.fromkeys(texts))
     docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string").repartition(3)
     split = [t.replace("語語", "語 語").split() for t in texts]
-    n = sum(map(len, split))
-    single, pairs = Counter(w for t in split for w in t), [Counter(zip([None, *t], t, strict=False)) for t in split]
-    single[None] = len(texts)
+    pairs = [Counter(zip([None, *t], t, strict=False)) for t in split]
+    total = sum(pairs, Counter())
+    cut = word_model.discounts(np.array(list(total.values())))
+    corpus = word_model.corpus_counts(docs, "text")
+    assert (corpus.texts, corpus.n_words) == (len(texts) - 1, sum(map(len, split)))
+    vocabulary = sorted({w for t in split for w in t})
+    data = np.frombuffer(" ".join(vocabulary).encode(), np.uint8)
+    slots = word_model.slot_of(split_words(data, np.array([0, len(data)])).hashes())
+    share = dict(zip(vocabulary, corpus.ending_share[slots], strict=True))
+    for w in vocabulary:  # estimates of how many different words come before w
+        assert corpus.endings[slots[vocabulary.index(w)]] == pytest.approx(sum(x == w for _, x in total), rel=0.6, abs=1)
+
     got = {r.key: r.word_loss for r in word_model.word_losses(docs, "key", "text").collect()}
-    assert got.pop(5, 0) == 0 and sorted(got) == [0, 1, 2, 3, 4]
-    for i, own in enumerate(pairs[:5]):
-        before, loss = Counter(v for v, _ in own.elements()), 0
+    for i, own in enumerate(pairs):
+        others, loss = total - own, 0
         for (v, w), times in own.items():
-            prior = np.exp(-round(-2 * np.log(single[v] * single[w] / n ** 2)) / 2)
-            loss -= times * np.log(sum(p[v, w] for p in pairs) - times + 0.1 * n * prior)
-        loss += sum(times * np.log(1.1 * single[v] - times) for v, times in before.items())
-        assert got[i] == pytest.approx(loss, abs=1e-3)
+            after = [n for (x, _), n in others.items() if x == v]
+            mass = max(sum(cut[min(n, 3)] for n in after), cut[1])
+            q = np.exp(-round(-2 * np.log(share[w])) / 2)
+            n = others[v, w]
+            loss -= times * np.log((n - cut[min(n, 3)] + mass * q) / max(sum(after), mass))
+        assert got.get(i, 0) == pytest.approx(loss, rel=1e-4, abs=1e-3)
+
+
+def test_frequent_words_and_pairs_are_judged_alike(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(300)]
+    texts = ["so it goes " + " ".join(rng.choices(words, [1 / (i + 1) for i in range(300)], k=60)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string").repartition(3)
+    ranges, tables = ({r.key: r.word_loss for r in word_model.word_losses(docs, "key", "text", least).collect()}
+                      for least in (1 << 20, 150))
+    assert len(tables) == 400
+    for key, loss in ranges.items():
+        assert tables[key] == pytest.approx(loss, rel=0.06)
 
 
 def test_gram_probabilities_add_up():
