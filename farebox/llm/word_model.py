@@ -45,8 +45,8 @@ FREQUENT, LEAST_FREQUENT = 64, 4096
 SPARE_BITS, TEXT_BITS = 4, 15
 PACK_WORDS = 1 << 21
 RANGE_WORDS = 1 << 21
-# Logarithms of q are sent in steps of a half, from ``-TOP_SHARE`` on.
-STEPS, TOP_SHARE = 2, 8
+# Logarithms of q are sent in steps of a half, from ``-TOP_SHARE`` on, and losses come back in ``LOSS_STEPS`` to one.
+STEPS, TOP_SHARE, LOSS_STEPS = 2, 8, 1024
 _U64 = np.uint64
 _BEFORE_TEXT = _U64(0x5851F42D4C957F2D)
 
@@ -138,21 +138,21 @@ def corpus_counts(docs: DataFrame, text_col: str, least_frequent: int = LEAST_FR
                 rank = np.bitwise_count((rest & (~rest + _U64(1))) - _U64(1)) + np.uint8(1)
                 np.maximum.at(registers, slots * REGISTERS + (pair & _U64(REGISTERS - 1)).astype(np.int64), rank)
         yield pa.record_batch([pa.array(["texts"]), pa.array([0], pa.int32()),
-                               pa.array([np.array([texts]).tobytes()], pa.binary())], ["kind", "part", "counts"])
+                               pa.array([squeeze(np.array([texts]))], pa.binary())], ["kind", "part", "counts"])
         for kind, table in (("words", n), ("pairs", pairs), ("endings", registers)):
             for part, own in enumerate(table.reshape(SLOTS // piece, -1)):  # in pieces, so that many tasks add them up
                 if own.any():
                     yield pa.record_batch([pa.array([kind]), pa.array([part], pa.int32()),
-                                           pa.array([own.tobytes()], pa.binary())], ["kind", "part", "counts"])
+                                           pa.array([squeeze(own)], pa.binary())], ["kind", "part", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
         if table["kind"][0].as_py() == "endings":
             total = np.zeros(piece * REGISTERS, np.uint8)
             for c in table["counts"]:
-                np.maximum(total, np.frombuffer(c.as_py(), np.uint8), out=total)
+                np.maximum(total, unsqueeze(c.as_py(), np.uint8), out=total)
             total = distinct_in(total.reshape(piece, REGISTERS)).astype(np.int64)
         else:
-            total = sum(np.frombuffer(c.as_py(), np.int64) for c in table["counts"])
+            total = sum(unsqueeze(c.as_py(), np.int64) for c in table["counts"])
         return pa.table({"kind": table["kind"][:1], "part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
     found = {kind: np.zeros(SLOTS, np.int64) for kind in ("texts", "words", "pairs", "endings")}
     schema = "kind string, part int, counts binary"
@@ -214,17 +214,23 @@ def pairs_of(words: Words, corpus: CorpusCounts) -> tuple[np.ndarray, np.ndarray
 
 
 def packed(keys: np.ndarray, share: np.ndarray, text: np.ndarray, ranges: int, key_bits: int) -> list[tuple[int, list[bytes]]]:
-    """By range: [keys, their texts, times in the text, q], each key once per text, in ascending order."""
+    """By range: [keys, their texts, times in the text, q of each different key], each key once per text, in ascending order."""
     order = np.argsort(keys, kind="stable")  # texts come in ascending order
     keys, text = keys[order], text[order]
     fresh = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])])[:len(keys)])
     times = np.diff(np.append(fresh, len(keys))).astype(np.uint32)
     keys, text, share = keys[fresh], text[fresh].astype(np.uint16), share[order[fresh]]
     cuts = np.searchsorted(keys, np.array([(r << key_bits) // ranges for r in range(ranges)] + [1 << key_bits], np.uint64))
-    return [(r, [squeeze(np.diff(keys[a:b], prepend=_U64(0))), squeeze(text[a:b]), squeeze(times[a:b]), squeeze(share[a:b])])
+    return [(r, [squeeze(np.diff(keys[a:b], prepend=_U64(0))), squeeze(text[a:b]), squeeze(times[a:b]),
+                 squeeze(share[a:b][changes(keys[a:b])])])
             for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
 
 
+def changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    return np.concatenate([[True], values[1:] != values[:-1]])
+
+
 def _sums(groups: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     """For every entry, the sum of each of ``values`` over the entries of its group."""
     _, where = np.unique(groups, return_inverse=True)
@@ -237,19 +243,20 @@ def range_losses(packs: list[tuple[bytes, bytes, bytes, bytes]], second_bits: in
     A first word whose pairs are cut by the range's edge is judged by those on either side.
     """
     keys = [np.cumsum(unsqueeze(p[0], np.uint64), dtype=np.uint64) for p in packs]
+    steps = [unsqueeze(p[3], np.uint8)[np.cumsum(changes(k)) - 1] for p, k in zip(packs, keys, strict=True)]
     cuts = np.cumsum([0, *map(len, keys)])
     order = np.argsort(np.concatenate(keys), kind="stable")
     keys = np.concatenate(keys)[order]
     text = np.concatenate([unsqueeze(p[1], np.uint16) for p in packs])
     times = np.concatenate([unsqueeze(p[2], np.uint32) for p in packs]).astype(np.int64)[order]
-    share = np.exp(TOP_SHARE - np.concatenate([unsqueeze(p[3], np.uint8) for p in packs])[order] / STEPS)
-    fresh = np.concatenate([[True], keys[1:] != keys[:-1]])
+    share = np.exp(TOP_SHARE - np.concatenate(steps)[order] / STEPS)
+    fresh = changes(keys)
     pair = np.cumsum(fresh) - 1
     total = np.bincount(pair, times).astype(np.int64)
     cut = discounts(total)
     taken = cut[np.minimum(total, 3)]
     first = keys >> _U64(second_bits)
-    word = np.cumsum(np.concatenate([[True], first[1:] != first[:-1]])) - 1
+    word = np.cumsum(changes(first)) - 1
     count, mass = np.bincount(word, times), np.bincount(word[fresh], taken)
     others = total[pair] - times
     # What the text itself adds to its first words' counts and masses.
@@ -319,11 +326,13 @@ def word_losses(docs: DataFrame, key_col: str, text_col: str, least_frequent: in
         rest = table.filter(pc.invert(table["is_list"]))
         packs = list(zip(*(rest[c].to_pylist() for c in ("keys", "texts", "times", "shares")), strict=True))
         found = range_losses(packs, second_bits) if packs else []
+        texts = [squeeze(np.diff(t, prepend=0).astype(np.uint16)) for t, _ in found]
+        losses = [squeeze(np.round(LOSS_STEPS * x).astype(np.int64)) for _, x in found]
         return pa.table({
             "pack": pa.array([*lists["pack"].to_pylist(), *rest["pack"].to_pylist()], pa.int64()),
             "ids": pa.array([*lists["keys"].to_pylist(), *[None] * len(found)], pa.binary()),
-            "texts": pa.array([None] * len(lists) + [squeeze(t.astype(np.uint16)) for t, _ in found], pa.binary()),
-            "losses": pa.array(lists["times"].to_pylist() + [squeeze(x.astype(np.float32)) for _, x in found], pa.binary())})
+            "texts": pa.array([None] * len(lists) + texts, pa.binary()),
+            "losses": pa.array(lists["times"].to_pylist() + losses, pa.binary())})
 
     def gather(table: pa.Table) -> pa.Table:
         at = next(i for i, x in enumerate(table["ids"].to_pylist()) if x is not None)
@@ -331,7 +340,7 @@ def word_losses(docs: DataFrame, key_col: str, text_col: str, least_frequent: in
         total = unsqueeze(table["losses"][at].as_py(), np.float64).copy()
         for texts, losses in zip(table["texts"].to_pylist(), table["losses"].to_pylist(), strict=True):
             if texts is not None:
-                total[unsqueeze(texts, np.uint16)] += unsqueeze(losses, np.float32)
+                total[np.cumsum(unsqueeze(texts, np.uint16), dtype=np.int64)] += unsqueeze(losses, np.int64) / LOSS_STEPS
         return pa.table({"key": ids, "word_loss": total})
     return (docs.select(key_col, text_col)
             .mapInArrow(send, "range int, pack long, is_list boolean, keys binary, texts binary, times binary, shares binary")
