@@ -19,11 +19,11 @@ after pickup, both zones and the distance are present, and fare and total are
 
 Every cleaned value is a function of the raw tuple, so records sharing a
 fingerprint clean to identical rows. Staging therefore filters first (the
-filter reaches the scan) and then groups by ``trip_hash`` alone, carrying the
+filter reaches the scan) and then groups by the fingerprint alone, carrying the
 cleaned row as ``max(struct(...))``. Spark plans this as a partial aggregate
 before the shuffle: copies collapse map-side, so even a tuple copied a
 billion times costs one row per task in the exchange, and the exchange is
-keyed on one 32-character column instead of all 23.
+keyed on the fingerprint's 16 bytes instead of all 23 columns.
 """
 
 from __future__ import annotations
@@ -166,22 +166,29 @@ def filter_valid_trips(raw: DataFrame, keep: list[str] | None = None) -> DataFra
     return clean_trip_values(raw, keep).where(is_valid_trip())
 
 
-def one_row_per_hash(cleaned: DataFrame, with_copies: bool = False) -> DataFrame:
-    """Collapse cleaned rows sharing ``trip_hash`` into one (their values are equal)."""
+def one_row_per_hash(cleaned: DataFrame, with_copies: bool = False, known: DataFrame | None = None) -> DataFrame:
+    """Collapse cleaned rows sharing ``trip_hash`` into one (their values are equal).
+
+    Rows whose ``trip_hash`` is in ``known`` are left out.
+    """
+    key = F.unhex("trip_hash").alias("__key")
     aggs = [F.max(F.struct(*CLEANED_COLUMNS)).alias("__row")]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
-    out = cleaned.groupBy("trip_hash").agg(*aggs)
-    return out.select("trip_hash", *[F.col(f"__row.{c}").alias(c) for c in CLEANED_COLUMNS],
+    out = cleaned.groupBy(key).agg(*aggs)
+    if known is not None:
+        out = out.join(known.select(key), "__key", "left_anti")
+    return out.select(F.lower(F.hex("__key")).alias("trip_hash"), *[F.col(f"__row.{c}").alias(c) for c in CLEANED_COLUMNS],
                       *(["copies"] if with_copies else []))
 
 
-def stage_trips(raw: DataFrame, with_copies: bool = False) -> DataFrame:
+def stage_trips(raw: DataFrame, with_copies: bool = False, known: DataFrame | None = None) -> DataFrame:
     """The 23-column staging table: one row per distinct valid raw tuple.
 
-    ``with_copies`` adds ``copies``, the number of records holding the tuple.
+    ``with_copies`` adds ``copies``, the number of records holding the tuple;
+    tuples whose ``trip_hash`` is in ``known`` are left out.
     """
-    return one_row_per_hash(with_trip_hash(raw).where(is_valid_trip()), with_copies)
+    return one_row_per_hash(with_trip_hash(raw).where(is_valid_trip()), with_copies, known)
 
 
 def dedupe_by_fingerprint(raw: DataFrame) -> DataFrame:
@@ -190,10 +197,12 @@ def dedupe_by_fingerprint(raw: DataFrame) -> DataFrame:
 
 
 def staging_rejects(raw: DataFrame) -> DataFrame:
-    """Distinct raw tuples that staging drops, with the first failing rule."""
-    return (dedupe_by_fingerprint(raw)
-            .withColumn("reason", reject_reason())
-            .where(F.col("reason").isNotNull()))
+    """Distinct raw tuples that staging drops, with the first failing rule.
+
+    Copies fail the same rule, so valid records are left out before the rest are grouped.
+    """
+    failing = with_trip_hash(raw).where(reject_reason().isNotNull())
+    return one_row_per_hash(failing, with_copies=True).withColumn("reason", reject_reason())
 
 
 def filter_period(staging: DataFrame, year: int, month: int) -> DataFrame:

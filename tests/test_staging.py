@@ -139,3 +139,18 @@ def test_filter_period_keeps_december_dropoffs_in_next_year(spark):
     df = spark.createDataFrame(rows, "trip_date date")
     got = sorted(r[0] for r in stg.filter_period(df, 2025, 12).collect())
     assert got == [dt.date(2025, 12, 1), dt.date(2025, 12, 31)]
+
+
+def test_only_failing_records_are_grouped_for_rejects(spark, tables_dir):
+    raw = stg.normalize_source_names(read_table(spark, tables_dir, "yellow_trips").drop("source_file"))
+    plan = stg.staging_rejects(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" in plan.split("Aggregate", 1)[1]
+
+
+def test_known_tuples_are_left_out(spark, tables_dir):
+    raw = stg.normalize_source_names(read_table(spark, tables_dir, "yellow_trips").drop("source_file"))
+    staged = stg.stage_trips(raw)
+    known = staged.where("pickup_location_id < 100")
+    got = stg.stage_trips(raw, known=known)
+    rest = staged.where("pickup_location_id >= 100")
+    assert got.exceptAll(rest).count() == 0 and rest.exceptAll(got).count() == 0
