@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import join_lookup
+from farebox.operators.joins import broadcast_if_small, join_lookup
+from farebox.workspace import shared_root
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -21,13 +22,29 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def may_repeat(df: DataFrame, column: str) -> DataFrame:
+    """The rows of ``df`` that can hold a repeated value of ``column``.
+
+    Numbers of one block of 64 are all different if as many bits are set as there are rows.
+    """
+    if df.schema[column].dataType.typeName() not in ("integer", "long"):
+        return df
+    value = F.col(column).cast("long")
+    block, bit = F.shiftright(value, 6), F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
+    shared_root(df.sparkSession)  # the blocks are checkpointed there
+    crowded = (df.groupBy(block.alias("__block")).agg(F.count(F.lit(1)).alias("__rows"), F.bit_or(bit).alias("__bits"))
+               .where(F.coalesce(F.bit_count("__bits"), F.lit(0)) < F.col("__rows")).select("__block").checkpoint())
+    return df.select(column).join(broadcast_if_small(crowded), block.eqNullSafe(F.col("__block")), "left_semi")
+
+
 def check_unique(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """``table_name, column_name, key_value, copies`` for each value seen more than once.
 
     One grouping per column; each is a partial aggregate, so a hot value
-    shuffles one row per task.
+    shuffles one row per task. Whole numbers are first checked 64 at a time, and
+    only those of blocks with a repeated number are grouped one by one.
     """
-    parts = [df.groupBy(F.col(c).cast("string").alias("key_value"))
+    parts = [may_repeat(df, c).groupBy(F.col(c).cast("string").alias("key_value"))
              .agg(F.count(F.lit(1)).alias("copies"))
              .where(F.col("copies") > 1)
              .select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
