@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -124,15 +124,16 @@ def plan_replay(requests: DataFrame, catalogue: DataFrame) -> list[list[PeriodLo
 
 def replay_raw_load(spark: SparkSession, requests: DataFrame, published: PublishedFiles,
                     raw: RawLayer, landing: LandingArea, ingested_at: str,
-                    resume: bool = True, after_request: Callable[[int], None] | None = None) -> list[int]:
+                    resume: bool = True, after_request: Callable[[int], None] | None = None,
+                    hooked: Collection[int] | None = None) -> list[int]:
     """Replay the request log into ``raw``; returns the request ids run by this call.
 
-    Without a hook the replay is planned as a whole: a later load
-    of a period replaces an earlier one with the same file contents, so each
-    pending file is landed and loaded once, in one job per year, and the
-    markers of a year's requests are written after its job commits. With
-    ``after_request`` (run after each request, e.g. to start a clean build)
-    the requests run one by one.
+    A later load of a period replaces an earlier one with the same file contents, so
+    requests between which nothing reads the raw layer are loaded together: each of
+    their files is landed and loaded once, in one job per year, and the markers of a
+    year's requests are written after its job commits. ``after_request`` (e.g. a clean
+    build) runs after each request, or only after those in ``hooked``, and finds the
+    periods of all requests up to that one loaded.
 
     A request counts as run only after its hook: if the hook fails, a rerun
     loads the request again, which replaces its periods, and runs the hook.
@@ -140,21 +141,24 @@ def replay_raw_load(spark: SparkSession, requests: DataFrame, published: Publish
     plan = plan_replay(requests, published.catalogue)
     pending = [steps for steps in plan
                if not (resume and path_exists(spark, _marker(raw, steps[0].request_id)))]
-    if after_request is None:
-        for year in sorted({steps[0].year for steps in pending}):
-            of_year = [steps for steps in pending if steps[0].year == year]
-            _run_steps(raw, landing, published, [s for steps in of_year for s in steps], ingested_at)
-            for steps in of_year:
-                write_marker(spark, _marker(raw, steps[0].request_id), ingested_at)
-        return [steps[0].request_id for steps in pending]
-    ran = []
+    together: list[list[PeriodLoad]] = []
     for steps in pending:
+        together.append(steps)
         request_id = steps[0].request_id
-        _run_steps(raw, landing, published, steps, ingested_at)
-        after_request(request_id)
-        write_marker(spark, _marker(raw, request_id), ingested_at)
-        ran.append(request_id)
-    return ran
+        stops = after_request is not None and (hooked is None or request_id in hooked)
+        if not stops and steps is not pending[-1]:
+            continue
+        for year in sorted({s[0].year for s in together}):
+            of_year = [s for s in together if s[0].year == year]
+            _run_steps(raw, landing, published, [s for one in of_year for s in one], ingested_at)
+            for done in of_year:
+                if not (stops and done is steps):
+                    write_marker(spark, _marker(raw, done[0].request_id), ingested_at)
+        if stops:
+            after_request(request_id)
+            write_marker(spark, _marker(raw, request_id), ingested_at)
+        together = []
+    return [steps[0].request_id for steps in pending]
 
 
 def _run_steps(raw: RawLayer, landing: LandingArea, published: PublishedFiles,

@@ -93,3 +93,20 @@ def test_resume_after_stop_equals_one_run(spark, tables_dir):
         a = raw.read().drop("ingested_at")
         b = once.read().drop("ingested_at")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_requests_between_two_hooks_are_loaded_together(spark, tables_dir, monkeypatch):
+    log = read_table(spark, tables_dir, "ingest_requests")
+    published = jobs.published_files(spark, tables_dir)
+    raw = RawLayer(spark, fresh_dir(spark, "raw-hooked"))
+    write, loads, found = RawLayer.write_periods, [], []
+    monkeypatch.setattr(RawLayer, "write_periods", lambda self, rows: (loads.append(1), write(self, rows)))
+    third = log.orderBy("requested_at", "request_id").collect()[2]["request_id"]
+
+    def hook(request_id):
+        found.append((request_id, len(loads), len(raw.periods())))
+    ran = replay_raw_load(spark, log, published, raw, LandingArea(spark, fresh_dir(spark, "l")), TS,
+                          after_request=hook, hooked=[third])
+    assert found == [(third, 1, 12)]
+    assert len(loads) == 3 and len(ran) > 3  # the rest: one load for each of two years
+    assert replay_raw_load(spark, log, published, raw, LandingArea(spark, fresh_dir(spark, "l")), TS) == []
