@@ -4,7 +4,7 @@
 dimension's distinct ids), in contiguous runs. ``sequential_keys`` numbers a large frame 1..N
 without gaps such that every key of an earlier group is below every key of a
 later group, without ever sending the whole frame, or a whole group, through
-one task:
+one task (``stored_keys`` does the same for a stored table without moving its rows):
 
 1. count rows per group (one small aggregate, a row per group);
 2. split each group into ``ceil(rows / rows_per_block)`` hash blocks of a
@@ -19,10 +19,11 @@ task after a lost executor reproduces the same keys.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import broadcast_if_small
+from farebox.operators.joins import broadcast_if_small, join_lookup
 from farebox.workspace import shared_root
 
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
@@ -47,6 +48,34 @@ def number_members(members: DataFrame, order_col: str, key_col: str) -> DataFram
             .drop(run, before))
 
 
+def stored_keys(df: DataFrame, key_col: str, group_col: str, tiebreak_col: str,
+                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Add ``key_col`` = 1..N, dense, with earlier groups below later groups, by stored position.
+
+    For rows read from Parquet files in which each group's rows follow one another. A
+    row's key is its place in the file plus a number per group and file, so rows are
+    neither shuffled nor sorted. Frames that are not read from files, or whose groups
+    are scattered in them, are numbered by ``sequential_keys``.
+    """
+    file, row, shift = "__file", "__row", "__shift"
+    try:
+        placed = df.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(row))
+    except AnalysisException:
+        return sequential_keys(df, key_col, group_col, tiebreak_col, rows_per_block)
+    runs = placed.groupBy(group_col, file).agg(
+        F.count(F.lit(1)).alias("__rows"), F.min(row).alias("__first"), F.max(row).alias("__last")).checkpoint()
+    if not runs.where(F.col("__last") - F.col("__first") + 1 != F.col("__rows")).isEmpty():
+        return sequential_keys(df, key_col, group_col, tiebreak_col, rows_per_block)
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.coalesce(F.sum("__rows").over(before.orderBy(group_col)), F.lit(0))
+    groups = runs.groupBy(group_col).agg(F.sum("__rows").alias("__rows")).select(group_col, earlier.alias("__earlier"))
+    in_group = F.coalesce(F.sum("__rows").over(before.partitionBy(group_col).orderBy(file)), F.lit(0))
+    shifts = join_lookup(runs, groups, group_col).select(
+        group_col, file, (F.col("__earlier") + in_group - F.col("__first") + 1).alias(shift)).checkpoint()
+    return (join_lookup(placed, shifts, [group_col, file])
+            .withColumn(key_col, (F.col(row) + F.col(shift)).cast("long")).drop(file, row, shift))
+
+
 def sequential_keys(df: DataFrame, key_col: str, group_col: str, tiebreak_col: str,
                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Add ``key_col`` = 1..N, dense, with earlier groups below later groups.

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators.schemas import union_by_name
 from farebox.plans.dimensions import DIMENSION_BUILDERS, DIMENSION_ID_COLUMNS, all_members
-from farebox.plans.facts import fact_trip, with_trip_month
+from farebox.plans.facts import fact_trip, in_key_order, with_trip_month
 from farebox.plans.staging import stage_trips, staging_rejects
 from farebox.plans.trip_schema import DIMENSION_TABLES, FACT_COLUMNS, FACT_TABLE, STAGING_COLUMNS, STAGING_TABLE
 from farebox.sources.catalog import register_tables
@@ -134,7 +134,7 @@ def with_staged_month(rows: DataFrame) -> DataFrame:
 
 
 def _write_by_month(rows: DataFrame, layer: CleanLayer, table: str) -> None:
-    layer.warehouse.write(with_staged_month(rows).sortWithinPartitions(STAGED_MONTH, "trip_date"), layer.folder,
+    layer.warehouse.write(in_key_order(with_staged_month(rows), STAGED_MONTH), layer.folder,
                           table, partition_by=[STAGED_MONTH])
 
 

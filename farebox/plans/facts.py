@@ -5,7 +5,7 @@ stored dimensions (broadcast after a size check). Dimensions are built from
 the same staging rows, so every id that remains has a member and the joins
 only drop rows without a vendor. ``trip_key`` numbers the rows 1..N with every
 key of a month below every key of a later month (see
-``farebox.operators.keys.sequential_keys``; rows are grouped by pickup date).
+``farebox.operators.keys.stored_keys``; rows are grouped by pickup date).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.joins import join_lookup
-from farebox.operators.keys import DEFAULT_ROWS_PER_BLOCK, sequential_keys
+from farebox.operators.keys import DEFAULT_ROWS_PER_BLOCK, stored_keys
 from farebox.plans.trip_schema import FACT_COLUMNS, FACT_MEASURES
 
 
@@ -32,6 +32,14 @@ def year_rows(staging: DataFrame, year: int) -> DataFrame:
                          & (F.col("trip_date") >= start) & (F.col("trip_date") < end))
 
 
+def in_key_order(staging: DataFrame, *first: str) -> DataFrame:
+    """Sort each task's rows as they are to be stored: fact rows of one date follow one another.
+
+    ``first`` names the storage partition, if any.
+    """
+    return staging.sortWithinPartitions(*first, F.col("vendor_id").isNull(), "trip_date")
+
+
 def with_dimension_keys(rows: DataFrame, dims: Mapping[str, DataFrame],
                         how: str = "inner") -> DataFrame:
     """Swap the four natural ids for dimension keys (broadcast joins after a size check)."""
@@ -87,7 +95,7 @@ def keyed_fact(rows: DataFrame, dims: Mapping[str, DataFrame],
                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, first_key: int = 1,
                extra: Sequence[str] = ()) -> DataFrame:
     """Number ``rows`` from ``first_key`` by pickup date, then attach dimension keys; ``extra`` columns stay."""
-    keyed = sequential_keys(rows, "trip_key", "trip_date", "trip_hash", rows_per_block)
+    keyed = stored_keys(rows, "trip_key", "trip_date", "trip_hash", rows_per_block)
     if first_key != 1:
         keyed = keyed.withColumn("trip_key", F.col("trip_key") + F.lit(first_key - 1))
     return _project(with_dimension_keys(keyed, dims, "left"), extra).select(*FACT_COLUMNS, *extra)

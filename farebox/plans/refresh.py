@@ -37,7 +37,7 @@ from farebox.plans.clean_layer import (
     write_fact,
 )
 from farebox.plans.dimensions import DIMENSION_BUILDERS, DIMENSION_ID_COLUMNS, all_members
-from farebox.plans.facts import keyed_fact, with_trip_month, year_rows
+from farebox.plans.facts import in_key_order, keyed_fact, with_trip_month, year_rows
 from farebox.plans.raw_load import with_lineage
 from farebox.plans.staging import CLEANED_COLUMNS, reject_reason, with_trip_hash
 from farebox.plans.trip_schema import FACT_TABLE, RAW_COLUMNS
@@ -181,7 +181,7 @@ def _replace_months(layer: CleanLayer, table: str, rows: DataFrame) -> None:
     """Replace the pickup months that ``rows`` holds, those left without rows included."""
     kept = rows.where(F.col("copies") > 0).drop("held")
     layer.warehouse.replace_partitions(
-        kept.sortWithinPartitions(STAGED_MONTH, "trip_date"), layer.folder, table, [STAGED_MONTH])
+        in_key_order(kept, STAGED_MONTH), layer.folder, table, [STAGED_MONTH])
     emptied = sorted(set(_months(rows)) - set(_months(kept)))
     layer.warehouse.empty_partitions(layer.folder, table, STAGED_MONTH, emptied)
 
@@ -195,8 +195,8 @@ def _renumber_fact_from(layer: CleanLayer, first_month: int) -> None:
                   .select("trip_month").distinct().collect()}
     start = F.lit(f"{year:04d}-{first_month:02d}-01").cast("date")
     rows = year_rows(layer.staging().where(F.col("trip_date") >= start), year)
-    fact = with_trip_month(keyed_fact(rows, layer.dimensions(), first_key=offset + 1)).checkpoint()
-    new_months = {r[0] for r in fact.select("trip_month").distinct().collect()}
+    fact = with_trip_month(keyed_fact(rows, layer.dimensions(), first_key=offset + 1))
+    new_months = {r[0] for r in rows.select(F.month("trip_date")).distinct().collect()}
     layer.warehouse.replace_partitions(fact.sortWithinPartitions("trip_month", "trip_date"), layer.folder,
                                        FACT_TABLE, ["trip_month"])
     layer.warehouse.empty_partitions(layer.folder, FACT_TABLE, "trip_month",

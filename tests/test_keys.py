@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from farebox.operators.keys import number_members, sequential_keys
+from farebox.operators.keys import number_members, sequential_keys, stored_keys
 
 
 def _frame(spark, n=3000):
@@ -64,3 +64,26 @@ def test_each_block_part_has_its_own_task(spark):
     keyed = sequential_keys(_frame(spark), "k", "trip_date", "trip_hash", rows_per_block=97)
     rows = keyed.groupBy(F.spark_partition_id()).count().collect()
     assert len(rows) >= 8
+
+
+def _check_numbering(keyed):
+    rows = keyed.orderBy("k").select("k", "trip_date").collect()
+    assert [r["k"] for r in rows] == list(range(1, len(rows) + 1))
+    dates = [r["trip_date"] for r in rows]
+    assert dates == sorted(dates)
+
+
+def test_stored_rows_are_numbered_where_they_lie(spark, tmp_path):
+    df = _frame(spark).repartition(5)
+    df.sortWithinPartitions("trip_date").write.parquet(f"{tmp_path}/sorted")
+    keyed = stored_keys(spark.read.parquet(f"{tmp_path}/sorted"), "k", "trip_date", "trip_hash")
+    _check_numbering(keyed)
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
+
+
+def test_scattered_and_unstored_rows_are_numbered_too(spark, tmp_path):
+    df = _frame(spark).repartition(5)
+    df.sortWithinPartitions("trip_hash").write.parquet(f"{tmp_path}/scattered")
+    _check_numbering(stored_keys(spark.read.parquet(f"{tmp_path}/scattered"), "k", "trip_date", "trip_hash"))
+    _check_numbering(stored_keys(df, "k", "trip_date", "trip_hash"))

@@ -11,6 +11,7 @@ from farebox.operators import audits as audit_ops
 from farebox.plans import jobs
 from farebox.plans import warehouse_sql as W
 from farebox.plans.audits import check_foreign_keys, check_not_null, check_unique
+from farebox.plans.facts import fact_trip
 from farebox.plans.raw_load import replay_raw_load
 from farebox.plans.refresh import refresh_period
 from farebox.plans.staging import stage_trips
@@ -164,3 +165,17 @@ def test_a_failed_hook_runs_again_on_a_rerun(spark, tables_dir, tmp_path):
         replay_raw_load(spark, request, published, raw, landing, "2025-02-01 00:00:00", after_request=build)
     assert replay_raw_load(spark, request, published, raw, landing, "2025-02-01 00:00:00", after_request=build) == [5]
     assert built == [5, 5]
+
+
+def test_repeated_whole_numbers_are_found_in_blocks(spark):
+    values = [*range(-200, 1000), -130, 63, 64, 64, None, None, 2**62, 2**62]
+    table = spark.createDataFrame([(v,) for v in values], "k bigint")
+    found = {r["key_value"]: r["copies"] for r in audit_ops.check_unique(table, "t", ["k"]).collect()}
+    assert found == {"-130": 2, "63": 2, "64": 3, None: 2, str(2**62): 2}
+    once = table.where("k BETWEEN 100 AND 900")
+    assert audit_ops.may_repeat(once, "k").count() == 0
+
+
+def test_fact_is_numbered_from_stored_staging(layer):
+    plan = fact_trip(layer.staging(), layer.dimensions(), 2025)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
