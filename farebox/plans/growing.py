@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from farebox.operators.schemas import union_by_name
 from farebox.plans.dimensions import DIMENSION_BUILDERS, DIMENSION_ID_COLUMNS, all_members
-from farebox.plans.facts import keyed_fact, year_rows
+from farebox.plans.facts import in_key_order, keyed_fact, year_rows
 from farebox.plans.staging import stage_trips
 from farebox.plans.trip_schema import DIMENSION_TABLES, FACT_COLUMNS, FACT_TABLE
-from farebox.sources.tables import Warehouse, list_names, write_marker
+from farebox.sources.tables import Warehouse, list_names, write_marker, write_parquet
 
 LOADED = "loaded_month"
 STAGING = "stg_trip"
@@ -59,7 +59,7 @@ class GrowingLayer:
     def _write(self, rows: DataFrame, table: str, month: int) -> None:
         """Replace one month; a month without rows is stored as an empty file."""
         path = f"{self.warehouse.path(self.folder, table)}/{LOADED}={month}"
-        rows.write.mode("overwrite").parquet(path)
+        write_parquet(rows, path)
 
     def add_month(self, month: int, records: DataFrame) -> bool:
         """Extend all tables by the normalized ``records`` of a month's file.
@@ -70,15 +70,13 @@ class GrowingLayer:
         """
         loaded = self.months()
         earlier = [m for m in loaded if m < month]
-        new = stage_trips(records)
-        if earlier:
-            new = new.join(self.read(STAGING, earlier).select("trip_hash"), "trip_hash", "left_anti")
+        new = stage_trips(records, known=self.read(STAGING, earlier) if earlier else None)
         if month in loaded:
             if _same_keys(new, self.read(STAGING, [month])):
                 return False
         if any(m > month for m in loaded):
             raise ChangedFile(f"the file of {self.year}-{month:02d} has other records, and later months are loaded")
-        self._write(new, STAGING, month)
+        self._write(in_key_order(new), STAGING, month)
         staged = self.warehouse.read(self.folder, STAGING).where(F.col(LOADED) == month).drop(LOADED)
 
         known = {name: self.read(name, earlier).drop(LOADED) if earlier else None for name in DIMENSION_TABLES}
