@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.sources.tables import COMPRESSION, write_parquet
+
 
 def write_table(df: DataFrame, name: str, mode: str = "replace") -> None:
     """Write ``df`` to the named table; ``mode`` is ``replace`` or ``append``."""
@@ -26,9 +28,9 @@ def write_table(df: DataFrame, name: str, mode: str = "replace") -> None:
     base = (spark.catalog.getDatabase(database).locationUri if database
             else spark.conf.get("spark.sql.warehouse.dir"))
     path = f"{base.rstrip('/')}/{name.split('.')[-1]}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
+    write_parquet(df, path, "errorifexists")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.createTable(name, path=path, source="parquet", compression=COMPRESSION)
 
 
 def register_tables(spark: SparkSession, database: str, paths: dict[str, str],

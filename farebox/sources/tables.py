@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+COMPRESSION = "zstd"  # fingerprints are written as text, which faster codecs leave at twice their size
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -82,7 +84,7 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: Sequence[str] | None = None, dynamic: bool = False) -> None:
     """Write ``df`` as Parquet; ``dynamic`` replaces only the written partitions."""
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if dynamic:

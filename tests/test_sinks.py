@@ -78,3 +78,13 @@ def test_register_tables_points_at_stored_folders(spark):
     names = register_tables(spark, "registered_test", {"passengers": path})
     assert names == ["registered_test.passengers"]
     assert spark.table("registered_test.passengers").count() == len(PASSENGERS)
+
+
+def test_named_tables_are_stored_compactly(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS compact_test LOCATION '{tmp_path}/compact'")
+    rows = spark.range(50).selectExpr("id", "md5(CAST(id AS string)) AS fingerprint")
+    for mode in ("replace", "append"):
+        write_table(rows, "compact_test.t", mode)
+    files = spark.table("compact_test.t").inputFiles()
+    assert spark.table("compact_test.t").count() == 100
+    assert all(f.endswith(".zstd.parquet") for f in files)
