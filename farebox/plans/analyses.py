@@ -11,7 +11,7 @@ from farebox.operators.joins import broadcast_if_small, join_lookup
 from farebox.plans.clean_layer import CleanLayer
 from farebox.plans.facts import keyed_fact, year_rows
 from farebox.plans.staging import trip_fingerprint, with_raw_columns
-from farebox.plans.trip_schema import RAW_COLUMNS, SOURCE_COLUMNS
+from farebox.plans.trip_schema import FACT_COLUMNS, RAW_COLUMNS, SOURCE_COLUMNS
 
 CHARGES = RAW_COLUMNS[10:]
 
@@ -26,9 +26,10 @@ def flag_refunded_trips(records: DataFrame, layer: CleanLayer) -> DataFrame:
     refunds = with_raw_columns(records).where(F.col("total_amount") < 0)
     trips = refunds.withColumns({c: -F.col(c) for c in CHARGES})
     taken_back = trips.select(trip_fingerprint(trips).alias("trip_hash")).distinct().withColumn("refunded", F.lit(True))
-    rows = year_rows(layer.staging(), layer.year).join(broadcast_if_small(taken_back), "trip_hash", "left")
-    rows = rows.withColumn("refunded", F.coalesce("refunded", F.lit(False)))
-    return keyed_fact(rows, layer.dimensions(), extra=["refunded"])
+    # Numbered before the join, while the rows still have their places in the stored table.
+    fact = keyed_fact(year_rows(layer.staging(), layer.year), layer.dimensions(), extra=["trip_hash"])
+    return (fact.join(broadcast_if_small(taken_back), "trip_hash", "left")
+            .select(*FACT_COLUMNS, F.coalesce("refunded", F.lit(False)).alias("refunded")))
 
 
 def changed_records(loaded: DataFrame, republished: DataFrame) -> DataFrame:

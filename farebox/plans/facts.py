@@ -74,7 +74,7 @@ def _project(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         "dropoff_location_key",
         F.lit(1).cast("int").alias("trip_count"),
         *[F.col(c).cast("decimal(12,2)").alias(c) for c in FACT_MEASURES],
-        *extra,
+        *[c for c in extra if c != "trip_hash"],
     )
 
 
