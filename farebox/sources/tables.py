@@ -8,13 +8,15 @@ replaced and all others stay untouched.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+OPEN_FILES = 64
 COMPRESSION = "zstd"  # fingerprints are written as text, which faster codecs leave at twice their size
 
 
@@ -81,6 +83,21 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+@contextmanager
+def open_partitions(spark: SparkSession, most: int = OPEN_FILES) -> Iterator[None]:
+    """Let each task write up to ``most`` partitions side by side.
+
+    Otherwise Spark sorts a task's rows by partition first and holds them all in memory for it.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: Sequence[str] | None = None, dynamic: bool = False) -> None:
     """Write ``df`` as Parquet; ``dynamic`` replaces only the written partitions."""
@@ -89,7 +106,8 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
         writer = writer.partitionBy(*partition_by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    with open_partitions(df.sparkSession):
+        writer.parquet(path)
 
 
 @dataclass

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.plans.passengers import NUMERIC_COLUMNS, impute_passenger_csv, scan_passenger_csv
 from farebox.sources.catalog import register_tables, scan_table, write_table
 from farebox.sources.csv import sink_csv, write_csv
+from farebox.sources.tables import open_partitions, write_parquet
 from farebox.workspace import fresh_dir
 
 # Passenger rows made up for the test: names with commas and parentheses, gaps.
@@ -88,3 +92,18 @@ def test_named_tables_are_stored_compactly(spark, tmp_path):
     files = spark.table("compact_test.t").inputFiles()
     assert spark.table("compact_test.t").count() == 100
     assert all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_partitions_are_written_without_sorting_rows_first(spark):
+    """A task that writes several partitions must not hold all its rows to sort them."""
+    name = f"sorted_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {name} (n BIGINT, part BIGINT) USING parquet PARTITIONED BY (part)")
+    explain = f"EXPLAIN INSERT INTO {name} SELECT id, id % 3 FROM range(9)"
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    assert "Sort" in spark.sql(explain).first()[0]
+    with open_partitions(spark):
+        assert "Sort" not in spark.sql(explain).first()[0]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+    path = fresh_dir(spark, "partitions")
+    write_parquet(spark.range(300).coalesce(1).withColumn("part", F.col("id") % 100), path, partition_by=["part"])
+    assert spark.read.parquet(path).where("part = id % 100").count() == 300
