@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from farebox.operators.schemas import union_by_name
 from farebox.plans.dimensions import DIMENSION_BUILDERS, DIMENSION_ID_COLUMNS, all_members
 from farebox.plans.facts import fact_trip, in_key_order, with_trip_month
-from farebox.plans.staging import stage_trips, staging_rejects
+from farebox.plans.staging import (
+    LEAST_SPLIT,
+    dedupe_by_fingerprint,
+    is_valid_trip,
+    split_copies,
+    stage_trips,
+    staging_rejects,
+    with_trip_hash,
+)
 from farebox.plans.trip_schema import DIMENSION_TABLES, FACT_COLUMNS, FACT_TABLE, STAGING_COLUMNS, STAGING_TABLE
 from farebox.sources.catalog import register_tables
 from farebox.sources.tables import Warehouse, list_names, write_marker
@@ -134,17 +142,26 @@ def with_staged_month(rows: DataFrame) -> DataFrame:
 
 
 def _write_by_month(rows: DataFrame, layer: CleanLayer, table: str) -> None:
-    layer.warehouse.write(in_key_order(with_staged_month(rows), STAGED_MONTH), layer.folder,
-                          table, partition_by=[STAGED_MONTH])
+    layer.warehouse.write(with_staged_month(rows), layer.folder, table, partition_by=[STAGED_MONTH])
 
 
-def write_staging(raw: DataFrame, layer: CleanLayer) -> None:
+def write_staging(raw: DataFrame, layer: CleanLayer, least_split: int = LEAST_SPLIT) -> None:
     """Stage normalized raw records and store the result by pickup month.
 
     The stored table also holds each tuple's ``copies``, so that a republished
-    file can be subtracted without looking at the other files again.
+    file can be subtracted without looking at the other files again. Records without
+    copies are stored by the task that reads them, and only the others are grouped, if there
+    are at least ``least_split`` records and not too many of them are copies.
     """
-    _write_by_month(stage_trips(raw, with_copies=True), layer, layer.staging_table)
+    parts = split_copies(raw, least_split)
+    if parts is None:
+        rows = in_key_order(stage_trips(raw, with_copies=True))
+    else:
+        once, others = parts
+        once = in_key_order(once, F.col("tpep_pickup_datetime").cast("timestamp_ntz").cast("date"))
+        once = with_trip_hash(once).where(is_valid_trip()).withColumn("copies", F.lit(1).cast("long"))
+        rows = once.unionByName(in_key_order(dedupe_by_fingerprint(others).where(is_valid_trip())))
+    _write_by_month(rows, layer, layer.staging_table)
 
 
 def write_rejects(raw: DataFrame, layer: CleanLayer) -> None:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.operators.joins import join_lookup
@@ -32,12 +32,13 @@ def year_rows(staging: DataFrame, year: int) -> DataFrame:
                          & (F.col("trip_date") >= start) & (F.col("trip_date") < end))
 
 
-def in_key_order(staging: DataFrame, *first: str) -> DataFrame:
-    """Sort each task's rows as they are to be stored: fact rows of one date follow one another.
+def in_key_order(trips: DataFrame, date: Column | None = None) -> DataFrame:
+    """Sort each task's trips as they are to be stored: fact rows of one date follow one another.
 
-    ``first`` names the storage partition, if any.
+    ``date`` is the pickup date (``trip_date`` by default). Trips without a vendor come last.
     """
-    return staging.sortWithinPartitions(*first, F.col("vendor_id").isNull(), "trip_date")
+    date = F.col("trip_date") if date is None else date
+    return trips.sortWithinPartitions(F.col("vendor_id").isNull(), date)
 
 
 def with_dimension_keys(rows: DataFrame, dims: Mapping[str, DataFrame],

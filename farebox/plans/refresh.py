@@ -181,7 +181,7 @@ def _replace_months(layer: CleanLayer, table: str, rows: DataFrame) -> None:
     """Replace the pickup months that ``rows`` holds, those left without rows included."""
     kept = rows.where(F.col("copies") > 0).drop("held")
     layer.warehouse.replace_partitions(
-        in_key_order(kept, STAGED_MONTH), layer.folder, table, [STAGED_MONTH])
+        in_key_order(kept), layer.folder, table, [STAGED_MONTH])
     emptied = sorted(set(_months(rows)) - set(_months(kept)))
     layer.warehouse.empty_partitions(layer.folder, table, STAGED_MONTH, emptied)
 

@@ -52,6 +52,12 @@ from farebox.plans.trip_schema import (
     UNKNOWN_PAYMENT_CODE,
     WHOLE_NUMBER_COLUMNS,
 )
+from farebox.workspace import shared_root
+
+# Repeated tuples, at 8 bytes each, that are sent to every task to find their records.
+MOST_REPEATED = 4_000_000
+# Fewer records are shuffled sooner than they are read again.
+LEAST_SPLIT = 1_000_000
 
 CLEANED_COLUMNS = [c for c in STAGING_COLUMNS if c != "trip_hash"]
 
@@ -85,6 +91,21 @@ def _as_text(name: str, df: DataFrame) -> Column:
     return value.cast("string")
 
 
+def tuple_number(df: DataFrame) -> Column:
+    """A 64-bit number of a raw record's 20 values, much cheaper than its fingerprint.
+
+    Records of equal fingerprints have equal numbers; a few different records may share one.
+    """
+    def plain(name: str) -> Column:
+        dtype, value = df.schema[name].dataType.simpleString(), _raw(name, df)
+        if dtype in ("double", "float"):
+            return value.cast("double") + F.lit(0.0)  # which turns -0.0 into 0.0
+        if dtype == "string":
+            return F.coalesce(value, F.lit(""))
+        return value.cast("timestamp_ntz") if dtype == "timestamp" else value
+    return F.xxhash64(*[plain(c) for c in RAW_COLUMNS])
+
+
 def trip_fingerprint(df: DataFrame) -> Column:
     """MD5 of the 20 raw values of a normalized trip frame, in file order."""
     return fingerprint([_as_text(c, df) for c in RAW_COLUMNS])
@@ -191,6 +212,25 @@ def stage_trips(raw: DataFrame, with_copies: bool = False, known: DataFrame | No
     return one_row_per_hash(with_trip_hash(raw).where(is_valid_trip()), with_copies, known)
 
 
+def split_copies(raw: DataFrame, least: int = LEAST_SPLIT,
+                 most: int = MOST_REPEATED) -> tuple[DataFrame, DataFrame] | None:
+    """The records of ``raw`` that have no copy, and all others, found by their ``tuple_number``.
+
+    Only the numbers are shuffled, and those that repeat are sent to every task. None if
+    that does not pay: with fewer than ``least`` records, or more than ``most`` repeated numbers.
+    """
+    if raw.count() < least:
+        return None
+    number = "__number"
+    shared_root(raw.sparkSession)  # the repeated numbers are checkpointed there
+    numbered = raw.select(*RAW_COLUMNS, tuple_number(raw).alias(number))
+    repeated = numbered.groupBy(number).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(number).checkpoint()
+    if repeated.count() > most:
+        return None
+    once, others = (numbered.join(F.broadcast(repeated), number, how).drop(number) for how in ("left_anti", "left_semi"))
+    return once, others
+
+
 def dedupe_by_fingerprint(raw: DataFrame) -> DataFrame:
     """One row per distinct raw tuple, with no filter, and ``copies`` per tuple."""
     return one_row_per_hash(with_trip_hash(raw), with_copies=True)

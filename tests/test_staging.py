@@ -8,6 +8,8 @@ from decimal import Decimal
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from farebox.plans import clean_layer as cl
+from farebox.plans import jobs
 from farebox.plans import staging as stg
 from farebox.plans.trip_schema import RAW_COLUMNS, STAGING_COLUMNS
 from farebox.plans.warehouse_sql import (
@@ -154,3 +156,23 @@ def test_known_tuples_are_left_out(spark, tables_dir):
     got = stg.stage_trips(raw, known=known)
     rest = staged.where("pickup_location_id >= 100")
     assert got.exceptAll(rest).count() == 0 and rest.exceptAll(got).count() == 0
+
+
+def test_only_records_with_copies_are_grouped(spark):
+    """Made-up trips: equal tuples in different spellings count as copies, all others stay where they are read."""
+    at = dt.datetime(2025, 5, 1, 10, 0)
+    cases = [("a", {}), ("a", {}), ("zero", {"tip_amount": 0.0}), ("zero", {"tip_amount": -0.0}),
+             ("flag", {"store_and_fwd_flag": None}), ("flag", {"store_and_fwd_flag": ""}),
+             ("nan", {"passenger_count": float("nan")}), ("nan", {"passenger_count": None}),
+             ("one", {"pu_location_id": 7}), ("late", {"do_location_id": 9}), ("bad", {"fare_amount": -1.0})]
+    raw = _trips(spark, cases).withColumns({
+        "tpep_pickup_datetime": F.lit(at).cast("timestamp_ntz"),
+        "tpep_dropoff_datetime": F.lit(at + dt.timedelta(minutes=15)).cast("timestamp_ntz")}).drop("case_name")
+    once, others = stg.split_copies(raw, least=0)
+    copied = stg.dedupe_by_fingerprint(others)
+    assert once.count() == 3 and {r["copies"] for r in copied.collect()} == {2}
+    assert stg.split_copies(raw, least=0, most=1) is None and stg.split_copies(raw) is None
+    layer = cl.CleanLayer(jobs.new_warehouse(spark, "copies"), 2025)
+    cl.write_staging(raw, layer, least_split=0)
+    expected, stored = stg.stage_trips(raw, with_copies=True), layer.staging_with_copies()
+    assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
