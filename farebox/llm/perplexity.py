@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.storage import stored
-from farebox.llm.word_model import discounts, word_losses
+from farebox.llm.word_model import Squeezed, discounts, word_losses
 from farebox.llm.words import Words, shingle_sets, window_hashes, words_of
 
 _CLASS = np.zeros(256, np.uint8)
@@ -114,7 +114,7 @@ def _discounted(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 @dataclass
-class GramModel:
+class GramModel(Squeezed):
     """Log probabilities of the seen 4-grams in ascending order, and what unseen ones fall back to.
 
     ``followers[c]`` has a bit per class seen after context c, ``start[c]`` the

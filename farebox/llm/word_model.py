@@ -66,8 +66,32 @@ def model_words(words: Words) -> Words:
     return Words(data, words.text_start, start, end, np.searchsorted(start, words.text_start))
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """Compressed bytes of an array, all first bytes first, then all second ones."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.dtype.itemsize).T
+    return len(values).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes, kind: type | np.dtype) -> np.ndarray:
+    n, width = int.from_bytes(data[:4], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[4:], n * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
+
+
+class Squeezed:
+    """Pickles its arrays compressed: every machine keeps what is broadcast on its disk."""
+
+    def __getstate__(self) -> dict:
+        return {name: (value.dtype.str, squeeze(value)) if isinstance(value, np.ndarray) else value
+                for name, value in vars(self).items()}
+
+    def __setstate__(self, state: dict):
+        for name, value in state.items():
+            setattr(self, name, unsqueeze(value[1], np.dtype(value[0])) if isinstance(value, tuple) else value)
+
+
 @dataclass
-class CorpusCounts:
+class CorpusCounts(Squeezed):
     """What all tasks know of the corpus: its size and the counts per slot of hashes."""
 
     texts: int
@@ -170,18 +194,6 @@ def discounts(counts: np.ndarray) -> np.ndarray:
     return np.clip(steps, [0, 0.1, 0.1, 0.1], [0, 0.9, 1.9, 2.9])
 
 
-def squeeze(values: np.ndarray) -> bytes:
-    """Compressed bytes of an array, all first bytes first, then all second ones."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
-    return len(values).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def unsqueeze(data: bytes, kind: type) -> np.ndarray:
-    n, width = int.from_bytes(data[:4], "little"), np.dtype(kind).itemsize
-    planes = np.frombuffer(pa.decompress(data[4:], n * width, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
-
-
 def pairs_of(words: Words, corpus: CorpusCounts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(key, q, text) of every pair that ranges judge, and the part of each text's loss that the tables tell.
 

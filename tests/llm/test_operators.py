@@ -6,6 +6,7 @@ All texts, addresses and numbers below are made up for the tests.
 from __future__ import annotations
 
 import os
+import pickle
 import random
 import re
 import zlib
@@ -309,6 +310,17 @@ def test_filter_never_misses_a_listed_address(spark):
     assert urls.may_contain(table, hashes[:, 0], hashes[:, 1]).all()
 
 
+def test_models_are_sent_compressed():
+    grams = np.arange(0, 64 ** 4, 4099, dtype=np.uint32)
+    model = perplexity.estimate(grams, np.arange(len(grams)) % 7 + 1)
+    counts = word_model.CorpusCounts(9, *(np.arange(word_model.SLOTS) % k for k in (5, 6, 7)))
+    for sent in (model, counts):
+        data = pickle.dumps(sent)
+        got, arrays = pickle.loads(data), {k: v for k, v in vars(sent).items() if isinstance(v, np.ndarray)}
+        assert len(data) < sum(v.nbytes for v in arrays.values()) / 4
+        assert all(np.array_equal(getattr(got, k), v) and getattr(got, k).dtype == v.dtype for k, v in arrays.items())
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
 def test_token_files_give_the_tokenizer_ids(docs, nothing):
     path = token_files.default_tokenizer()
