@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from farebox.llm.storage import shuffle_partitions
 from farebox.llm.words import text_column
@@ -39,6 +40,16 @@ ENCODED_AT_ONCE = 4096
 BLOCK_SCHEMA = ("part int, seq int, n_ids long, ids {id}, id_counts binary, symbol_counts binary, "
                 "first_rule int, rules binary, lengths binary, symbols binary, symbol_bytes int")
 
+# Plain letters; bytes that end a word of them; and bytes that surely don't start white space.
+_LETTER = np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+_ENDS_WORD = ~_LETTER & (np.arange(256) < 128)
+_ENDS_WORD[ord("'")] = False
+_SOLID = np.ones(256, bool)
+_SOLID[[*range(33), 0xC2, 0xE1, 0xE2, 0xE3]] = False
+# Pieces without white space but for a space in front.
+_PLAIN = r"^ ?[^\s\x0b\x1c-\x1f\x{85}\p{Z}]+$"
+
 
 def ragged_take(flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Concatenate ``flat[start[i]:start[i] + length[i]]``."""
@@ -51,63 +62,114 @@ def ragged_take(flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.n
 class PieceEncoder:
     """Encodes texts piece by piece, where that gives the same ids as whole texts.
 
-    Byte-level tokenizers split before a lone space between two other characters,
-    so a text's ids are those of its pieces, and each different piece needs
-    encoding only once. Texts with any other white space next to a space, and those
-    that hold the string of a special token, are encoded whole.
+    Byte-level tokenizers first split a text into words, numbers, marks and white space.
+    Texts are cut at such splits, before a space that leads a word and where a word of
+    plain letters ends, and each different piece needs encoding only once. Texts that hold
+    the string of a special token, and all texts of tokenizers that split in other ways,
+    are encoded whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        split = self.tokenizer.pre_tokenizer
+        line = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.line = line[0] if len(line) == 1 else None
+        self.splits = (self.line is not None and isinstance(split, ByteLevel) and split.use_regex
+                       and not split.add_prefix_space and self.tokenizer.normalizer is None)
         self.clear()
 
     def clear(self):
         self.known: dict[str, int] = {}
-        self.flat, self.lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        self.odd = [np.zeros(0, bool)]
+        self.flat, self.lengths, self.blocks = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.known_bytes = 0
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def forget(self):
+        """Keep only the pieces that several blocks had, or none if these are too many as well."""
+        kept = self.blocks > 1
+        names = [name for name, keep in zip(self.known, kept.tolist(), strict=True) if keep]
+        size = sum(map(len, names))
+        if 2 * len(names) > MAX_CACHED_PIECES or 2 * size > MAX_CACHED_BYTES:
+            return self.clear()
+        starts = np.cumsum(self.lengths) - self.lengths
+        self.flat, self.lengths = ragged_take(self.flat, starts[kept], self.lengths[kept]), self.lengths[kept]
+        self.known, self.known_bytes = dict(zip(names, range(len(names)), strict=True)), size
+        self.blocks = np.ones(len(names), np.int64)
+
+    def _has_special(self, texts: pa.LargeStringArray) -> np.ndarray:
+        found = np.zeros(len(texts), bool)
+        for content in self.special:
+            found |= pc.match_substring(texts, content).to_numpy(zero_copy_only=False)
+        return found
+
+    def _pieces(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+        """(pieces of all texts in turn, first piece of each text and the end)."""
+        whole = self._has_special(texts) if self.splits else np.ones(len(texts), bool)
+        if whole.all():
+            return texts, np.arange(len(texts) + 1)
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]
+        offsets = offsets - offsets[0]
+        cut = np.zeros(len(data) + 1, bool)
+        solid = _SOLID[data]
+        solid[offsets[:-1][offsets[:-1] < len(data)]] = False
+        cut[:-2] = (data[:-1] == 32) & solid[1:]
+        cut[1:-1] |= _LETTER[data[:-1]] & _ENDS_WORD[data[1:]]
+        for t in np.flatnonzero(whole):
+            cut[offsets[t]:offsets[t + 1]] = False
+        cut[offsets] = True
+        starts = np.flatnonzero(cut)
+        return (pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)),
+                np.searchsorted(starts, offsets))
+
+    def _encode(self, pieces: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all pieces in turn, number of ids per piece)."""
         found, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for at in range(0, len(texts), ENCODED_AT_ONCE):
-            some = texts[at:at + ENCODED_AT_ONCE]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            lengths.append(np.fromiter(map(len, ids), np.int64, len(ids)))
-            found.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths[-1].sum())))
+        plain = pc.match_substring_regex(pieces, _PLAIN).to_numpy(zero_copy_only=False) & ~self._has_special(pieces)
+        plain &= self.splits
+        names = pieces.to_pylist()
+        for at in range(0, len(names), ENCODED_AT_ONCE):
+            some, joined = names[at:at + ENCODED_AT_ONCE], plain[at:at + ENCODED_AT_ONCE]
+            # Plain pieces make one text with a line each, since a line break between them is always an id of its own.
+            text = "\n".join([*(some[i] for i in np.flatnonzero(joined)), ""])
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            breaks = ids == self.line
+            size = np.zeros(len(some), np.int64)
+            size[joined] = np.diff(np.flatnonzero(breaks), prepend=-1) - 1
+            ids = ids[~breaks]
+            rest = np.flatnonzero(~joined)
+            if len(rest):
+                odd = [e.ids for e in self.tokenizer.encode_batch_fast([some[i] for i in rest], add_special_tokens=False)]
+                start = np.cumsum(size) - size
+                size[rest] = list(map(len, odd))
+                start[rest] = len(ids) + np.cumsum(size[rest]) - size[rest]
+                ids = ragged_take(np.concatenate([ids, np.fromiter(chain.from_iterable(odd), np.uint32)]), start, size)
+            found.append(ids)
+            lengths.append(size)
         return np.concatenate(found), np.concatenate(lengths)
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in turn, number of ids per text)."""
         if len(self.known) > MAX_CACHED_PIECES or self.known_bytes > MAX_CACHED_BYTES:
-            self.clear()
-        pieces = pc.split_pattern(texts, " ")
-        first = pieces.offsets.to_numpy().astype(np.int64)
-        coded = pieces.flatten().dictionary_encode()
+            self.forget()
+        pieces, first = self._pieces(texts)
+        coded = pieces.dictionary_encode()
         names, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        new = [p for p in names if p not in self.known]
-        if new:
-            ids, lengths = self._encode([" " + p for p in new])
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            odd = np.array([not p or p[0].isspace() or p[-1].isspace() for p in new], bool)
-            self.flat, self.lengths = [np.concatenate([*self.flat, ids])], [np.concatenate([*self.lengths, lengths])]
-            self.odd = [np.concatenate([*self.odd, odd])]
-            self.known_bytes += sum(map(len, new))
-        at = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))
-        all_ids, all_lengths, odd = self.flat[0], self.lengths[0], self.odd[0][at]
-        all_starts = np.cumsum(all_lengths) - all_lengths
-        # A text's first piece has no space before it, and odd texts are encoded whole.
-        odd_before = np.concatenate([[0], np.cumsum(odd[codes])])
-        whole = odd_before[first[1:]] > odd_before[first[:-1]]
-        for content in self.special:
-            whole |= pc.match_substring(texts, content).to_numpy(zero_copy_only=False)
-        bodies = texts.to_pylist()
-        heads, head_lengths = self._encode([b if w else b.partition(" ")[0] for b, w in zip(bodies, whole, strict=True)])
-        start, length = all_starts[at][codes] + len(heads), all_lengths[at][codes]
-        length[np.repeat(whole, np.diff(first))] = 0
-        start[first[:-1]], length[first[:-1]] = np.cumsum(head_lengths) - head_lengths, head_lengths
+        at = np.fromiter((self.known.get(name, -1) for name in names), np.int64, len(names))
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            ids, lengths = self._encode(coded.dictionary.take(pa.array(new)))
+            at[new] = np.arange(len(self.known), len(self.known) + len(new))
+            self.known.update((names[i], k) for i, k in zip(new.tolist(), at[new].tolist(), strict=True))
+            self.flat, self.lengths = np.concatenate([self.flat, ids]), np.concatenate([self.lengths, lengths])
+            self.blocks = np.concatenate([self.blocks, np.zeros(len(new), np.int64)])
+            self.known_bytes += sum(len(names[i]) for i in new.tolist())
+        self.blocks[at] += 1
+        starts = np.cumsum(self.lengths) - self.lengths
+        length = self.lengths[at][codes]
         ends = np.concatenate([[0], np.cumsum(length)])
-        return ragged_take(np.concatenate([heads, all_ids]), start, length), ends[first[1:]] - ends[first[:-1]]
+        return ragged_take(self.flat, starts[at][codes], length), np.diff(ends[first])
 
 
 def compress(ids: np.ndarray, counts: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -337,6 +337,33 @@ def test_token_files_give_the_tokenizer_ids(docs, nothing):
     assert ids.tolist() == sum(expected, []) and counts.tolist() == [len(e) for e in expected]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
+def test_words_are_encoded_once_whatever_follows_them(monkeypatch):
+    encoder = token_files.PieceEncoder(token_files.default_tokenizer())
+    encoder.encode(token_files.pa.array(["a word, a word. a word; a word"], "large_string"))
+    assert set(encoder.known) == {"a", " a", " word", ",", ".", ";"}
+    encoder.encode(token_files.pa.array(["one word"], "large_string"))
+    monkeypatch.setattr(token_files, "MAX_CACHED_PIECES", 6)
+    rng = random.Random(11)
+    parts = ["a", "don't", " ", " ", "  ", "\n", "\t", ".", "'", "'s", "é", "\u00a0", "\u3000", "\x1c", "12", "中", "<|endoftext|>", "|"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000)]
+    for at in range(0, len(texts), 1000):
+        some = texts[at:at + 1000]
+        ids, counts = encoder.encode(token_files.pa.array(some, "large_string"))
+        expected = [e.ids for e in encoder.tokenizer.encode_batch(some, add_special_tokens=False)]
+        assert ids.tolist() == sum(expected, []) and counts.tolist() == [len(e) for e in expected]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
+def test_frequent_pieces_outlive_a_full_cache(monkeypatch):
+    encoder = token_files.PieceEncoder(token_files.default_tokenizer())
+    for text in ("often", "often seldom", "often rare odd scarce"):
+        ids, _ = encoder.encode(token_files.pa.array([text], "large_string"))
+    monkeypatch.setattr(token_files, "MAX_CACHED_PIECES", 4)
+    again, _ = encoder.encode(token_files.pa.array([text], "large_string"))
+    assert list(encoder.known)[0] == "often" and " seldom" not in encoder.known and again.tolist() == ids.tolist()
+
+
 def test_any_range_of_ids_can_be_read():
     counts = np.array([500, 1, 2000])
     ids = np.tile(np.arange(7, dtype=np.uint32), 400)[:counts.sum()]
