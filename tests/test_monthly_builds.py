@@ -52,6 +52,14 @@ def test_a_folder_of_files_with_two_schemas_builds_like_one_table(spark, tables_
     assert same(layer.staging(), jobs.stage_trips(spark, tables_dir))
 
 
+def test_files_are_named_by_their_own_period_whatever_the_folder_is_called(spark, trips):
+    folder = f"{fresh_dir(spark, 'published')}/green_tripdata_2025-02.parquet"
+    publish(trips, folder, range(1, 13))
+    names = {r[0] for _, records in read_monthly_files(spark, folder, "yellow", 2025)
+             for r in records.select("source_file").distinct().collect()}
+    assert names == {file_name("yellow", 2025, m) for m in range(1, 13)}
+
+
 def test_years_stay_apart_and_a_stopped_build_changes_nothing(spark, tables_dir):
     warehouse = jobs.new_warehouse(spark, "years")
     raw = jobs.raw_trips(spark, tables_dir)
