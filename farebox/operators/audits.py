@@ -26,14 +26,22 @@ def may_repeat(df: DataFrame, column: str) -> DataFrame:
     """The rows of ``df`` that can hold a repeated value of ``column``.
 
     Numbers of one block of 64 are all different if as many bits are set as there are rows.
+    Texts are all different if their 64-bit hashes are, which are shorter to shuffle and to keep.
     """
-    if df.schema[column].dataType.typeName() not in ("integer", "long"):
+    kind = df.schema[column].dataType.typeName()
+    if kind not in ("integer", "long", "string"):
         return df
-    value = F.col(column).cast("long")
-    block, bit = F.shiftright(value, 6), F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
     shared_root(df.sparkSession)  # the blocks are checkpointed there
-    crowded = (df.groupBy(block.alias("__block")).agg(F.count(F.lit(1)).alias("__rows"), F.bit_or(bit).alias("__bits"))
-               .where(F.coalesce(F.bit_count("__bits"), F.lit(0)) < F.col("__rows")).select("__block").checkpoint())
+    rows = F.count(F.lit(1)).alias("__rows")
+    if kind == "string":
+        block = F.xxhash64(column)
+        crowded = df.groupBy(block.alias("__block")).agg(rows).where("__rows > 1")
+    else:
+        value = F.col(column).cast("long")
+        block, bit = F.shiftright(value, 6), F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
+        crowded = (df.groupBy(block.alias("__block")).agg(rows, F.bit_or(bit).alias("__bits"))
+                   .where(F.coalesce(F.bit_count("__bits"), F.lit(0)) < F.col("__rows")))
+    crowded = crowded.select("__block").checkpoint()
     return df.select(column).join(broadcast_if_small(crowded), block.eqNullSafe(F.col("__block")), "left_semi")
 
 
@@ -41,8 +49,8 @@ def check_unique(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame
     """``table_name, column_name, key_value, copies`` for each value seen more than once.
 
     One grouping per column; each is a partial aggregate, so a hot value
-    shuffles one row per task. Whole numbers are first checked 64 at a time, and
-    only those of blocks with a repeated number are grouped one by one.
+    shuffles one row per task. Whole numbers are first checked 64 at a time and texts
+    by their hashes, and only those that can be repeated are grouped one by one.
     """
     parts = [may_repeat(df, c).groupBy(F.col(c).cast("string").alias("key_value"))
              .agg(F.count(F.lit(1)).alias("copies"))

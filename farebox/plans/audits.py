@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farebox.operators import audits
 from farebox.plans.clean_layer import CleanLayer
 from farebox.plans.trip_schema import DIMENSION_TABLES, FACT_COLUMNS, FACT_MEASURES, FACT_TABLE
+from farebox.sources.tables import small_parts
 
 _DIM_NAMES = {
     "dim_vendor": "vendor",
@@ -99,10 +100,11 @@ def reconcile_layers(raw: DataFrame, layer: CleanLayer) -> DataFrame:
 def audit_findings(layer: CleanLayer) -> list[str]:
     """Human-readable problems found by the three audits (empty on a sound build)."""
     problems = []
-    for r in check_unique(layer).groupBy("table_name", "column_name").count().collect():
-        problems.append(f"{r['table_name']}.{r['column_name']} repeats {r['count']} values")
-    for r in check_not_null(layer).where(F.col("null_count") > 0).collect():
-        problems.append(f"{r['table_name']}.{r['column_name']} has {r['null_count']} NULLs")
-    for r in check_foreign_keys(layer).where(F.col("orphan_count") > 0).collect():
-        problems.append(f"fact_trip.{r['column_name']} has {r['orphan_count']} orphans")
+    with small_parts(layer.warehouse.spark):
+        for r in check_unique(layer).groupBy("table_name", "column_name").count().collect():
+            problems.append(f"{r['table_name']}.{r['column_name']} repeats {r['count']} values")
+        for r in check_not_null(layer).where(F.col("null_count") > 0).collect():
+            problems.append(f"{r['table_name']}.{r['column_name']} has {r['null_count']} NULLs")
+        for r in check_foreign_keys(layer).where(F.col("orphan_count") > 0).collect():
+            problems.append(f"fact_trip.{r['column_name']} has {r['orphan_count']} orphans")
     return problems

@@ -52,6 +52,7 @@ from farebox.plans.trip_schema import (
     UNKNOWN_PAYMENT_CODE,
     WHOLE_NUMBER_COLUMNS,
 )
+from farebox.sources.tables import small_parts
 from farebox.workspace import shared_root
 
 # Repeated tuples, at 8 bytes each, that are sent to every task to find their records.
@@ -224,7 +225,8 @@ def split_copies(raw: DataFrame, least: int = LEAST_SPLIT,
     number = "__number"
     shared_root(raw.sparkSession)  # the repeated numbers are checkpointed there
     numbered = raw.select(*RAW_COLUMNS, tuple_number(raw).alias(number))
-    repeated = numbered.groupBy(number).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(number).checkpoint()
+    with small_parts(raw.sparkSession):
+        repeated = numbered.groupBy(number).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(number).checkpoint()
     if repeated.count() > most:
         return None
     once, others = (numbered.join(F.broadcast(repeated), number, how).drop(number) for how in ("left_anti", "left_semi"))

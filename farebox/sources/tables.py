@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 OPEN_FILES = 64
+PART_BYTES = 32 << 20
 COMPRESSION = "zstd"  # fingerprints are written as text, which faster codecs leave at twice their size
 
 
@@ -83,19 +84,35 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def open_partitions(spark: SparkSession, most: int = OPEN_FILES) -> Iterator[None]:
     """Let each task write up to ``most`` partitions side by side.
 
     Otherwise Spark sorts a task's rows by partition first and holds them all in memory for it.
     """
-    name = "spark.sql.maxConcurrentOutputFileWriters"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(most))
-    try:
+    with _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(most)):
+        yield
+
+
+@contextmanager
+def small_parts(spark: SparkSession, most: int = PART_BYTES) -> Iterator[None]:
+    """Let each task read at most about ``most`` bytes of stored files, however large the tables are.
+
+    What a task sorts or groups in memory is bounded by it. Spark's own limit leaves most rows of
+    a table with many small files to a few tasks, since it counts a small file as a large one.
+    """
+    with _setting(spark, "spark.sql.files.maxPartitionBytes", str(most)):
         yield
-    finally:
-        spark.conf.set(name, before)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
@@ -106,7 +123,7 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
         writer = writer.partitionBy(*partition_by)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    with open_partitions(df.sparkSession):
+    with open_partitions(df.sparkSession), small_parts(df.sparkSession):
         writer.parquet(path)
 
 

@@ -107,3 +107,14 @@ def test_partitions_are_written_without_sorting_rows_first(spark):
     path = fresh_dir(spark, "partitions")
     write_parquet(spark.range(300).coalesce(1).withColumn("part", F.col("id") % 100), path, partition_by=["part"])
     assert spark.read.parquet(path).where("part = id % 100").count() == 300
+
+
+def test_small_files_are_spread_over_tasks_when_a_table_is_written(spark):
+    """One task must not get, and sort, most rows of a table because it has many small files."""
+    table, copy = fresh_dir(spark, "small-files"), fresh_dir(spark, "copy")
+    spark.range(0, 1200, 1, 120).write.parquet(table)
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    write_parquet(spark.read.parquet(table).withColumn("task", F.spark_partition_id()), copy)
+    rows = [r["count"] for r in spark.read.parquet(copy).groupBy("task").count().collect()]
+    assert sum(rows) == 1200 and max(rows) <= 100
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == setting

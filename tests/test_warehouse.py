@@ -179,3 +179,11 @@ def test_repeated_whole_numbers_are_found_in_blocks(spark):
 def test_fact_is_numbered_from_stored_staging(layer):
     plan = fact_trip(layer.staging(), layer.dimensions(), 2025)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan.replace("BroadcastExchange", "")
+
+
+def test_texts_are_grouped_only_if_their_hash_repeats(spark):
+    texts = spark.range(500).select(F.col("id").cast("string").alias("k"))
+    assert audit_ops.may_repeat(texts, "k").count() == 0
+    twice = texts.union(texts.where("k = '7'")).union(spark.createDataFrame([(None,), (None,), ("",)], "k string"))
+    found = {r["key_value"]: r["copies"] for r in audit_ops.check_unique(twice, "t", ["k"]).collect()}
+    assert found == {"7": 2, None: 2}
